@@ -17,7 +17,7 @@ from personyear.operators.cleaning import (drop_negative_spells, fill_missing_en
                                            is_negative_spell, spell_duration_days)
 from personyear.operators.spells import anchor_dates, anchor_rows
 from personyear.operators.versions import current_versions, distinct_versions
-from personyear.session import output_dir
+from personyear.session import output_dir, scoped_dir
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
                                        SCHOOL_SUSPENSIONS, VICTIM_REPORTS, read_table)
 from personyear.sources.writers import publish_current_table, write_table
@@ -29,13 +29,15 @@ def current_table(spark: SparkSession, tables_dir: str, name: str,
                   out_dir: str | None = None) -> DataFrame:
     """Publish the current version of every record of an extract.
 
-    The result is merged into the current table written earlier (if any):
+    The result is merged into the current table written earlier from the
+    same source folder (if any):
     per id the version with the greatest ``ingested_at`` wins, so loading
     an older extract never rolls a record back.  Returns the written table.
     """
     ex = EXTRACTS[name]
     df = read_table(spark, tables_dir, name)
-    path = f"{out_dir or output_dir(spark)}/current/{name}"
+    path = (f"{out_dir}/current/{name}" if out_dir
+            else f"{scoped_dir(spark, 'current', tables_dir)}/{name}")
     return publish_current_table(current_versions(df, ex.id_col, ex.ingested_col),
                                  path, ex.id_col, ex.ingested_col)
 
