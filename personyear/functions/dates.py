@@ -34,15 +34,36 @@ TIMESTAMP_FORMATS = tuple(f + TIME_SUFFIX for f in DATE_FORMATS)
 
 OK, MISSING, INVALID = "ok", "missing", "invalid"
 
+# Shapes of the candidate formats.  Text is parsed only when it has the
+# shape: a strict parse that fails raises and catches an exception inside
+# the JVM for every value, which dominates the cost of trying a wrong
+# candidate on a whole column.  The shapes accept nothing the parser would
+# reject on form alone, so results are unchanged.
+_DAY = r"(0[1-9]|[12][0-9]|3[01])"
+_MONTH = r"(0[1-9]|1[0-2])"
+_TIME = r"( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
+SHAPES = {
+    "yyyy-MM-dd": rf"^[0-9]{{4}}-{_MONTH}-{_DAY}$",
+    "MM/dd/yyyy": rf"^{_MONTH}/{_DAY}/[0-9]{{4}}$",
+    "dd/MM/yyyy": rf"^{_DAY}/{_MONTH}/[0-9]{{4}}$",
+}
+SHAPES.update({f + TIME_SUFFIX: shape[:-1] + _TIME + "$" for f, shape in list(SHAPES.items())})
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from both ends of date text: ASCII white space and the
+# Unicode space separators.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def clean_text(c: Column | str) -> Column:
     """Trim outer white space (including no-break and other Unicode spaces)
-    and map null tokens to null."""
-    trimmed = F.regexp_replace(_col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    and map null tokens to null.  A character trim, not a regex."""
+    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(~F.upper(trimmed).isin(*NULL_TOKENS), trimmed)
 
 
@@ -50,15 +71,20 @@ def is_missing(c: Column | str) -> Column:
     return clean_text(c).isNull()
 
 
+def _shaped(text: Column, fmt: str) -> Column:
+    shape = SHAPES.get(fmt)
+    return text if shape is None else F.when(text.rlike(shape), text)
+
+
 def parse_date(c: Column | str, fmt: str) -> Column:
     """Strictly parse cleaned text as a date; null when it is not one."""
-    return F.try_to_date(clean_text(c), fmt)
+    return F.try_to_date(_shaped(clean_text(c), fmt), fmt)
 
 
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
     """Strictly parse cleaned text as a ``timestamp_ntz``; null when it is
     not one."""
-    return F.try_to_timestamp(clean_text(c), F.lit(fmt)).cast("timestamp_ntz")
+    return F.try_to_timestamp(_shaped(clean_text(c), fmt), F.lit(fmt)).cast("timestamp_ntz")
 
 
 def date_status(c: Column | str, parsed: Column) -> Column:

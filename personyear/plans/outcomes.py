@@ -95,11 +95,15 @@ def parse_text_spell_dates(df: DataFrame, start: str, end: str,
     """Parse two text date columns (format detected over the whole column
     unless given) and add ``<col>_status`` columns."""
     fmts = resolve_formats(df, [start, end], date_format, DATE_FORMATS)
-    out = df
-    for c in (start, end):
-        parsed = parse_date(c, fmts[c])
-        out = out.withColumn(f"{c}_status", date_status(c, parsed)).withColumn(c, parsed)
-    return out
+    parsed = {c: parse_date(c, fmts[c]) for c in (start, end)}
+    # Each value is parsed once, inside a one-row generator.  Later filters
+    # on the parsed dates stay above it: had the dates been plain projected
+    # columns, the optimizer would push those filters below the projection
+    # and substitute - so repeat - the parsing expression in every one.
+    fields = [*[parsed[c].alias(c) for c in (start, end)],
+              *[date_status(c, parsed[c]).alias(f"{c}_status") for c in (start, end)]]
+    return df.select(*[c for c in df.columns if c not in (start, end)],
+                     F.inline(F.array(F.struct(*fields))))
 
 
 def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = None) -> Prepared:

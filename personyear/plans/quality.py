@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from personyear.functions.dates import clean_text
+from personyear.functions.dates import parse_date
 from personyear.functions.fiscal import fy_start
 from personyear.operators.versions import distinct_versions, union_all, version_changes
 from personyear.plans.outcomes import DAY_FIRST
@@ -18,14 +18,14 @@ def usable(ex: Extract, column: str) -> Column:
     """A record date that can be used: non-null, and for text dates a real
     day-first date after trimming (null tokens are not usable)."""
     if ex.text_dates:
-        return F.try_to_date(clean_text(column), DAY_FIRST).isNotNull()
+        return parse_date(column, DAY_FIRST).isNotNull()
     return F.col(column).isNotNull()
 
 
 def record_date(ex: Extract, column: str) -> Column:
     """The record date as a timestamp (text dates read day-first)."""
     if ex.text_dates:
-        return F.try_to_date(clean_text(column), DAY_FIRST).cast("timestamp_ntz")
+        return parse_date(column, DAY_FIRST).cast("timestamp_ntz")
     return F.col(column)
 
 

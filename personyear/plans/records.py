@@ -38,8 +38,7 @@ def current_table(spark: SparkSession, tables_dir: str, name: str,
     df = read_table(spark, tables_dir, name)
     path = (f"{out_dir}/current/{name}" if out_dir
             else f"{scoped_dir(spark, 'current', tables_dir)}/{name}")
-    return publish_current_table(current_versions(df, ex.id_col, ex.ingested_col),
-                                 path, ex.id_col, ex.ingested_col)
+    return publish_current_table(df, path, ex.id_col, ex.ingested_col)
 
 
 def victim_reports_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Writing tables to the shared folder.
 
-Writes go to Parquet folders under the cluster's shared folder.  A table
-that is rewritten from itself (merging new versions into the current
-table) is first checkpointed, which both cuts the lineage back to the old
-files and lets the overwrite proceed safely.
+A *current table* (one row per record id, its latest-loaded version) is
+kept as a series of complete snapshots ``<root>/batch=<n>``.  An update
+reads the newest complete snapshot, merges the new rows into it and writes
+the next snapshot; readers take the newest snapshot that has finished
+(``_SUCCESS``).  Nothing is ever overwritten in place, so a job lost half
+way leaves the previous snapshot intact, and rewriting the same snapshot
+number (a replayed streaming batch) gives the same result.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from personyear.operators.versions import current_versions
-from personyear.session import shared_dir
+
+SNAPSHOT_PREFIX = "batch="
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -19,28 +23,52 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Parquet table."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete snapshots under ``root``, ascending."""
+    jvm, fs = _fs(spark, root)
+    rpath = jvm.org.apache.hadoop.fs.Path(root)
+    if not fs.exists(rpath):
+        return []
+    ids = []
+    for status in fs.listStatus(rpath):
+        name = status.getPath().getName()
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+            ids.append(int(name[len(SNAPSHOT_PREFIX):]))
+    return sorted(ids)
+
+
+def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete snapshot under ``root``."""
+    ids = committed_snapshots(spark, root)
+    if not ids:
+        raise FileNotFoundError(f"no complete snapshot under {root}")
+    return spark.read.parquet(f"{root}/{SNAPSHOT_PREFIX}{ids[-1]}")
 
 
-def publish_current_table(updates: DataFrame, path: str, id_col: str,
-                          ts_col: str = "ingested_at") -> DataFrame:
-    """Merge ``updates`` into the current table at ``path`` by id.
+def publish_current_table(updates: DataFrame, root: str, id_col: str,
+                          ts_col: str = "ingested_at", snapshot: int | None = None) -> DataFrame:
+    """Merge ``updates`` into the current table under ``root`` by id and
+    write the result as a new snapshot (the next number, or ``snapshot``).
 
-    Per id the row with the greatest ``ts_col`` wins, so replaying old
-    rows or re-sent copies changes nothing.  Returns the table as written.
+    Per id the row with the greatest ``ts_col`` wins, so replaying old rows
+    or re-sent copies changes nothing.  Returns the snapshot as written.
     """
     spark = updates.sparkSession
-    merged = updates
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        merged = current_versions(existing.unionByName(updates.select(*existing.columns)),
+    ids = committed_snapshots(spark, root)
+    number = snapshot if snapshot is not None else (ids[-1] + 1 if ids else 0)
+    earlier = [i for i in ids if i < number]
+    merged = current_versions(updates, id_col, ts_col)
+    if earlier:
+        previous = spark.read.parquet(f"{root}/{SNAPSHOT_PREFIX}{earlier[-1]}")
+        merged = current_versions(previous.unionByName(updates.select(*previous.columns)),
                                   id_col, ts_col)
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
+    path = f"{root}/{SNAPSHOT_PREFIX}{number}"
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from personyear.functions.fiscal import flag_name, fy_range_filter, fy_start, window_years
 from personyear.operators.indicators import PERSON, YEAR
 from personyear.operators.spells import ANCHOR, spell_years
-from personyear.operators.versions import current_versions, union_all
+from personyear.operators.versions import union_all
 from personyear.plans.outcomes import DOMESTIC_VIOLENCE, JUVENILE_JUSTICE, Outcome, prepare
 from personyear.session import scoped_dir
+from personyear.sources.writers import publish_current_table, read_current_snapshot
 from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, table_path
 
 
@@ -125,48 +126,15 @@ def juvenile_justice_indicator_stream(spark: SparkSession, tables_dir: str,
 
 # --- upserted current table ------------------------------------------------
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the complete snapshots under ``root``, ascending."""
-    jvm, fs = _fs(spark, root)
-    rpath = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(rpath):
-        return []
-    ids = []
-    for status in fs.listStatus(rpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def upsert_batch(root: str, id_col: str, ts_col: str = "ingested_at") -> Callable:
     """``foreachBatch`` function merging each micro-batch into the current
-    table under ``root`` (latest ``ts_col`` per id wins)."""
+    table under ``root`` as snapshot number ``batch_id`` (latest ``ts_col``
+    per id wins), so a replayed batch rewrites its own snapshot."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = current_versions(batch, id_col, ts_col)
-        earlier = [b for b in committed_snapshots(spark, root) if b < batch_id]
-        if earlier:
-            prev = spark.read.parquet(f"{root}/batch={earlier[-1]}")
-            latest = current_versions(prev.unionByName(latest), id_col, ts_col)
-        latest.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        publish_current_table(batch, root, id_col, ts_col, snapshot=batch_id)
     return apply
 
 
-def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    ids = committed_snapshots(spark, root)
-    if not ids:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(f"{root}/batch={ids[-1]}")
-
-
 def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
                                   trigger: dict | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -221,5 +189,4 @@ def load_volume_by_day_stream(spark: SparkSession, tables_dir: str,
 
 __all__ = ["stream_source", "stream_indicator", "domestic_violence_indicator_stream",
            "juvenile_justice_indicator_stream", "victim_reports_stream_current",
-           "load_volume_by_day_stream", "upsert_batch", "committed_snapshots",
-           "read_current_snapshot"]
+           "load_volume_by_day_stream", "upsert_batch"]
