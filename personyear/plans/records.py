@@ -134,9 +134,9 @@ def school_suspension_dates_parse(spark: SparkSession, tables_dir: str,
     values over the whole table.  Versions holding an invalid value are
     written to a quarantine table naming the column."""
     cols = ["SUSPENSION_FROM_DATE", "SUSPENSION_TO_DATE"]
-    raw = distinct_versions(read_table(spark, tables_dir, SCHOOL_SUSPENSIONS,
-                                       ["suspension_id", "ingested_at", *cols]), "suspension_id")
-    fmts = resolve_formats(raw, cols, None, DATE_FORMATS)
+    table = read_table(spark, tables_dir, SCHOOL_SUSPENSIONS, ["suspension_id", "ingested_at", *cols])
+    fmts = resolve_formats(table, cols, None, DATE_FORMATS)
+    raw = distinct_versions(table, "suspension_id")
     out = raw.select(
         "suspension_id", "ingested_at",
         parse_date(cols[0], fmts[cols[0]]).alias("from_date"),

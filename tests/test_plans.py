@@ -6,7 +6,7 @@ import io
 from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE,
                                        indicator)
 
-from conftest import data_dir
+from datapaths import data_dir
 
 
 def plan_text(df):

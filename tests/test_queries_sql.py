@@ -9,7 +9,7 @@ from personyear.plans import (custody, duckdb_sql as sql, incremental, indicator
                               quality, records, services, victims)
 from personyear.streaming import jobs as streams
 
-from conftest import data_dir
+from datapaths import data_dir
 
 TABLES = ["victim_reports", "homeless_support", "jj_admissions", "school_suspensions"]
 
