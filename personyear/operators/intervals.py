@@ -110,3 +110,22 @@ def shared_days(left: DataFrame, right: DataFrame, key: str,
     return (joined.filter((first <= last) & (F.col(MONTH) == F.trunc(first, "month")))
                   .select(key, *left_keep, *right_keep,
                           (F.datediff(last, first) + 1).cast("long").alias("shared_days")))
+
+
+def run_starts(masks: DataFrame, keys: list[str], out_col: str = "run_start") -> DataFrame:
+    """First dates of the runs of consecutive covered dates (per ``keys``):
+    covered dates whose previous date is not covered.
+
+    Each month's mask is compared with itself shifted by one day and with
+    the last day of the previous month's mask (an equi-join on the month,
+    one row per key and month on each side)."""
+    prev = masks.select(*keys, F.add_months(F.col(MONTH), 1).alias(MONTH),
+                        F.call_function("shiftright", F.col(MASK),
+                                        F.dayofmonth(F.last_day(F.col(MONTH))) - 1)
+                        .bitwiseAND(F.lit(1)).alias("_carry"))
+    joined = masks.join(prev, [*keys, MONTH], "left")
+    before = F.call_function("shiftleft", F.col(MASK), F.lit(1)).bitwiseOR(
+        F.coalesce(F.col("_carry"), F.lit(0)).cast("long"))
+    starts = joined.select(*keys, MONTH,
+                           F.col(MASK).bitwiseAND(F.bitwise_not(before)).alias(MASK))
+    return covered_dates(starts.filter(F.col(MASK) != 0), keys, out_col=out_col)

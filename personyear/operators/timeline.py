@@ -27,17 +27,8 @@ def time_bucket(c: Column | str, days: int) -> Column:
     return F.floor(_micros(c) / F.lit(days * MICROS_PER_DAY)).cast("long")
 
 
-def next_point_after(queries: DataFrame, points: DataFrame, key: str,
-                     query_ts: str, point_ts: str, out_col: str = "next_ts",
-                     bucket_days: int = 365) -> DataFrame:
-    """For each query row, the earliest point of the same key strictly
-    after the query's time (null if none).  Query columns are kept.
-
-    Within a (key, bucket) a descending running minimum finds the next
-    point in the same bucket; a per-(key, bucket) minimum table, small per
-    key, supplies the next point from any later bucket.  Both steps are
-    partitioned by (key, bucket), never by key alone.
-    """
+def _nearest_point(queries: DataFrame, points: DataFrame, key: str, query_ts: str,
+                   point_ts: str, out_col: str, bucket_days: int, forward: bool) -> DataFrame:
     q = queries.withColumn("_b", time_bucket(query_ts, bucket_days)) \
                .withColumn("_ts", F.col(query_ts).cast("timestamp_ntz")) \
                .withColumn("_kind", F.lit(1))
@@ -45,26 +36,59 @@ def next_point_after(queries: DataFrame, points: DataFrame, key: str,
                       time_bucket(point_ts, bucket_days).alias("_b"), F.lit(0).alias("_kind"))
 
     # Query rows carry their own columns through the window; point rows
-    # fill them with nulls.  Descending time; at equal time a query sorts
-    # before the points, so the running minimum over earlier rows only
-    # sees strictly later points.
+    # fill them with nulls.  Looking forward the rows run in descending
+    # time with a query before the points of its instant (so only strictly
+    # later points precede it); looking back they run in ascending time
+    # with the points of an instant before its queries (so points at the
+    # query's instant count).
     rows = q.unionByName(p, allowMissingColumns=True)
-    w = (Window.partitionBy(key, "_b").orderBy(F.col("_ts").desc(), F.col("_kind").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    local = (rows.withColumn("_local", F.min(F.when(F.col("_kind") == 0, F.col("_ts"))).over(w))
+    if forward:
+        order = [F.col("_ts").desc(), F.col("_kind").desc()]
+        pick, bucket_order = F.min, F.col("_b").desc()
+    else:
+        order = [F.col("_ts").asc(), F.col("_kind").asc()]
+        pick, bucket_order = F.max, F.col("_b").asc()
+    w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = (rows.withColumn("_local", pick(F.when(F.col("_kind") == 0, F.col("_ts"))).over(w))
                  .filter(F.col("_kind") == 1))
 
-    bucket_min = p.groupBy(key, "_b").agg(F.min("_ts").alias("_bmin"))
-    buckets = (bucket_min.unionByName(
-        q.select(key, "_b").distinct().withColumn("_bmin", F.lit(None).cast("timestamp_ntz")))
-        .groupBy(key, "_b").agg(F.min("_bmin").alias("_bmin")))
-    wb = (Window.partitionBy(key).orderBy(F.col("_b").desc())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    later = buckets.withColumn("_later", F.min("_bmin").over(wb)).select(key, "_b", "_later")
-
-    return (local.join(later, [key, "_b"], "left")
-                 .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_later")))
-                 .drop("_b", "_ts", "_kind", "_local", "_later"))
+    # One row per (key, bucket) holding the bucket's extreme point; a
+    # running extreme over the key's buckets supplies points from other
+    # buckets.  Per key this table has one row per bucket, not per row.
+    bucket_edge = p.groupBy(key, "_b").agg(pick("_ts").alias("_edge"))
+    buckets = (bucket_edge.unionByName(
+        q.select(key, "_b").distinct().withColumn("_edge", F.lit(None).cast("timestamp_ntz")))
+        .groupBy(key, "_b").agg(pick("_edge").alias("_edge")))
+    wb = Window.partitionBy(key).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    other = buckets.withColumn("_other", pick("_edge").over(wb)).select(key, "_b", "_other")
+
+    return (local.join(other, [key, "_b"], "left")
+                 .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_other")))
+                 .drop("_b", "_ts", "_kind", "_local", "_other"))
+
+
+def next_point_after(queries: DataFrame, points: DataFrame, key: str,
+                     query_ts: str, point_ts: str, out_col: str = "next_ts",
+                     bucket_days: int = 365) -> DataFrame:
+    """For each query row, the earliest point of the same key strictly
+    after the query's time (null if none).  Query columns are kept.
+
+    Within a (key, bucket) a running minimum finds the next point in the
+    same bucket; a per-(key, bucket) minimum table, small per key, supplies
+    the next point from any later bucket.  Both steps are partitioned by
+    (key, bucket), never by key alone.
+    """
+    return _nearest_point(queries, points, key, query_ts, point_ts, out_col, bucket_days,
+                          forward=True)
+
+
+def last_point_at_or_before(queries: DataFrame, points: DataFrame, key: str,
+                            query_ts: str, point_ts: str, out_col: str = "last_ts",
+                            bucket_days: int = 365) -> DataFrame:
+    """For each query row, the latest point of the same key at or before
+    the query's time (null if none); the mirror of :func:`next_point_after`."""
+    return _nearest_point(queries, points, key, query_ts, point_ts, out_col, bucket_days,
+                          forward=False)
 
 
 def count_in_trailing_window(df: DataFrame, key: str, ts: str, days: int,

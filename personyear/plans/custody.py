@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from personyear.functions.fiscal import fy_start
 from personyear.operators.cleaning import MICROS_PER_DAY, is_negative_spell
-from personyear.operators.intervals import covered_dates, covered_days_per_fy, monthly_masks
-from personyear.operators.timeline import islands, next_point_after
+from personyear.operators.intervals import (covered_dates, covered_days_per_fy, monthly_masks,
+                                            run_starts)
+from personyear.operators.timeline import last_point_at_or_before, next_point_after
 from personyear.operators.versions import current_versions
 from personyear.sources.tables import JJ_ADMISSIONS, read_table
 
@@ -80,14 +81,23 @@ def centre_daily_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custody_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous custody episodes: a person's stays that overlap or follow
-    on the next day, merged transitively."""
+    on the next day, merged transitively.
+
+    An episode is a run of consecutive custody dates.  Run starts come
+    from the merged monthly day masks; each stay joins the episode whose
+    start is the latest at or before its first day.  No step sorts all of
+    one person's stays in one task."""
     stays = custody_stays(spark, tables_dir)
-    labelled = islands(stays, "ppn", "first_day", "last_day", out_col="_episode")
-    return (labelled.groupBy("ppn", "_episode")
-                    .agg(F.min("AdmissionDate").alias("episode_start"),
-                         F.max("discharged_at").alias("episode_end"),
-                         F.count_distinct("admission_id").alias("n_admissions"))
-                    .drop("_episode"))
+    masks = monthly_masks(stays, ["ppn"], "first_day", "last_day")
+    starts = run_starts(masks, ["ppn"], out_col="episode_day")
+    placed = last_point_at_or_before(
+        stays.select("ppn", "admission_id", "AdmissionDate", "discharged_at", "first_day"),
+        starts, "ppn", "first_day", "episode_day", out_col="_episode")
+    return (placed.groupBy("ppn", "_episode")
+                  .agg(F.min("AdmissionDate").alias("episode_start"),
+                       F.max("discharged_at").alias("episode_end"),
+                       F.count_distinct("admission_id").alias("n_admissions"))
+                  .drop("_episode"))
 
 
 def custody_readmission_365_days(spark: SparkSession, tables_dir: str) -> DataFrame:

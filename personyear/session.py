@@ -47,19 +47,26 @@ def build_session(master: str | None = None, app_name: str = "personyear",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set does it create a private folder and register
-    it as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir`` (or else the context's checkpoint
+    folder).  Only when neither is set does it create a private folder and
+    register it as the checkpoint folder, so ``DataFrame.checkpoint`` works
+    too.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # The configured folder itself: the context's own checkpoint folder
+        # adds a per-application suffix, which would hide saved streaming
+        # progress from the next run.
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="personyear-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    private = tempfile.mkdtemp(prefix="personyear-")
+    sc.setCheckpointDir(private)
+    return private
 
 
 def output_dir(spark: SparkSession) -> str:

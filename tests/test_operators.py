@@ -100,3 +100,33 @@ def test_current_versions_and_changes(spark):
     ch = {r["record_id"]: (r["n_versions"], list(r["changed"]))
           for r in version_changes(df, "id", "t").collect()}
     assert ch == {1: (2, ["v"]), 3: (2, ["w"])}
+
+
+def test_run_starts_match_scan(spark):
+    from personyear.operators.intervals import run_starts
+    rows = random_intervals(200, 6, key_count=3, max_len=60)
+    df = spark.createDataFrame(rows, "k string, id int, s date, e date")
+    got = {(r[0], r[1]) for r in run_starts(monthly_masks(df, ["k"], "s", "e"), ["k"]).collect()}
+    covered = set()
+    for k, _, s, e in rows:
+        d = s
+        while d <= e:
+            covered.add((k, d))
+            d += timedelta(days=1)
+    assert got == {(k, d) for k, d in covered if (k, d - timedelta(days=1)) not in covered}
+
+
+def test_last_point_at_or_before_matches_scan(spark):
+    from personyear.operators.timeline import last_point_at_or_before
+    rnd = random.Random(7)
+    t0 = datetime(2012, 1, 1)
+    pts = [(f"k{rnd.randrange(3)}", t0 + timedelta(hours=rnd.randrange(40000))) for _ in range(200)]
+    qs = [(i, f"k{rnd.randrange(4)}", t0 + timedelta(hours=rnd.randrange(40000))) for i in range(150)]
+    qs.append((999, pts[0][0], pts[0][1]))  # a query at a point's exact time
+    q = spark.createDataFrame(qs, "qid int, k string, t timestamp_ntz")
+    p = spark.createDataFrame(pts, "k string, pt timestamp_ntz")
+    got = {r["qid"]: r["last_ts"]
+           for r in last_point_at_or_before(q, p, "k", "t", "pt", bucket_days=60).collect()}
+    for qid, k, t in qs:
+        earlier = [pt for pk, pt in pts if pk == k and pt <= t]
+        assert got[qid] == (max(earlier) if earlier else None)
