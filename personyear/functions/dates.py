@@ -60,10 +60,15 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u200
                "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
+def trim_text(c: Column | str) -> Column:
+    """Trim outer white space (including no-break and other Unicode
+    spaces); a character trim, not a regex."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
-    """Trim outer white space (including no-break and other Unicode spaces)
-    and map null tokens to null.  A character trim, not a regex."""
-    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
+    """Trimmed text with null tokens mapped to null."""
+    trimmed = trim_text(c)
     return F.when(~F.upper(trimmed).isin(*NULL_TOKENS), trimmed)
 
 
@@ -77,14 +82,16 @@ def _shaped(text: Column, fmt: str) -> Column:
 
 
 def parse_date(c: Column | str, fmt: str) -> Column:
-    """Strictly parse cleaned text as a date; null when it is not one."""
-    return F.try_to_date(_shaped(clean_text(c), fmt), fmt)
+    """Strictly parse trimmed text as a date; null when it is not one.
+    Null tokens never have a date's shape, so they need no separate test
+    here."""
+    return F.try_to_date(_shaped(trim_text(c), fmt), fmt)
 
 
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
-    """Strictly parse cleaned text as a ``timestamp_ntz``; null when it is
+    """Strictly parse trimmed text as a ``timestamp_ntz``; null when it is
     not one."""
-    return F.try_to_timestamp(_shaped(clean_text(c), fmt), F.lit(fmt)).cast("timestamp_ntz")
+    return F.try_to_timestamp(_shaped(trim_text(c), fmt), F.lit(fmt)).cast("timestamp_ntz")
 
 
 def date_status(c: Column | str, parsed: Column) -> Column:

@@ -26,19 +26,21 @@ from personyear.sources.writers import publish_current_table, write_table
 # --- current versions ------------------------------------------------------
 
 def current_table(spark: SparkSession, tables_dir: str, name: str,
-                  out_dir: str | None = None) -> DataFrame:
-    """Publish the current version of every record of an extract.
-
-    The result is merged into the current table written earlier from the
-    same source folder (if any):
-    per id the version with the greatest ``ingested_at`` wins, so loading
-    an older extract never rolls a record back.  Returns the written table.
+                  out_dir: str | None = None, merge: bool = False) -> DataFrame:
+    """Publish the current version of every record of an extract as a new
+    snapshot of the current table, and return it.
+
+    The extract holds every version, so by default the snapshot replaces
+    the earlier one.  With ``merge=True`` (for partial extracts) it is
+    merged into the earlier snapshot instead: per id the version with the
+    greatest ``ingested_at`` wins, so an older extract never rolls a record
+    back.
     """
     ex = EXTRACTS[name]
     df = read_table(spark, tables_dir, name)
     path = (f"{out_dir}/current/{name}" if out_dir
             else f"{scoped_dir(spark, 'current', tables_dir)}/{name}")
-    return publish_current_table(df, path, ex.id_col, ex.ingested_col)
+    return publish_current_table(df, path, ex.id_col, ex.ingested_col, merge=merge)
 
 
 def victim_reports_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 A *current table* (one row per record id, its latest-loaded version) is
 kept as a series of complete snapshots ``<root>/batch=<n>``.  An update
-reads the newest complete snapshot, merges the new rows into it and writes
-the next snapshot; readers take the newest snapshot that has finished
+from a full extract writes the next snapshot outright; an update from a
+partial extract (or a streaming batch) reads the newest complete snapshot,
+merges the new rows into it and writes the next one.  Readers take the
+newest snapshot that has finished
 (``_SUCCESS``).  Nothing is ever overwritten in place, so a job lost half
 way leaves the previous snapshot intact, and rewriting the same snapshot
 number (a replayed streaming batch) gives the same result.
@@ -53,9 +55,11 @@ def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_current_table(updates: DataFrame, root: str, id_col: str,
-                          ts_col: str = "ingested_at", snapshot: int | None = None) -> DataFrame:
-    """Merge ``updates`` into the current table under ``root`` by id and
-    write the result as a new snapshot (the next number, or ``snapshot``).
+                          ts_col: str = "ingested_at", snapshot: int | None = None,
+                          merge: bool = True) -> DataFrame:
+    """Write the current versions of ``updates`` as a new snapshot of the
+    table under ``root`` (the next number, or ``snapshot``), merged by id
+    into the previous snapshot unless ``merge`` is false.
 
     Per id the row with the greatest ``ts_col`` wins, so replaying old rows
     or re-sent copies changes nothing.  Returns the snapshot as written.
@@ -63,7 +67,7 @@ def publish_current_table(updates: DataFrame, root: str, id_col: str,
     spark = updates.sparkSession
     ids = committed_snapshots(spark, root)
     number = snapshot if snapshot is not None else (ids[-1] + 1 if ids else 0)
-    earlier = [i for i in ids if i < number]
+    earlier = [i for i in ids if i < number] if merge else []
     merged = current_versions(updates, id_col, ts_col)
     if earlier:
         previous = spark.read.parquet(f"{root}/{SNAPSHOT_PREFIX}{earlier[-1]}")

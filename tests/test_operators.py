@@ -130,3 +130,17 @@ def test_last_point_at_or_before_matches_scan(spark):
     for qid, k, t in qs:
         earlier = [pt for pk, pt in pts if pk == k and pt <= t]
         assert got[qid] == (max(earlier) if earlier else None)
+
+
+def test_current_table_merge_never_rolls_back(spark, workdir):
+    from personyear.sources.writers import publish_current_table
+    t = datetime(2020, 1, 1)
+    schema = "id long, v string, ingested_at timestamp_ntz"
+    root = f"{workdir}/current"
+    publish_current_table(spark.createDataFrame([(1, "new", t + timedelta(days=5)), (2, "x", t)], schema),
+                          root, "id")
+    merged = publish_current_table(spark.createDataFrame([(1, "old", t), (3, "y", t)], schema), root, "id")
+    assert {r["id"]: r["v"] for r in merged.collect()} == {1: "new", 2: "x", 3: "y"}
+    replaced = publish_current_table(spark.createDataFrame([(1, "old", t)], schema), root, "id",
+                                     merge=False)
+    assert {r["id"]: r["v"] for r in replaced.collect()} == {1: "old"}
