@@ -80,6 +80,7 @@ JOBS = {
         quality.extract_quality_report,
         quality.late_arrivals_by_fy,
         quality.correction_audit,
+        quality.quarantine_summary,
         streams.victim_reports_stream_current,
         streams.domestic_violence_indicator_stream,
         streams.juvenile_justice_indicator_stream,

@@ -451,3 +451,18 @@ SELECT table_name, CAST(ingested_at AS DATE) AS load_date, count(*) AS n_rows,
   count(DISTINCT (id, ingested_at)) AS n_versions FROM r GROUP BY 1, 2"""
 
 VICTIM_REPORTS_CSV_LOAD = "SELECT ppn, Event_Reported_date, Incident_Category FROM victim_reports"
+
+QUARANTINE_SUMMARY = f"""SELECT 'HS' AS outcome, CASE WHEN Initial_SP_Start IS NULL THEN 'null Initial_SP_Start'
+    ELSE 'null Latest_SP_Finished' END AS reason, count(*) AS n_rows
+  FROM homeless_support WHERE Initial_SP_Start IS NULL OR Latest_SP_Finished IS NULL GROUP BY 1, 2
+UNION ALL SELECT 'JJ_Adm', 'null AdmissionDate', count(*) FROM jj_admissions
+  WHERE AdmissionDate IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'Sus', reason, count(*) FROM (
+  SELECT CASE WHEN {_day_first('SUSPENSION_FROM_DATE')} IS NULL THEN
+           (CASE WHEN SUSPENSION_FROM_DATE IS NULL OR upper(regexp_replace(SUSPENSION_FROM_DATE, '^\\s+|\\s+$', '', 'g'))
+                 IN ('', 'NA', 'N/A', 'NULL', 'NAN') THEN 'missing' ELSE 'invalid' END) || ' SUSPENSION_FROM_DATE'
+         WHEN {_day_first('SUSPENSION_TO_DATE')} IS NULL THEN
+           (CASE WHEN SUSPENSION_TO_DATE IS NULL OR upper(regexp_replace(SUSPENSION_TO_DATE, '^\\s+|\\s+$', '', 'g'))
+                 IN ('', 'NA', 'N/A', 'NULL', 'NAN') THEN 'missing' ELSE 'invalid' END) || ' SUSPENSION_TO_DATE'
+         END AS reason
+  FROM school_suspensions) WHERE reason IS NOT NULL GROUP BY 1, 2"""

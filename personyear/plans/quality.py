@@ -87,3 +87,16 @@ def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all([version_changes(read_table(spark, tables_dir, ex.name), ex.id_col, ex.name,
                                       ex.ingested_col)
                       for ex in EXTRACTS.values()])
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each spell indicator sets aside, by reason, for the run report
+    published with the indicator files: (outcome, reason, n_rows)."""
+    from personyear.plans.outcomes import (HOMELESSNESS, JUVENILE_JUSTICE, SCHOOL_SUSPENSION,
+                                           prepared_outcome)
+    frames = []
+    for o in (HOMELESSNESS, JUVENILE_JUSTICE, SCHOOL_SUSPENSION):
+        held = prepared_outcome(spark, tables_dir, o).quarantine
+        frames.append(held.groupBy(F.lit(o.code).alias("outcome"), "reason")
+                          .agg(F.count(F.lit(1)).alias("n_rows")))
+    return union_all(frames)

@@ -71,6 +71,7 @@ CASES = {
     "extract_quality_report": (quality.extract_quality_report, sql.EXTRACT_QUALITY_REPORT),
     "late_arrivals_by_fy": (quality.late_arrivals_by_fy, sql.LATE_ARRIVALS_BY_FY),
     "correction_audit": (quality.correction_audit, sql.CORRECTION_AUDIT),
+    "quarantine_summary": (quality.quarantine_summary, sql.QUARANTINE_SUMMARY),
     "victim_reports_stream_current": (streams.victim_reports_stream_current, sql.VICTIM_REPORTS_CURRENT_VERSIONS),
     "domestic_violence_indicator_stream": (streams.domestic_violence_indicator_stream, sql.DOMESTIC_VIOLENCE_INDICATOR),
     "juvenile_justice_indicator_stream": (streams.juvenile_justice_indicator_stream, sql.JUVENILE_JUSTICE_INDICATOR),
