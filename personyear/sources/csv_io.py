@@ -88,14 +88,29 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+# Marks a quoted empty field while reading, so an empty-text value comes
+# back as '' and only a missing field becomes null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a file written by :func:`write_csv` with its schema."""
-    return (spark.read.option("header", True).option("enforceSchema", False)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
-            .schema(schema).csv(path))
+    """Read back a file written by :func:`write_csv` with its schema.
+
+    Spark's reader would turn both a missing field and a quoted empty one
+    (``""``) into null; reading the latter as a mark keeps empty text and
+    null apart.
+    """
+    df = (spark.read.option("header", True).option("enforceSchema", False)
+          .option("quote", '"').option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("multiLine", True)
+          .option("emptyValue", _EMPTY_MARK)
+          .schema(schema).csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def write_indicator_csv(df: DataFrame, out_dir: str, stem: str, lo: int, hi: int) -> str:

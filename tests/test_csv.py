@@ -80,3 +80,16 @@ def test_indicator_file_round_trip(spark, workdir):
                                       "POLICE_Domestic_Violence_person_FY_indicator_1011_1819"))
     got = {(r["ppn"], r["DV_1516"], r["DV_1314"]) for r in out.collect()}
     assert got == {("007", 1, 0), (None, 0, 1), (" 12 ", 1, 0)}
+
+
+def test_written_file_keeps_empty_text_apart_from_null(spark, workdir):
+    from pyspark.sql import types as T
+    from personyear.sources.csv_io import read_written_csv, write_csv
+    # Made-up keys: empty text, null, spaces, a quote, a comma and a line break.
+    rows = [("", 1), (None, 2), (" x ", 3), ('a,"b"\nc', 4)]
+    df = spark.createDataFrame(rows, "ppn string, v int")
+    path = os.path.join(workdir, "o")
+    write_csv(df, path)
+    schema = T.StructType([T.StructField("ppn", T.StringType()), T.StructField("v", T.IntegerType())])
+    back = sorted((tuple(r) for r in read_written_csv(spark, path, schema).collect()), key=lambda r: r[1])
+    assert back == rows
