@@ -91,10 +91,14 @@ def year_from_label(label: str, century: int = 2000) -> int:
 
 def ntz(value: datetime | date) -> Column:
     """A ``timestamp_ntz`` literal, comparable with the extracts' columns
-    and folded to a constant so range filters reach the Parquet scan."""
-    if isinstance(value, datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
+    and folded to a constant so range filters reach the Parquet scan.
+
+    Built from text: a Python ``datetime`` literal would pass through the
+    driver's local time zone and could move the instant on a cluster whose
+    driver does not run in UTC."""
+    if not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def fy_range_filter(c: Column | str, lo: int, hi: int, as_date: bool = False) -> Column:

@@ -3,7 +3,7 @@
 Two rules are offered:
 
 ``anchor``
-    The rule of the original indicator jobs.  A spell counts for the FY
+    The rule the published indicator files use.  A spell counts for the FY
     opened by each 1 July from its start's *date* to its end (inclusive; a
     spell ending exactly at 1 July 00:00 includes it).  A spell holding no
     1 July counts for the *calendar* year of its start, so a February 2016
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from personyear.functions.fiscal import FY_START_MONTH, fy_start
+from personyear.functions.fiscal import FY_START_MONTH, fy_start, ntz
 
 ANCHOR, OVERLAP = "anchor", "overlap"
 RULES = (ANCHOR, OVERLAP)
@@ -104,10 +104,10 @@ def spell_window_prefilter(start: str, end: str, rule: str,
     ``hi + 1`` (on the start) rather than the FY edges.  Null bounds pass,
     so later steps can quarantine or reject them.
     """
-    from datetime import date, datetime
+    from datetime import date
     cond = F.lit(True)
     mk = (lambda y, m, d: F.lit(date(y, m, d))) if as_date else \
-        (lambda y, m, d: F.lit(datetime(y, m, d)).cast("timestamp_ntz"))
+        (lambda y, m, d: ntz(date(y, m, d)))
     if hi is not None:
         upper = mk(hi + 1, 1, 1) if rule == ANCHOR else mk(hi + 1, FY_START_MONTH, 1)
         cond = cond & (F.col(start).isNull() | (F.col(start) < upper))

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from personyear.functions.fiscal import ntz
 from personyear.operators.indicators import PERSON, YEAR, narrow_flags, widen_flags
 from personyear.operators.spells import ANCHOR
 from personyear.plans.outcomes import DOMESTIC_VIOLENCE, Outcome, pairs_of, prepare
@@ -46,7 +47,7 @@ def domestic_violence_indicator_incremental(spark: SparkSession, tables_dir: str
     o = DOMESTIC_VIOLENCE
     path = f"{scoped_dir(spark, 'dv_indicator_incremental', tables_dir)}/indicator"
     rows = read_table(spark, tables_dir, o.extract.name)
-    before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    before = F.col("ingested_at") < ntz(cutoff)
     first = widen_flags(pairs_of(prepare(rows.filter(before), o), ANCHOR, o.lo, o.hi),
                         o.code, o.lo, o.hi)
     write_indicator_table(first, path)
