@@ -71,3 +71,13 @@ def test_window_past_the_data_keeps_all_columns(spark):
     df = build(spark, lo=2019, hi=2021)
     assert df.columns == ["ppn", "DV_1920", "DV_2021", "DV_2122"]
     assert as_pairs(df, 2019, 2021) == {("P04", 2019)}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        sydney = as_pairs(build(spark))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sydney == as_pairs(build(spark))

@@ -83,3 +83,18 @@ def test_zero_length_spell_under_overlap_equals_event(spark):
     assert got == {("A", 2015), ("B", 2016)}
     fy = set(map(tuple, df.select("ppn", (F.year("s") - (F.month("s") < 7).cast("int"))).collect()))
     assert got == fy
+
+
+def test_spell_rules_do_not_depend_on_session_time_zone(spark, admissions):
+    def run():
+        prep = prepare(admissions, JUVENILE_JUSTICE)
+        return {rule: set(map(tuple, spell_pairs(prep.records, "AdmissionDate", "DischargeDate",
+                                                 rule, lo=2010, hi=2018).collect()))
+                for rule in ("anchor", "overlap")}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert other == run()
