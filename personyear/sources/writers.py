@@ -76,3 +76,70 @@ def publish_current_table(updates: DataFrame, root: str, id_col: str,
     path = f"{root}/{SNAPSHOT_PREFIX}{number}"
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- current tables split into id ranges --------------------------------------
+#
+# Layout: <root>/batch=<n>/range=<k>/part-*.parquet, with <root>/batch=<n>/_SUCCESS
+# once batch n is complete.  Range k holds ids in [k * width, (k + 1) * width).
+# The current rows of range k are in the newest complete batch that wrote
+# range k.  A batch rewrites only the ranges its rows fall in; record ids
+# grow with time, so a batch of new loads and late corrections touches a few
+# ranges, not the whole table.
+
+RANGE_COL = "range"
+
+
+def _range_index(id_col: str, width: int):
+    from pyspark.sql import functions as F
+    # A null id (never expected) gets range -1 rather than a null folder.
+    return F.coalesce(F.floor(F.col(id_col) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+
+
+def ranged_snapshot_paths(spark: SparkSession, root: str,
+                          before: int | None = None) -> dict[int, str]:
+    """For each id range, the folder holding its current rows (newest
+    complete batch below ``before``, if given)."""
+    jvm, fs = _fs(spark, root)
+    latest: dict[int, str] = {}
+    for number in committed_snapshots(spark, root):
+        if before is not None and number >= before:
+            continue
+        batch_dir = f"{root}/{SNAPSHOT_PREFIX}{number}"
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(batch_dir)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{RANGE_COL}="):
+                latest[int(name.split("=", 1)[1])] = f"{batch_dir}/{name}"
+    return latest
+
+
+def read_ranged_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current table: every range's newest complete rows."""
+    paths = ranged_snapshot_paths(spark, root)
+    if not paths:
+        raise FileNotFoundError(f"no complete batch under {root}")
+    return spark.read.parquet(*paths.values())
+
+
+def upsert_ranged_current(updates: DataFrame, root: str, id_col: str, batch: int,
+                          ts_col: str = "ingested_at", width: int = 1_000_000) -> None:
+    """Merge ``updates`` into the range-split current table under ``root``
+    as batch number ``batch``, rewriting only the id ranges it touches.
+
+    Rewriting the same batch number (a replayed micro-batch) gives the same
+    folders, so the upsert is idempotent.  The list of touched ranges that
+    reaches the driver is bounded by the number of ranges, not rows.
+    """
+    spark = updates.sparkSession
+    fresh = current_versions(updates, id_col, ts_col).withColumn(RANGE_COL, _range_index(id_col, width))
+    touched = [r[0] for r in fresh.select(RANGE_COL).distinct().collect()]
+    previous = ranged_snapshot_paths(spark, root, before=batch)
+    old_paths = [previous[k] for k in touched if k in previous]
+    merged = fresh
+    if old_paths:
+        old = spark.read.parquet(*old_paths).withColumn(RANGE_COL, _range_index(id_col, width))
+        merged = current_versions(old.unionByName(fresh.select(*old.columns)), id_col, ts_col)
+    # Static overwrite: the batch folder is replaced as a whole and gets its
+    # _SUCCESS marker only once every range in it is written.
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+           .partitionBy(RANGE_COL).parquet(f"{root}/{SNAPSHOT_PREFIX}{batch}"))

@@ -12,10 +12,12 @@ losing or doubling rows.  Each job processes everything available
   into an exactly-once file sink.  Late rows (years after their event) add
   their pair whenever they arrive; no watermark is needed because the
   state is bounded by the number of distinct pairs, not by rows.
-* The current-version table is upserted per micro-batch: the batch's
-  latest version per id is merged with the previous snapshot and written
-  as a new snapshot named by batch id, so a replayed batch rewrites the
-  same snapshot (idempotent) and an older version never replaces a newer.
+* The current-version table is upserted per micro-batch: the table is
+  split into ranges of record ids, and a batch merges its latest version
+  per id into only the ranges it touches, written under its batch id - so
+  a replayed batch rewrites the same folders (idempotent), an older
+  version never replaces a newer, and a batch costs what it touches rather
+  than the whole table.
 * Load volumes are a streaming count per (extract, load day) plus a
   streaming de-duplication of versions.
 """
@@ -33,7 +35,8 @@ from personyear.operators.spells import ANCHOR, spell_years
 from personyear.operators.versions import union_all
 from personyear.plans.outcomes import DOMESTIC_VIOLENCE, JUVENILE_JUSTICE, Outcome, prepare
 from personyear.session import scoped_dir
-from personyear.sources.writers import publish_current_table, read_current_snapshot
+from personyear.sources.writers import (read_current_snapshot, read_ranged_current,
+                                        upsert_ranged_current)
 from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, table_path
 
 
@@ -126,27 +129,31 @@ def juvenile_justice_indicator_stream(spark: SparkSession, tables_dir: str,
 
 # --- upserted current table ------------------------------------------------
 
-def upsert_batch(root: str, id_col: str, ts_col: str = "ingested_at") -> Callable:
+def upsert_batch(root: str, id_col: str, ts_col: str = "ingested_at",
+                 width: int = 1_000_000) -> Callable:
     """``foreachBatch`` function merging each micro-batch into the current
-    table under ``root`` as snapshot number ``batch_id`` (latest ``ts_col``
-    per id wins), so a replayed batch rewrites its own snapshot."""
+    table under ``root`` as batch ``batch_id``; only the id ranges the
+    batch touches are rewritten, and a replayed batch rewrites its own
+    folders (latest ``ts_col`` per id wins)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        publish_current_table(batch, root, id_col, ts_col, snapshot=batch_id)
+        upsert_ranged_current(batch, root, id_col, batch_id, ts_col, width)
     return apply
 
 
 def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
                                   trigger: dict | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None,
+                                  range_width: int = 1_000_000) -> DataFrame:
     """Current victim report table maintained from the extract stream by
     upserting each batch on report_id."""
     ex = EXTRACTS[VICTIM_REPORTS]
     base = scoped_dir(spark, "victim_reports_stream_current", tables_dir)
     src = stream_source(spark, tables_dir, VICTIM_REPORTS, max_files_per_trigger)
-    writer = (src.writeStream.foreachBatch(upsert_batch(f"{base}/table", ex.id_col))
+    writer = (src.writeStream.foreachBatch(upsert_batch(f"{base}/table", ex.id_col,
+                                                        width=range_width))
               .option("checkpointLocation", f"{base}/_checkpoint"))
     _run(writer, trigger)
-    return read_current_snapshot(spark, f"{base}/table")
+    return read_ranged_current(spark, f"{base}/table")
 
 
 # --- load volumes ------------------------------------------------------------

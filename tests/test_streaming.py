@@ -46,3 +46,29 @@ def test_indicator_stream_counts_very_late_rows_once(spark, workdir):
     b = streams.domestic_violence_indicator_stream(spark, workdir)
     got = sorted((r["ppn"] or "", r["DV_1011"], r["DV_1112"], r["DV_1314"]) for r in b.collect())
     assert got == [("", 0, 0, 1), ("A", 0, 1, 0), ("A", 1, 0, 0)]
+
+
+def test_current_table_rewrites_only_touched_ranges(spark, workdir):
+    from personyear.sources.writers import ranged_snapshot_paths
+    t = T0
+    deliver(spark, workdir, [(i, "P", t, DV, None, None, t) for i in (1, 2, 11, 21)], 0)
+    streams.victim_reports_stream_current(spark, workdir, range_width=10)
+    root = next(p for p in _tables(workdir))
+    first = ranged_snapshot_paths(spark, root)
+    assert sorted(first) == [0, 1, 2]
+    # A correction in range 1 only: ranges 0 and 2 keep their first folders.
+    deliver(spark, workdir, [(11, "Q", t, DV, None, None, t + timedelta(days=1))], 1)
+    cur = {r["report_id"]: r["ppn"]
+           for r in streams.victim_reports_stream_current(spark, workdir, range_width=10).collect()}
+    assert cur == {1: "P", 2: "P", 11: "Q", 21: "P"}
+    second = ranged_snapshot_paths(spark, root)
+    assert second[0] == first[0] and second[2] == first[2] and second[1] != first[1]
+
+
+def _tables(workdir):
+    """The stream's table folder under the test session's output folder."""
+    import glob
+    from pyspark.sql import SparkSession
+    from personyear.session import scoped_dir
+    spark = SparkSession.getActiveSession()
+    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current', workdir)}/table")
