@@ -64,11 +64,3 @@ def quarantine_split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFram
     clean = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     held = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return clean, held
-
-
-def null_bound_reason(bounds: dict[str, Column | str]) -> Column:
-    """Reason text naming the first null bound, else null."""
-    expr = F.lit(None).cast("string")
-    for name, c in reversed(list(bounds.items())):
-        expr = F.when(_col(c).isNull(), F.lit(f"null {name}")).otherwise(expr)
-    return expr

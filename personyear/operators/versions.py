@@ -35,14 +35,6 @@ def distinct_versions(df: DataFrame, id_col: str, ts_col: str = INGESTED_AT) ->
     return df.dropDuplicates([id_col, ts_col])
 
 
-def superseded_mask(df: DataFrame, id_col: str, ts_col: str = INGESTED_AT) -> DataFrame:
-    """Adds ``superseded``: the row's load time is below its id's latest."""
-    latest = df.groupBy(id_col).agg(F.max(ts_col).alias("_latest"))
-    return (df.join(latest, id_col)
-              .withColumn("superseded", F.col(ts_col) < F.col("_latest"))
-              .drop("_latest"))
-
-
 def version_changes(df: DataFrame, id_col: str, table_name: str,
                     ts_col: str = INGESTED_AT) -> DataFrame:
     """Records with two or more versions, with what changed between them.

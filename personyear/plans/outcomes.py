@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from personyear.functions.dates import DATE_FORMATS, date_status, parse_date, resolve_formats
 from personyear.functions.text import DV_CATEGORY
-from personyear.operators.cleaning import drop_negative_spells, fill_missing_end, quarantine_split
+from personyear.operators.cleaning import (drop_negative_spells, fill_missing_end, filter_category,
+                                           quarantine_split)
 from personyear.operators.indicators import PERSON, YEAR, event_pairs, spell_pairs, widen_flags
 from personyear.operators.spells import ANCHOR
 from personyear.operators.versions import current_versions
@@ -113,7 +114,7 @@ def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = No
     if outcome.kind == "event":
         records = df
         if outcome.category is not None:
-            records = records.filter(F.col("Incident_Category") == F.lit(outcome.category))
+            records = filter_category(records, "Incident_Category", outcome.category)
         return Prepared(outcome, records.select(person, F.col(ex.start_col)), None)
 
     start, end = ex.start_col, ex.end_col

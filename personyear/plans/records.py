@@ -16,7 +16,7 @@ from personyear.functions.fiscal import fy_end, fy_label, fy_start
 from personyear.operators.cleaning import (drop_negative_spells, fill_missing_end,
                                            is_negative_spell, spell_duration_days)
 from personyear.operators.spells import anchor_dates, anchor_rows
-from personyear.operators.versions import current_versions, distinct_versions
+from personyear.operators.versions import distinct_versions
 from personyear.session import output_dir, scoped_dir
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
                                        SCHOOL_SUSPENSIONS, VICTIM_REPORTS, read_table)

@@ -81,3 +81,12 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sydney == as_pairs(build(spark))
+
+
+def test_building_blocks_agree_with_the_job_path(spark):
+    from personyear.operators.indicators import any_flag, event_person_fy
+    df = spark.createDataFrame(ROWS, SCHEMA).filter(f"Incident_Category = '{DV}'")
+    wide = event_person_fy(df, "Event_Reported_date", "DV", 2010, 2018)
+    assert as_pairs(wide) == as_pairs(build(spark))
+    flags = flag_columns("DV", 2010, 2018)
+    assert wide.filter(any_flag(flags)).count() == wide.count()

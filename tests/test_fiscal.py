@@ -1,7 +1,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from personyear.functions.fiscal import (flag_name, fy_label, fy_start, label_of, window_years,
                                          year_from_label)

@@ -98,3 +98,12 @@ def test_spell_rules_do_not_depend_on_session_time_zone(spark, admissions):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert other == run()
+
+
+def test_spell_person_fy_widens_the_pairs(spark, admissions):
+    from personyear.operators.indicators import flag_columns, spell_person_fy
+    prep = prepare(admissions, JUVENILE_JUSTICE)
+    wide = spell_person_fy(prep.records, "AdmissionDate", "DischargeDate", "JJ_Adm", 2010, 2018)
+    cols = flag_columns("JJ_Adm", 2010, 2018)
+    got = {(r["ppn"], 2010 + [r[c] for c in cols].index(1)) for r in wide.collect()}
+    assert got == {(row[0], y) for row in SPELLS for y in row[4]}
