@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from personyear.operators.indicators import flag_columns, person_flags, widen_flags
 from personyear.operators.spells import ANCHOR, OVERLAP
 from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE,
-                                       SCHOOL_SUSPENSION, Outcome, pairs_of, prepared_outcome)
+                                       SCHOOL_SUSPENSION, Outcome, Prepared, pairs_of,
+                                       prepare_parsed, prepared_outcome)
 from personyear.session import output_dir
 from personyear.sources.csv_io import read_written_csv, write_indicator_csv
 
@@ -61,21 +62,38 @@ def run_indicator(spark: SparkSession, tables_dir: str, outcome: Outcome,
     """
     out_dir = out_dir or output_dir(spark)
     prep = prepared_outcome(spark, tables_dir, outcome, current, date_format)
+    # Text dates are parsed once when both the quarantine and the file are
+    # written: the parsed rows are kept (memory, spilling to disk) for the
+    # second write and released before returning.
+    keep = prep.parsed is not None and write_held and write_file
+    if keep:
+        prep = prepare_from_kept(prep)
     wide = widen_flags(pairs_of(prep, rule, outcome.lo, outcome.hi),
                        outcome.code, outcome.lo, outcome.hi)
     run = IndicatorRun(wide)
-    suffix = f"{tag}" if tag else ""
-    if write_held and prep.quarantine is not None:
-        run.quarantine_path = f"{out_dir}/{outcome.file_stem}{suffix}_quarantine"
-        run.quarantine_count = write_quarantine(prep.quarantine, run.quarantine_path)
-    if write_file:
-        run.path = write_indicator_csv(wide, out_dir, outcome.file_stem + suffix,
-                                       outcome.lo, outcome.hi)
-        run.indicator = read_written_csv(spark, run.path,
-                                         indicator_schema(outcome.code, outcome.lo, outcome.hi))
+    try:
+        if write_held and prep.quarantine is not None:
+            run.quarantine_path = f"{out_dir}/{outcome.file_stem}{tag}_quarantine"
+            run.quarantine_count = write_quarantine(prep.quarantine, run.quarantine_path)
+        if write_file:
+            run.path = write_indicator_csv(wide, out_dir, outcome.file_stem + tag,
+                                           outcome.lo, outcome.hi)
+            run.indicator = read_written_csv(spark, run.path,
+                                             indicator_schema(outcome.code, outcome.lo, outcome.hi))
+    finally:
+        if keep:
+            prep.parsed.unpersist()
     return run
 
 
+def prepare_from_kept(prep: Prepared) -> Prepared:
+    """Re-derive a text-date outcome's records and quarantine from its
+    parsed rows, persisted so that both outputs share one parse."""
+    from pyspark import StorageLevel
+    parsed = prep.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    return prepare_parsed(parsed, prep.outcome)
+
+
 # --- the published indicator files (every row counts, anchor rule) -----------
 
 def domestic_violence_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:

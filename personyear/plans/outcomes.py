@@ -79,6 +79,7 @@ class Prepared:
     records: DataFrame          # ppn, start[, end]
     quarantine: DataFrame | None
     as_date: bool = False
+    parsed: DataFrame | None = None   # text dates parsed, before the split
 
 
 def load_source(spark: SparkSession, tables_dir: str, outcome: Outcome,
@@ -119,26 +120,39 @@ def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = No
 
     start, end = ex.start_col, ex.end_col
     if ex.text_dates:
-        parsed = parse_text_spell_dates(df, start, end, date_format)
-        reason = (F.when(F.col(f"{start}_status") != "ok",
-                         F.concat(F.col(f"{start}_status"), F.lit(f" {start}")))
-                  .when(F.col(f"{end}_status") != "ok",
-                        F.concat(F.col(f"{end}_status"), F.lit(f" {end}"))))
-        clean, held = quarantine_split(parsed, reason)
-        clean = clean.drop(f"{start}_status", f"{end}_status")
-        held = held.drop(f"{start}_status", f"{end}_status")
-        as_date = True
+        return prepare_parsed(parse_text_spell_dates(df, start, end, date_format), outcome)
+    if outcome.fill_end:
+        reason = F.when(F.col(start).isNull(), F.lit(f"null {start}"))
     else:
-        if outcome.fill_end:
-            reason = F.when(F.col(start).isNull(), F.lit(f"null {start}"))
-        else:
-            reason = (F.when(F.col(start).isNull(), F.lit(f"null {start}"))
-                      .when(F.col(end).isNull(), F.lit(f"null {end}")))
-        clean, held = quarantine_split(df, reason)
-        as_date = False
+        reason = (F.when(F.col(start).isNull(), F.lit(f"null {start}"))
+                  .when(F.col(end).isNull(), F.lit(f"null {end}")))
+    clean, held = quarantine_split(df, reason)
+    return _finish(outcome, clean, held, as_date=False)
+
+
+def prepare_parsed(parsed: DataFrame, outcome: Outcome) -> Prepared:
+    """Clean a text-date outcome from rows whose dates are already parsed
+    (see :func:`parse_text_spell_dates`): rows with a missing or invalid
+    date are set aside with the reason naming the column."""
+    start, end = outcome.extract.start_col, outcome.extract.end_col
+    reason = (F.when(F.col(f"{start}_status") != "ok",
+                     F.concat(F.col(f"{start}_status"), F.lit(f" {start}")))
+              .when(F.col(f"{end}_status") != "ok",
+                    F.concat(F.col(f"{end}_status"), F.lit(f" {end}"))))
+    clean, held = quarantine_split(parsed, reason)
+    statuses = (f"{start}_status", f"{end}_status")
+    prep = _finish(outcome, clean.drop(*statuses), held.drop(*statuses), as_date=True)
+    prep.parsed = parsed
+    return prep
+
+
+def _finish(outcome: Outcome, clean: DataFrame, held: DataFrame, as_date: bool) -> Prepared:
+    ex = outcome.extract
+    start, end = ex.start_col, ex.end_col
     clean = drop_negative_spells(clean, start, end)
     if outcome.fill_end:
         clean = fill_missing_end(clean, start, end)
+    person = F.col(ex.person_col).alias(PERSON)
     return Prepared(outcome, clean.select(person, F.col(start), F.col(end)), held, as_date)
 
 
@@ -180,6 +194,6 @@ def indicator(spark: SparkSession, tables_dir: str, outcome: Outcome,
 
 __all__ = [
     "Outcome", "OUTCOMES", "DOMESTIC_VIOLENCE", "HOMELESSNESS", "JUVENILE_JUSTICE",
-    "SCHOOL_SUSPENSION", "Prepared", "prepare", "prepared_outcome", "pairs_of",
+    "SCHOOL_SUSPENSION", "Prepared", "prepare", "prepare_parsed", "prepared_outcome", "pairs_of",
     "outcome_pairs", "indicator", "load_source", "parse_text_spell_dates", "YEAR", "PERSON",
 ]
