@@ -143,10 +143,10 @@ def outcome_cooccurrence_by_fy(spark: SparkSession, tables_dir: str) -> DataFram
 def first_flagged_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person's first flagged year and number of flagged years per
     outcome."""
-    pairs = tagged_pairs(spark, tables_dir, distinct=True)
+    pairs = tagged_pairs(spark, tables_dir)
     return (pairs.groupBy("ppn", "outcome")
                  .agg(F.min("fy_start").cast("int").alias("first_fy"),
-                      F.count(F.lit(1)).cast("int").alias("n_years"))
+                      F.count_distinct("fy_start").cast("int").alias("n_years"))
                  .select("ppn", "outcome", "first_fy", "n_years"))
 
 
