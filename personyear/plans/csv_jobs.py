@@ -8,18 +8,20 @@ from personyear.plans.indicator_jobs import indicator_schema
 from personyear.plans.outcomes import DOMESTIC_VIOLENCE, pairs_of, prepare
 from personyear.operators.indicators import widen_flags
 from personyear.operators.spells import ANCHOR
-from personyear.sources.csv_io import (parse_timestamp_columns, read_csv_columns,
-                                       read_written_csv, write_indicator_csv)
+from personyear.sources.csv_io import (CSV_NULL_TOKENS, parse_timestamp_columns,
+                                       read_csv_columns, read_written_csv, write_indicator_csv)
 
 VICTIM_COLUMNS = ["ppn", "Event_Reported_date", "Incident_Category"]
 
 
 def load_victim_reports_csv(spark: SparkSession, path: str,
-                            date_format: str | None = None, on_bad: str = "raise") -> DataFrame:
+                            date_format: str | None = None, on_bad: str = "raise",
+                            null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
     """The three indicator columns of a victim report CSV, selected by
-    header name (a missing one is an error naming it), null tokens mapped
-    and the date parsed with the column's best-fitting format."""
-    df = read_csv_columns(spark, path, VICTIM_COLUMNS)
+    header name (a missing one is an error naming it), ``null_tokens``
+    mapped to null (pass ``("",)`` to keep text such as 'NA') and the date
+    parsed with the column's best-fitting format."""
+    df = read_csv_columns(spark, path, VICTIM_COLUMNS, null_tokens)
     return parse_timestamp_columns(df, ["Event_Reported_date"], date_format, on_bad)
 
 
