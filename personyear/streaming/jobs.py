@@ -64,11 +64,16 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str,
 
 def _run(query, trigger: dict | None):
     """Start a stream writer with the trigger (default: all available, then
-    stop) and wait for it to finish when it is bounded."""
+    stop).  A bounded run is awaited; a continuing one (for example
+    ``{"processingTime": "1 minute"}``) is left running once the input
+    present at start has been processed, and is listed in
+    ``spark.streams.active``."""
     trigger = trigger or {"availableNow": True}
     q = query.trigger(**trigger).start()
     if "availableNow" in trigger or "once" in trigger:
         q.awaitTermination()
+    else:
+        q.processAllAvailable()
     return q
 
 

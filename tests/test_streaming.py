@@ -72,3 +72,15 @@ def _tables(workdir):
     from personyear.session import scoped_dir
     spark = SparkSession.getActiveSession()
     return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current', workdir)}/table")
+
+
+def test_continuing_trigger_keeps_running(spark, workdir):
+    deliver(spark, workdir, [(1, "A", datetime(2012, 3, 1), DV, None, None, datetime(2012, 3, 2))], 0)
+    out = streams.domestic_violence_indicator_stream(spark, workdir,
+                                                     trigger={"processingTime": "1 second"})
+    try:
+        assert out.count() == 1
+        assert any(q.isActive for q in spark.streams.active)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
