@@ -81,6 +81,8 @@ JOBS = {
         quality.late_arrivals_by_fy,
         quality.correction_audit,
         quality.quarantine_summary,
+        linkage.outcome_transitions_by_fy,
+        custody.custody_episode_indicator,
         streams.victim_reports_stream_current,
         streams.domestic_violence_indicator_stream,
         streams.juvenile_justice_indicator_stream,

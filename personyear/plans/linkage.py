@@ -248,3 +248,27 @@ def days_from_dv_to_custody(spark: SparkSession, tables_dir: str) -> DataFrame:
     gap = F.timestamp_diff("MICROSECOND", F.col("first_report_at"), F.col("next_admission_at"))
     return nxt.select("ppn", "first_report_at", "next_admission_at",
                       F.floor(gap / F.lit(MICROS_PER_DAY)).cast("long").alias("days"))
+
+
+def outcome_transitions_by_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People flagged for one outcome in a year and for another (or the
+    same) outcome in the next year, for every ordered pair of outcomes and
+    every pair of consecutive years 2010-11 to 2017-18 (all rows, zeros
+    included): the year-to-year flows an evaluation model starts from.
+
+    The person-year flags are joined to themselves one year on: each side
+    has one row per (person, year), so no person's rows multiply."""
+    names = list(SHORT.values())
+    flags = person_year_flags(spark, tables_dir)
+    nxt = flags.select("ppn", (F.col("fy_start") - 1).alias("fy_start"),
+                       *[F.col(n).alias(f"next_{n}") for n in names])
+    both = flags.join(nxt, ["ppn", "fy_start"])
+    sums = both.groupBy("fy_start").agg(
+        *[F.sum(F.col(a) * F.col(f"next_{b}")).alias(f"{a}__{b}") for a in names for b in names])
+    lo, hi = PANEL_YEARS
+    years = spark.range(lo, hi).select(F.col("id").cast("int").alias("fy_start"))
+    stacked = years.join(sums, "fy_start", "left").select("fy_start", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("outcome_from"), F.lit(b).alias("outcome_to"),
+                 F.coalesce(F.col(f"{a}__{b}"), F.lit(0)).cast("long").alias("n_persons"))
+        for a in names for b in names])).alias("_t"))
+    return stacked.select("fy_start", "_t.outcome_from", "_t.outcome_to", "_t.n_persons")
