@@ -112,21 +112,3 @@ def count_in_trailing_window(df: DataFrame, key: str, ts: str, days: int,
     return (counted.filter(F.col("_b") == F.col("_home"))
                    .withColumn(out_col, (F.col("_upto") - F.col("_same")).cast("long"))
                    .drop("_t", "_home", "_b", "_upto", "_same"))
-
-
-def islands(df: DataFrame, key: str, start_date: str, end_date: str,
-            out_col: str = "island") -> DataFrame:
-    """Label intervals of a key that overlap or touch (the next starts the
-    day after the last ends), transitively, with a shared island number.
-
-    Sorted by start, an interval opens a new island when it starts more
-    than one day after every earlier interval of the key has ended.
-    """
-    order = Window.partitionBy(key).orderBy(F.col(start_date), F.col(end_date))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max(F.col(end_date)).over(before)
-    opens = F.when(reach.isNull() | (F.col(start_date) > F.date_add(reach, 1)), 1).otherwise(0)
-    return (df.withColumn("_opens", opens)
-              .withColumn(out_col, F.sum("_opens").over(
-                  order.rowsBetween(Window.unboundedPreceding, 0)))
-              .drop("_opens"))

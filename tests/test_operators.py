@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from personyear.operators.intervals import (covered_dates, covered_days_per_fy, monthly_masks,
                                             shared_days)
-from personyear.operators.timeline import count_in_trailing_window, islands, next_point_after
+from personyear.operators.timeline import count_in_trailing_window, next_point_after
 from personyear.operators.versions import current_versions, version_changes
 
 
@@ -81,15 +81,6 @@ def test_trailing_window_count_matches_scan(spark):
         assert got[i] == want, i
 
 
-def test_islands_merge_overlapping_and_adjacent(spark):
-    rows = [("a", 1, date(2020, 1, 1), date(2020, 1, 5)), ("a", 2, date(2020, 1, 6), date(2020, 1, 6)),
-            ("a", 3, date(2020, 1, 3), date(2020, 1, 4)), ("a", 4, date(2020, 1, 8), date(2020, 1, 9)),
-            ("b", 5, date(2020, 1, 1), date(2020, 1, 1))]
-    df = spark.createDataFrame(rows, "k string, id int, s date, e date")
-    got = {r["id"]: (r["k"], r["island"]) for r in islands(df, "k", "s", "e").collect()}
-    assert got[1] == got[2] == got[3] and got[4] != got[1] and got[5][0] == "b"
-
-
 def test_current_versions_and_changes(spark):
     t = datetime(2020, 1, 1)
     rows = [(1, "a", None, t), (1, "a", None, t), (1, "b", None, t + timedelta(days=2)),
