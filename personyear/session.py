@@ -47,9 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or else the context's checkpoint
-    folder).  Only when neither is set does it create a private folder and
-    register it as the checkpoint folder, so ``DataFrame.checkpoint`` works
-    too.
+    folder).  Only in local mode, when neither is set, does it create a
+    private folder and register it as the checkpoint folder; on a cluster
+    that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -63,6 +63,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        # A folder on the driver's disk is invisible to executors on other
+        # machines; a cluster must name its shared folder.
+        raise RuntimeError("set spark.checkpoint.dir (or personyear.output.dir) to a shared "
+                           "folder; a machine-local folder cannot be used on a cluster")
     private = tempfile.mkdtemp(prefix="personyear-")
     sc.setCheckpointDir(private)
     return private
