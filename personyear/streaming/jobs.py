@@ -152,7 +152,9 @@ def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
     """Current victim report table maintained from the extract stream by
     upserting each batch on report_id."""
     ex = EXTRACTS[VICTIM_REPORTS]
-    base = scoped_dir(spark, "victim_reports_stream_current", tables_dir)
+    # The folder name carries the table layout (id ranges), so progress
+    # saved in another layout is never resumed into this one.
+    base = scoped_dir(spark, "victim_reports_stream_current_ranges", tables_dir)
     src = stream_source(spark, tables_dir, VICTIM_REPORTS, max_files_per_trigger)
     writer = (src.writeStream.foreachBatch(upsert_batch(f"{base}/table", ex.id_col,
                                                         width=range_width))

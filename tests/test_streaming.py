@@ -71,7 +71,7 @@ def _tables(workdir):
     from pyspark.sql import SparkSession
     from personyear.session import scoped_dir
     spark = SparkSession.getActiveSession()
-    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current', workdir)}/table")
+    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current_ranges', workdir)}/table")
 
 
 def test_continuing_trigger_keeps_running(spark, workdir):
