@@ -140,17 +140,34 @@ def detect_format(df: DataFrame, columns: list[str] | tuple[str, ...],
     return choices
 
 
+# Detected formats by (content key, column, candidates).  Detection is a
+# pure function of the files read, so a key naming those files (paths,
+# sizes, modification times) lets later jobs on the same extract skip the
+# extra pass; a changed file changes the key.
+_DETECTED: dict[tuple, str] = {}
+
+
 def resolve_formats(df: DataFrame, columns, date_format: str | dict | None,
                     candidates: tuple[str, ...] = DATE_FORMATS,
-                    timestamps: bool = False) -> dict[str, str]:
+                    timestamps: bool = False, content_key: tuple | None = None) -> dict[str, str]:
     """An explicit format (one for all columns, or one per column) wins;
-    otherwise the format is detected from the data."""
+    otherwise the format is detected from the data (once per
+    ``content_key``, when one is given)."""
     columns = list(columns)
     if isinstance(date_format, str):
         return {c: date_format for c in columns}
     given = dict(date_format or {})
     todo = [c for c in columns if c not in given]
+    if content_key is not None:
+        for c in list(todo):
+            known = _DETECTED.get((content_key, c, candidates))
+            if known is not None:
+                given[c] = known
+                todo.remove(c)
     if todo:
         found = detect_format(df, todo, candidates, timestamps)
-        given.update({c: found[c].fmt for c in todo})
+        for c in todo:
+            given[c] = found[c].fmt
+            if content_key is not None:
+                _DETECTED[(content_key, c, candidates)] = found[c].fmt
     return given

@@ -36,7 +36,8 @@ from personyear.operators.indicators import PERSON, YEAR, event_pairs, spell_pai
 from personyear.operators.spells import ANCHOR
 from personyear.operators.versions import current_versions
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
-                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, Extract, read_table)
+                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, Extract, content_key,
+                                       read_table)
 
 DAY_FIRST = "dd/MM/yyyy"
 
@@ -93,10 +94,11 @@ def load_source(spark: SparkSession, tables_dir: str, outcome: Outcome,
 
 
 def parse_text_spell_dates(df: DataFrame, start: str, end: str,
-                           date_format: str | dict | None = None) -> DataFrame:
+                           date_format: str | dict | None = None,
+                           source_key: tuple | None = None) -> DataFrame:
     """Parse two text date columns (format detected over the whole column
     unless given) and add ``<col>_status`` columns."""
-    fmts = resolve_formats(df, [start, end], date_format, DATE_FORMATS)
+    fmts = resolve_formats(df, [start, end], date_format, DATE_FORMATS, content_key=source_key)
     parsed = {c: parse_date(c, fmts[c]) for c in (start, end)}
     # Each value is parsed once, inside a one-row generator.  Later filters
     # on the parsed dates stay above it: had the dates been plain projected
@@ -108,8 +110,10 @@ def parse_text_spell_dates(df: DataFrame, start: str, end: str,
                      F.inline(F.array(F.struct(*fields))))
 
 
-def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = None) -> Prepared:
-    """Clean one outcome's records from its extract rows."""
+def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = None,
+            source_key: tuple | None = None) -> Prepared:
+    """Clean one outcome's records from its extract rows (``source_key``
+    names the files they come from, to reuse a detected date format)."""
     ex = outcome.extract
     person = F.col(ex.person_col).alias(PERSON)
     if outcome.kind == "event":
@@ -120,7 +124,8 @@ def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = No
 
     start, end = ex.start_col, ex.end_col
     if ex.text_dates:
-        return prepare_parsed(parse_text_spell_dates(df, start, end, date_format), outcome)
+        return prepare_parsed(parse_text_spell_dates(df, start, end, date_format, source_key),
+                              outcome)
     if outcome.fill_end:
         reason = F.when(F.col(start).isNull(), F.lit(f"null {start}"))
     else:
@@ -158,9 +163,13 @@ def _finish(outcome: Outcome, clean: DataFrame, held: DataFrame, as_date: bool)
 
 def prepared_outcome(spark: SparkSession, tables_dir: str, outcome: Outcome,
                      current: bool = False, date_format: str | dict | None = None) -> Prepared:
-    if current and outcome.extract.text_dates and date_format is None:
-        date_format = DAY_FIRST
-    return prepare(load_source(spark, tables_dir, outcome, current), outcome, date_format)
+    key = None
+    if outcome.extract.text_dates:
+        if current and date_format is None:
+            date_format = DAY_FIRST
+        if date_format is None:
+            key = content_key(spark, tables_dir, outcome.extract.name)
+    return prepare(load_source(spark, tables_dir, outcome, current), outcome, date_format, key)
 
 
 def pairs_of(prep: Prepared, rule: str = ANCHOR, lo: int | None = None,

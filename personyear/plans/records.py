@@ -19,7 +19,8 @@ from personyear.operators.spells import anchor_dates, anchor_rows
 from personyear.operators.versions import distinct_versions
 from personyear.session import output_dir, scoped_dir
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
-                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, read_table)
+                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, content_key,
+                                       read_table)
 from personyear.sources.writers import publish_current_table, write_table
 
 
@@ -137,7 +138,8 @@ def school_suspension_dates_parse(spark: SparkSession, tables_dir: str,
     written to a quarantine table naming the column."""
     cols = ["SUSPENSION_FROM_DATE", "SUSPENSION_TO_DATE"]
     table = read_table(spark, tables_dir, SCHOOL_SUSPENSIONS, ["suspension_id", "ingested_at", *cols])
-    fmts = resolve_formats(table, cols, None, DATE_FORMATS)
+    fmts = resolve_formats(table, cols, None, DATE_FORMATS,
+                           content_key=content_key(spark, tables_dir, SCHOOL_SUSPENSIONS))
     raw = distinct_versions(table, "suspension_id")
     out = raw.select(
         "suspension_id", "ingested_at",

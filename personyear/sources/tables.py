@@ -50,3 +50,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     """Read one extract from ``tables_dir``, optionally only some columns."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def content_key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Identifies the files of an extract as they are now, in two
+    file-system calls whatever the number of files: total bytes, file
+    count and the modification time of the file or folder (Spark writes
+    new files under new names, which changes the folder's time)."""
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (path, summary.getLength(), summary.getFileCount(), status.getModificationTime())
