@@ -46,8 +46,7 @@ def read_csv_columns(spark: SparkSession, path: str, columns: list[str],
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise MissingColumnError(f"CSV {path} lacks required column(s): {', '.join(missing)}")
-    tokens = [t for t in null_tokens]
-    return raw.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in columns])
+    return raw.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns])
 
 
 def parse_timestamp_columns(df: DataFrame, columns: list[str],
