@@ -2,9 +2,8 @@
 
 Windows partitioned by person alone would put all of a heavy person key
 (a placeholder key can hold a large share of the rows) into one task.  The
-operators here partition by (person, time bucket) instead, so a heavy key
-is split across its years, and bridge buckets with small per-bucket
-summaries.
+operators here partition by (person, day) instead, and bridge days with a
+summary table holding one row per person and day.
 """
 
 from __future__ import annotations
@@ -69,14 +68,15 @@ def _nearest_point(queries: DataFrame, points: DataFrame, key: str, query_ts: st
 
 def next_point_after(queries: DataFrame, points: DataFrame, key: str,
                      query_ts: str, point_ts: str, out_col: str = "next_ts",
-                     bucket_days: int = 365) -> DataFrame:
+                     bucket_days: int = 1) -> DataFrame:
     """For each query row, the earliest point of the same key strictly
     after the query's time (null if none).  Query columns are kept.
 
     Within a (key, bucket) a running minimum finds the next point in the
-    same bucket; a per-(key, bucket) minimum table, small per key, supplies
-    the next point from any later bucket.  Both steps are partitioned by
-    (key, bucket), never by key alone.
+    same bucket; a per-(key, bucket) minimum table - one row per bucket a
+    key has points or queries in, so at most one per day with the default
+    one-day buckets - supplies the next point from any later bucket.  No
+    partition holds more than one bucket of a key's rows.
     """
     return _nearest_point(queries, points, key, query_ts, point_ts, out_col, bucket_days,
                           forward=True)
@@ -84,31 +84,61 @@ def next_point_after(queries: DataFrame, points: DataFrame, key: str,
 
 def last_point_at_or_before(queries: DataFrame, points: DataFrame, key: str,
                             query_ts: str, point_ts: str, out_col: str = "last_ts",
-                            bucket_days: int = 365) -> DataFrame:
+                            bucket_days: int = 1) -> DataFrame:
     """For each query row, the latest point of the same key at or before
     the query's time (null if none); the mirror of :func:`next_point_after`."""
     return _nearest_point(queries, points, key, query_ts, point_ts, out_col, bucket_days,
                           forward=False)
 
 
-def count_in_trailing_window(df: DataFrame, key: str, ts: str, days: int,
+def count_points_before(queries: DataFrame, points: DataFrame, key: str, query_ts: str,
+                        point_ts: str, out_col: str = "n_before") -> DataFrame:
+    """For each query row, how many points of the same key lie strictly
+    before the query's time.  Query columns are kept.
+
+    The count is the points on earlier days - a running sum over a table
+    with one row per (key, day), so a key contributes at most one row per
+    calendar day - plus the points earlier the same day, from a window over
+    one (key, day).  No partition holds more than a day of one key's rows.
+    """
+    q = (queries.withColumn("_x", F.col(query_ts).cast("timestamp_ntz"))
+                .withColumn("_d", F.to_date("_x")).withColumn("_kind", F.lit(0)))
+    p = points.select(F.col(key), F.col(point_ts).cast("timestamp_ntz").alias("_x"),
+                      F.to_date(F.col(point_ts)).alias("_d"), F.lit(1).alias("_kind"))
+    # At equal time a query sorts before the points, so only strictly
+    # earlier points precede it.
+    day = (Window.partitionBy(key, "_d").orderBy("_x", "_kind")
+           .rowsBetween(Window.unboundedPreceding, -1))
+    same_day = (q.unionByName(p, allowMissingColumns=True)
+                 .withColumn("_same", F.coalesce(F.sum("_kind").over(day), F.lit(0)))
+                 .filter(F.col("_kind") == 0))
+    per_day = (p.groupBy(key, "_d").agg(F.count(F.lit(1)).alias("_n"))
+                .unionByName(q.select(key, "_d").distinct().withColumn("_n", F.lit(0).cast("long")))
+                .groupBy(key, "_d").agg(F.sum("_n").alias("_n")))
+    earlier = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (same_day.join(before_day.select(key, "_d", "_earlier"), [key, "_d"], "left")
+                    .withColumn(out_col, (F.col("_earlier") + F.col("_same")).cast("long"))
+                    .drop("_x", "_d", "_kind", "_same", "_earlier"))
+
+
+def count_in_trailing_window(df: DataFrame, key: str, ts: str, days: int, row_id: str,
                              out_col: str = "prior_count") -> DataFrame:
-    """For each row, how many other rows of the same key fall in
-    ``[ts - days, ts)``; rows at the very same instant do not count each
-    other.
+    """For each row (unique ``row_id``), how many other rows of the same key
+    fall in ``[ts - days, ts)``; rows at the very same instant do not count
+    each other.
 
-    Rows are placed in ``days``-wide buckets and copied into the next
-    bucket, so every row's look-back lies inside one (key, bucket)
-    partition; a range frame then counts it in one pass.
+    Computed as the difference of two counts of earlier rows - before
+    ``ts`` and before ``ts - days`` - each from :func:`count_points_before`,
+    so a key with a large share of the rows is never gathered into one task.
     """
-    width = days * MICROS_PER_DAY
-    b = time_bucket(ts, days)
-    copies = df.withColumn("_t", _micros(ts)).withColumn("_home", b) \
-               .withColumn("_b", F.explode(F.array(b, b + 1)))
-    frame = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-width, 0)
-    peers = Window.partitionBy(key, "_b", "_t")
-    counted = (copies.withColumn("_upto", F.count(F.lit(1)).over(frame))
-                     .withColumn("_same", F.count(F.lit(1)).over(peers)))
-    return (counted.filter(F.col("_b") == F.col("_home"))
-                   .withColumn(out_col, (F.col("_upto") - F.col("_same")).cast("long"))
-                   .drop("_t", "_home", "_b", "_upto", "_same"))
+    t = F.col(ts).cast("timestamp_ntz")
+    points = df.select(F.col(key), t.alias("_t"))
+    queries = (df.select(key, row_id, t.alias("_x"), F.lit(1).alias("_sign"))
+                 .unionByName(df.select(key, row_id,
+                                        (t - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_x"),
+                                        F.lit(-1).alias("_sign"))))
+    counted = count_points_before(queries, points, key, "_x", "_t", out_col="_n")
+    per_row = counted.groupBy(row_id).agg(
+        F.sum(F.col("_sign") * F.col("_n")).cast("long").alias(out_col))
+    return df.join(per_row, row_id)

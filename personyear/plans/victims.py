@@ -98,6 +98,6 @@ def repeat_victimisation_365_days(spark: SparkSession, tables_dir: str) -> DataF
     df = current_dv_reports(spark, tables_dir).filter(F.col("ppn").isNotNull())
     counted = count_in_trailing_window(
         df.select("report_id", "ppn", F.col("Event_Reported_date").alias("reported_at")),
-        "ppn", "reported_at", 365, out_col="prior_365d")
+        "ppn", "reported_at", 365, row_id="report_id", out_col="prior_365d")
     return counted.select("report_id", "ppn", "reported_at", "prior_365d",
                           (F.col("prior_365d") >= 2).cast("int").alias("repeat_victim"))

@@ -75,7 +75,7 @@ def test_trailing_window_count_matches_scan(spark):
     rows.append((900, rows[0][1], rows[0][2]))                         # same instant
     rows.append((901, rows[0][1], rows[0][2] - timedelta(days=365)))  # exactly 365 days earlier
     df = spark.createDataFrame(rows, "id int, k string, t timestamp_ntz")
-    got = {r["id"]: r["n"] for r in count_in_trailing_window(df, "k", "t", 365, "n").collect()}
+    got = {r["id"]: r["n"] for r in count_in_trailing_window(df, "k", "t", 365, "id", "n").collect()}
     for i, k, t in rows:
         want = sum(1 for j, k2, t2 in rows if k2 == k and j != i and t - timedelta(days=365) <= t2 < t)
         assert got[i] == want, i
@@ -135,3 +135,17 @@ def test_current_table_merge_never_rolls_back(spark, workdir):
     replaced = publish_current_table(spark.createDataFrame([(1, "old", t)], schema), root, "id",
                                      merge=False)
     assert {r["id"]: r["v"] for r in replaced.collect()} == {1: "old"}
+
+
+def test_count_points_before_matches_scan(spark):
+    from personyear.operators.timeline import count_points_before
+    rnd = random.Random(8)
+    t0 = datetime(2016, 1, 1)
+    pts = [(f"k{rnd.randrange(2)}", t0 + timedelta(minutes=rnd.randrange(20000))) for _ in range(300)]
+    qs = [(i, f"k{rnd.randrange(3)}", t0 + timedelta(minutes=rnd.randrange(20000))) for i in range(100)]
+    qs.append((999, pts[0][0], pts[0][1]))  # a query at a point's exact time
+    q = spark.createDataFrame(qs, "qid int, k string, t timestamp_ntz")
+    p = spark.createDataFrame(pts, "k string, pt timestamp_ntz")
+    got = {r["qid"]: r["n_before"] for r in count_points_before(q, p, "k", "t", "pt").collect()}
+    for qid, k, t in qs:
+        assert got[qid] == sum(1 for pk, pt in pts if pk == k and pt < t), qid
