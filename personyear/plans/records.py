@@ -17,7 +17,7 @@ from personyear.operators.cleaning import (drop_negative_spells, fill_missing_en
                                            is_negative_spell, spell_duration_days)
 from personyear.operators.spells import anchor_dates, anchor_rows
 from personyear.operators.versions import distinct_versions
-from personyear.session import output_dir, scoped_dir
+from personyear.session import scoped_dir
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
                                        SCHOOL_SUSPENSIONS, VICTIM_REPORTS, content_key,
                                        read_table)
@@ -156,7 +156,8 @@ def school_suspension_dates_parse(spark: SparkSession, tables_dir: str,
             F.when(date_status(cols[1], parse_date(cols[1], fmts[cols[1]])) == "invalid",
                    F.lit(cols[1]))), lambda x: x.isNotNull())).alias("invalid_column"),
         *cols)
-    write_table(held, f"{out_dir or output_dir(spark)}/school_suspension_dates_quarantine")
+    base = out_dir or scoped_dir(spark, "school_suspension_dates", tables_dir)
+    write_table(held, f"{base}/quarantine")
     return out
 
 
@@ -192,12 +193,12 @@ def victim_reports_validate(spark: SparkSession, tables_dir: str,
     """Check each victim report version against basic rules; versions that
     pass all are written to a clean table, failures (one row per version
     and rule) to a quarantine table.  Returns the failures."""
-    out_dir = out_dir or output_dir(spark)
+    base = out_dir or scoped_dir(spark, "victim_reports_validate", tables_dir)
     versions = distinct_versions(read_table(spark, tables_dir, VICTIM_REPORTS), "report_id")
     failures = validation_failures(versions)
-    write_table(failures, f"{out_dir}/victim_reports_validation_quarantine")
-    quarantined = spark.read.parquet(f"{out_dir}/victim_reports_validation_quarantine")
+    write_table(failures, f"{base}/quarantine")
+    quarantined = spark.read.parquet(f"{base}/quarantine")
     clean = versions.join(quarantined.select("report_id", "ingested_at").distinct(),
                           ["report_id", "ingested_at"], "left_anti")
-    write_table(clean, f"{out_dir}/victim_reports_clean")
+    write_table(clean, f"{base}/clean")
     return quarantined
