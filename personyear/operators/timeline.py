@@ -134,11 +134,16 @@ def count_in_trailing_window(df: DataFrame, key: str, ts: str, days: int, row_id
     """
     t = F.col(ts).cast("timestamp_ntz")
     points = df.select(F.col(key), t.alias("_t"))
-    queries = (df.select(key, row_id, t.alias("_x"), F.lit(1).alias("_sign"))
+    queries = (df.select(key, row_id, t.alias("_qt"), F.lit(1).alias("_sign"))
                  .unionByName(df.select(key, row_id,
-                                        (t - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_x"),
+                                        (t - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_qt"),
                                         F.lit(-1).alias("_sign"))))
-    counted = count_points_before(queries, points, key, "_x", "_t", out_col="_n")
-    per_row = counted.groupBy(row_id).agg(
-        F.sum(F.col("_sign") * F.col("_n")).cast("long").alias(out_col))
-    return df.join(per_row, row_id)
+    counted = count_points_before(queries, points, key, "_qt", "_t", out_col="_n")
+    per_row = counted.groupBy(row_id, key).agg(
+        F.sum(F.col("_sign") * F.col("_n")).cast("long").alias(out_col),
+        F.max(F.when(F.col("_sign") == 1, F.col("_qt"))).alias("_own"))
+    if set(df.columns) <= {key, row_id, ts}:
+        # Nothing else to carry: the row's own time came through the count.
+        return per_row.select(*[F.col("_own").alias(ts) if c == ts else F.col(c)
+                                for c in df.columns], out_col)
+    return df.join(per_row.drop(key, "_own"), row_id)

@@ -76,9 +76,13 @@ def test_trailing_window_count_matches_scan(spark):
     rows.append((901, rows[0][1], rows[0][2] - timedelta(days=365)))  # exactly 365 days earlier
     df = spark.createDataFrame(rows, "id int, k string, t timestamp_ntz")
     got = {r["id"]: r["n"] for r in count_in_trailing_window(df, "k", "t", 365, "id", "n").collect()}
+    wider = df.withColumn("extra", df["id"] * 2)
+    carried = {r["id"]: (r["n"], r["extra"], r["t"])
+               for r in count_in_trailing_window(wider, "k", "t", 365, "id", "n").collect()}
     for i, k, t in rows:
         want = sum(1 for j, k2, t2 in rows if k2 == k and j != i and t - timedelta(days=365) <= t2 < t)
         assert got[i] == want, i
+        assert carried[i] == (want, i * 2, t)
 
 
 def test_current_versions_and_changes(spark):
