@@ -89,6 +89,23 @@ def year_from_label(label: str, century: int = 2000) -> int:
     return century + first
 
 
+def window_from_labels(first: str, last: str, century: int = 2000) -> tuple[int, int]:
+    """Start years of a window given as labels, e.g. ``('1011', '1819')``
+    -> ``(2010, 2018)``.  ``century`` resolves the first label; the last
+    label is placed at or after it, so ``('9596', '0001')`` with century
+    1900 is 1995 to 2000.  Reversed or malformed windows are rejected."""
+    lo = year_from_label(first, century)
+    hi = year_from_label(last, century)
+    if hi < lo:
+        # Crossing into the next century, as long as the span stays short;
+        # otherwise the labels are simply in the wrong order.
+        hi += 100
+        if hi - lo > 50:
+            raise ValueError(f"reversed FY window: {first}..{last}")
+    window_years(lo, hi)
+    return lo, hi
+
+
 def ntz(value: datetime | date) -> Column:
     """A ``timestamp_ntz`` literal, comparable with the extracts' columns
     and folded to a constant so range filters reach the Parquet scan.

@@ -39,3 +39,13 @@ def test_flag_names_and_windows():
     assert year_from_label("9900", century=1900) == 1999
     with pytest.raises(ValueError):
         year_from_label("1517")
+
+
+def test_window_from_labels():
+    from personyear.functions.fiscal import window_from_labels
+    assert window_from_labels("1011", "1819") == (2010, 2018)
+    assert window_from_labels("9596", "0001", century=1900) == (1995, 2000)
+    with pytest.raises(ValueError):
+        window_from_labels("1011", "1213x")
+    with pytest.raises(ValueError):
+        window_from_labels("1819", "1011")
