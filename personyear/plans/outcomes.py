@@ -163,6 +163,9 @@ def _finish(outcome: Outcome, clean: DataFrame, held: DataFrame, as_date: bool)
 
 def prepared_outcome(spark: SparkSession, tables_dir: str, outcome: Outcome,
                      current: bool = False, date_format: str | dict | None = None) -> Prepared:
+    """Read and clean one outcome's extract from ``tables_dir``.  Current-
+    version runs read suspension dates day-first; otherwise their format is
+    detected (once per unchanged extract)."""
     key = None
     if outcome.extract.text_dates:
         if current and date_format is None:
@@ -174,9 +177,9 @@ def prepared_outcome(spark: SparkSession, tables_dir: str, outcome: Outcome,
 
 def pairs_of(prep: Prepared, rule: str = ANCHOR, lo: int | None = None,
              hi: int | None = None, distinct: bool = True) -> DataFrame:
-    """Distinct (ppn, fy_start) pairs of prepared records in the window
-    (the outcome's own unless ``lo``/``hi`` are given; ``None`` for an
-    open end)."""
+    """(ppn, fy_start) pairs of prepared records in the window ``lo..hi``
+    (an end given as ``None`` is open), distinct unless ``distinct`` is
+    false - for callers whose own aggregate removes repeats."""
     o = prep.outcome
     ex = o.extract
     if o.kind == "event":
