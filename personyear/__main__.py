@@ -87,6 +87,8 @@ JOBS = {
         streams.domestic_violence_indicator_stream,
         streams.juvenile_justice_indicator_stream,
         streams.load_volume_by_day_stream,
+        streams.homelessness_service_indicator_stream,
+        streams.school_suspension_indicator_stream,
     )
 }
 

@@ -33,11 +33,13 @@ from personyear.functions.fiscal import flag_name, fy_range_filter, fy_start, wi
 from personyear.operators.indicators import PERSON, YEAR
 from personyear.operators.spells import ANCHOR, spell_years
 from personyear.operators.versions import union_all
-from personyear.plans.outcomes import DOMESTIC_VIOLENCE, JUVENILE_JUSTICE, Outcome, prepare
+from personyear.functions.dates import DATE_FORMATS, resolve_formats
+from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE,
+                                       SCHOOL_SUSPENSION, Outcome, prepare)
 from personyear.session import scoped_dir
 from personyear.sources.writers import (read_current_snapshot, read_ranged_current,
                                         upsert_ranged_current)
-from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, table_path
+from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, content_key, table_path
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str,
@@ -85,11 +87,14 @@ def _wide_rows(pairs: DataFrame, prefix: str, lo: int, hi: int) -> DataFrame:
 
 def stream_indicator(events: DataFrame, outcome: Outcome, out_path: str, checkpoint: str,
                      trigger: dict | None = None, held_path: str | None = None,
-                     held_checkpoint: str | None = None):
+                     held_checkpoint: str | None = None,
+                     date_format: str | dict = "dd/MM/yyyy"):
     """Keep the wide indicator of ``outcome`` at ``out_path`` current as
     rows of its extract stream in.  Rows set aside by the outcome's
-    cleaning go to ``held_path`` through a second query."""
-    prep = prepare(events, outcome, date_format="dd/MM/yyyy")
+    cleaning go to ``held_path`` through a second query.  Text dates are
+    read with ``date_format`` (a stream cannot be scanned ahead to choose
+    one)."""
+    prep = prepare(events, outcome, date_format=date_format)
     ex = outcome.extract
     lo, hi = outcome.lo, outcome.hi
     if outcome.kind == "event":
@@ -132,6 +137,36 @@ def juvenile_justice_indicator_stream(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{base}/indicator")
 
 
+def homelessness_service_indicator_stream(spark: SparkSession, tables_dir: str,
+                                          trigger: dict | None = None) -> DataFrame:
+    """Homelessness indicator (anchor rule) kept current from the support
+    period stream; periods with a null bound go to a quarantine table."""
+    base = scoped_dir(spark, "hs_indicator_stream", tables_dir)
+    stream_indicator(stream_source(spark, tables_dir, HOMELESSNESS.extract.name), HOMELESSNESS,
+                     f"{base}/indicator", f"{base}/_checkpoint", trigger,
+                     held_path=f"{base}/quarantine", held_checkpoint=f"{base}/_checkpoint_held")
+    return spark.read.parquet(f"{base}/indicator")
+
+
+def school_suspension_indicator_stream(spark: SparkSession, tables_dir: str,
+                                       trigger: dict | None = None) -> DataFrame:
+    """Suspension indicator (anchor rule) kept current from the suspension
+    stream.  The text-date format is chosen once, from the files present
+    when the stream starts (the candidate parsing most values), and then
+    kept; rows with a missing or invalid date go to a quarantine table."""
+    name = SCHOOL_SUSPENSION.extract.name
+    ex = SCHOOL_SUSPENSION.extract
+    present = spark.read.parquet(table_path(tables_dir, name))
+    formats = resolve_formats(present, [ex.start_col, ex.end_col], None, DATE_FORMATS,
+                              content_key=content_key(spark, tables_dir, name))
+    base = scoped_dir(spark, "sus_indicator_stream", tables_dir)
+    stream_indicator(stream_source(spark, tables_dir, name), SCHOOL_SUSPENSION,
+                     f"{base}/indicator", f"{base}/_checkpoint", trigger,
+                     held_path=f"{base}/quarantine", held_checkpoint=f"{base}/_checkpoint_held",
+                     date_format=formats)
+    return spark.read.parquet(f"{base}/indicator")
+
+
 # --- upserted current table ------------------------------------------------
 
 def upsert_batch(root: str, id_col: str, ts_col: str = "ingested_at",
@@ -202,5 +237,6 @@ def load_volume_by_day_stream(spark: SparkSession, tables_dir: str,
 
 
 __all__ = ["stream_source", "stream_indicator", "domestic_violence_indicator_stream",
-           "juvenile_justice_indicator_stream", "victim_reports_stream_current",
+           "juvenile_justice_indicator_stream", "homelessness_service_indicator_stream",
+           "school_suspension_indicator_stream", "victim_reports_stream_current",
            "load_volume_by_day_stream", "upsert_batch"]

@@ -78,6 +78,8 @@ CASES = {
     "domestic_violence_indicator_stream": (streams.domestic_violence_indicator_stream, sql.DOMESTIC_VIOLENCE_INDICATOR),
     "juvenile_justice_indicator_stream": (streams.juvenile_justice_indicator_stream, sql.JUVENILE_JUSTICE_INDICATOR),
     "load_volume_by_day_stream": (streams.load_volume_by_day_stream, sql.LOAD_VOLUME_BY_DAY),
+    "homelessness_service_indicator_stream": (streams.homelessness_service_indicator_stream, sql.HOMELESSNESS_SERVICE_INDICATOR),
+    "school_suspension_indicator_stream": (streams.school_suspension_indicator_stream, sql.SCHOOL_SUSPENSION_INDICATOR),
 }
 
 
