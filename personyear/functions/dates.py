@@ -157,16 +157,16 @@ def resolve_formats(df: DataFrame, columns, date_format: str | dict | None,
     if isinstance(date_format, str):
         return {c: date_format for c in columns}
     given = dict(date_format or {})
-    todo = [c for c in columns if c not in given]
+    pending = [c for c in columns if c not in given]
     if content_key is not None:
-        for c in list(todo):
+        for c in list(pending):
             known = _DETECTED.get((content_key, c, candidates))
             if known is not None:
                 given[c] = known
-                todo.remove(c)
-    if todo:
-        found = detect_format(df, todo, candidates, timestamps)
-        for c in todo:
+                pending.remove(c)
+    if pending:
+        found = detect_format(df, pending, candidates, timestamps)
+        for c in pending:
             given[c] = found[c].fmt
             if content_key is not None:
                 _DETECTED[(content_key, c, candidates)] = found[c].fmt
