@@ -103,6 +103,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="output folder (default: the session's output folder)")
     run.add_argument("--master", help="Spark master (default: from the environment)")
+    run.add_argument("--window", nargs=2, metavar=("FIRST", "LAST"),
+                     help="FY window as labels, e.g. 1920 2122 (jobs with a window argument)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -114,7 +116,11 @@ def main(argv: list[str] | None = None) -> int:
     from personyear.session import OUTPUT_DIR_CONF, build_session, output_dir
     extra = {OUTPUT_DIR_CONF: args.out} if args.out else None
     spark = build_session(args.master, app_name=f"personyear-{args.job}", extra=extra)
-    result = JOBS[args.job](spark, args.tables_dir)
+    kwargs = {}
+    if args.window:
+        from personyear.functions.fiscal import window_from_labels
+        kwargs["lo"], kwargs["hi"] = window_from_labels(*args.window)
+    result = JOBS[args.job](spark, args.tables_dir, **kwargs)
     target = f"{output_dir(spark)}/results/{args.job}"
     result.write.mode("overwrite").parquet(target)
     print(target)

@@ -30,3 +30,14 @@ def test_run_writes_the_result():
     assert os.path.isdir(os.path.join(out_dir, "results", "juvenile_justice_indicator"))
     assert os.path.isdir(os.path.join(
         out_dir, "DCJ_JUVENILE_JUSTICE_Admission_person_FY_indicator_1011_1819"))
+
+
+def test_run_with_a_label_window():
+    out_dir = tempfile.mkdtemp(prefix="personyear-cli-")
+    res = run("run", "domestic_violence_indicator_custom_window", data_dir("sf0.001"),
+              "--out", out_dir, "--master", "local[2]", "--window", "1718", "1920")
+    assert res.returncode == 0, res.stderr[-2000:]
+    import pyarrow.parquet as pq
+    cols = pq.read_table(os.path.join(out_dir, "results",
+                                      "domestic_violence_indicator_custom_window")).column_names
+    assert cols == ["ppn", "DV_1718", "DV_1819", "DV_1920"]
