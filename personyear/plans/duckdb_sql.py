@@ -168,16 +168,23 @@ SELECT suspension_id, ingested_at, fd AS from_date, td AS to_date,
   CASE WHEN tm THEN 'missing' WHEN td IS NOT NULL THEN 'ok' ELSE 'invalid' END AS to_status
 FROM p"""
 
-VICTIM_REPORTS_VALIDATE = """WITH v AS (SELECT DISTINCT report_id, ingested_at, ppn, Event_Reported_date AS d,
+_WS = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+
+
+def _blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR trim({x}, '{_WS}') = '')"
+
+
+VICTIM_REPORTS_VALIDATE = f"""WITH v AS (SELECT DISTINCT report_id, ingested_at, ppn, Event_Reported_date AS d,
                  Incident_Category AS c FROM victim_reports),
 r AS (
-  SELECT report_id, ingested_at, 'null_person' AS rule FROM v WHERE ppn IS NULL OR regexp_matches(ppn, '^\\s*$')
+  SELECT report_id, ingested_at, 'null_person' AS rule FROM v WHERE {_blank_sql('ppn')}
   UNION ALL SELECT report_id, ingested_at, 'null_date' FROM v WHERE d IS NULL
   UNION ALL SELECT report_id, ingested_at, 'date_out_of_range' FROM v
     WHERE d < TIMESTAMP '1990-01-01' OR d > ingested_at
-  UNION ALL SELECT report_id, ingested_at, 'null_category' FROM v WHERE c IS NULL OR regexp_matches(c, '^\\s*$')
+  UNION ALL SELECT report_id, ingested_at, 'null_category' FROM v WHERE {_blank_sql('c')}
   UNION ALL SELECT report_id, ingested_at, 'ppn_format' FROM v
-    WHERE ppn IS NOT NULL AND NOT regexp_matches(ppn, '^\\s*$') AND NOT regexp_matches(ppn, '^[0-9]{12}$'))
+    WHERE NOT {_blank_sql('ppn')} AND NOT regexp_matches(ppn, '^[0-9]{{12}}$'))
 SELECT DISTINCT report_id, ingested_at, rule FROM r"""
 
 # --- victim reports ---------------------------------------------------------

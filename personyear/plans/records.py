@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personyear.functions.dates import DATE_FORMATS, date_status, parse_date, resolve_formats
+from personyear.functions.dates import (DATE_FORMATS, date_status, parse_date, resolve_formats,
+                                        trim_text)
 from personyear.functions.fiscal import fy_end, fy_label, fy_start
 from personyear.operators.cleaning import (drop_negative_spells, fill_missing_end,
                                            is_negative_spell, spell_duration_days)
@@ -169,7 +170,8 @@ EARLIEST_PLAUSIBLE_DATE = date(1990, 1, 1)
 
 
 def _blank(c) -> F.Column:
-    return c.isNull() | c.rlike(r"(?U)^\s*$")
+    """Null, or nothing left after trimming white space."""
+    return c.isNull() | (trim_text(c) == F.lit(""))
 
 
 def validation_failures(df: DataFrame) -> DataFrame:

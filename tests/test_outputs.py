@@ -52,3 +52,28 @@ def test_date_parse_quarantine_names_the_column(spark):
     assert held.select("suspension_id", "ingested_at").distinct().count() == invalid
     assert {r[0] for r in held.select("invalid_column").distinct().collect()} <= {
         "SUSPENSION_FROM_DATE", "SUSPENSION_TO_DATE"}
+
+
+def test_validation_rules_on_edge_values(spark):
+    from datetime import datetime
+    from personyear.plans.records import validation_failures
+    t = datetime(2020, 1, 1)
+    # Made-up report versions, one per edge case.
+    rows = [
+        (1, "000123456789", datetime(2015, 1, 1), "Theft", t),        # clean
+        (2, "   ", datetime(2015, 1, 1), "Theft", t),            # blank key
+        (3, "12345", datetime(2015, 1, 1), "Theft", t),               # short key
+        (4, "000123456789", datetime(1989, 12, 31), "Theft", t),      # too early
+        (5, "000123456789", datetime(2020, 1, 2), "Theft", t),        # after load
+        (6, "000123456789", None, "\t", t),                           # no date, blank category
+        (7, None, datetime(2015, 1, 1), None, t),                     # null key and category
+        (8, "٠١٢٣٤٥٦٧٨٩٠١", datetime(2015, 1, 1), "Theft", t),        # non-ASCII digits
+    ]
+    df = spark.createDataFrame(rows, "report_id long, ppn string, Event_Reported_date timestamp_ntz, "
+                                     "Incident_Category string, ingested_at timestamp_ntz")
+    got = {}
+    for r in validation_failures(df).collect():
+        got.setdefault(r["report_id"], set()).add(r["rule"])
+    assert got == {2: {"null_person"}, 3: {"ppn_format"}, 4: {"date_out_of_range"},
+                   5: {"date_out_of_range"}, 6: {"null_date", "null_category"},
+                   7: {"null_person", "null_category"}, 8: {"ppn_format"}}
