@@ -119,7 +119,7 @@ class Identifier:
         best, score = np.full(len(texts), self.width), np.zeros(len(texts))
         for at in range(0, len(texts) if self.width else 0, 2000):
             starts, codes, values = cut_pieces(texts.slice(at, 2000))
-            number = self._numbers(values)
+            number = self._numbers(values.to_pylist())
             scores = np.add.reduceat(self.table[number[codes]], starts[:-1], axis=0, dtype=np.float64)
             some = np.flatnonzero(scores[:, -1] > 0)
             if len(some):

@@ -7,7 +7,7 @@ language scores) is computed per value and spread back with array operations.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,20 +15,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED = 400_000  # pieces that a worker remembers between batches
+CACHED = 800_000  # values that a worker remembers between batches
 
 
 class Pieces(NamedTuple):
     starts: np.ndarray  # of each text's pieces; one more at the end
     codes: np.ndarray  # into values
-    values: list[str]
+    values: pa.Array
 
 
 def cut_pieces(texts: pa.Array) -> Pieces:
     """The space-separated pieces of texts without nulls."""
     lists = pc.split_pattern(texts, pattern=" ")
     coded = lists.flatten().dictionary_encode()
-    return Pieces(lists.offsets.to_numpy() - lists.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary.to_pylist())
+    return Pieces(lists.offsets.to_numpy() - lists.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary)
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -37,91 +37,86 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-# Letters and ASCII punctuation whose border every split pattern respects.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Letters and ASCII punctuation, whose border every split pattern respects.
+_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_MARKS = """!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
+_SPACE = r"[\x09-\x0d\x1c-\x1f\x{85}\pZ]"
 
 
 class PieceTokenizer:
-    """Encodes texts with a tokenizer file, each distinct piece once.
+    """Encodes texts with a tokenizer file, each distinct word once.
 
     The ids equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.
     A cut at a space is safe unless white space is on both sides of it, as
     split patterns keep one space with the word that follows; texts with such
-    spaces, or with a special token's string, are encoded as a whole.
+    spaces, or with a special token's string, are encoded as a whole.  Marks
+    after a word are encoded apart, so ``word``, ``word,`` and ``word.`` share work.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known values, and where each one's ids are: starts[n] to starts[n + 1]."""
         self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.starts = np.zeros(CACHED + 1, np.int64)
-        self.parts: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: list[str]) -> None:
-        """Add the ids of ``new`` pieces.  A word and the punctuation after it
-        are encoded apart, so that ``word``, ``word,`` and ``word.`` share work."""
-        split = [m.groups() if (m := _PLAIN.fullmatch(p.removeprefix(" "))) else None for p in new]
-        need = dict.fromkeys(x for p, m in zip(new, split) for x in ((p[:p.startswith(" ")] + m[0], m[1]) if m else (p,))
-                             if x and x not in self.parts)
-        if len(self.parts) + len(need) > CACHED:
-            self.parts.clear()
-            need = dict.fromkeys(x for p, m in zip(new, split) for x in ((p[:p.startswith(" ")] + m[0], m[1]) if m else (p,)) if x)
-        self.parts.update(zip(need, self._encode(list(need))))
-        self.parts[""] = []
-        rows = [self.parts[p[:p.startswith(" ")] + m[0]] + self.parts[m[1]] if m else self.parts[p] for p, m in zip(new, split)]
-        at = len(self.known)
-        ends = self.starts[at] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
-        if at + len(rows) >= len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros(len(rows) + 1, np.int64)])
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), ends[-1] - len(self.ids)), np.uint32)])
-        self.ids[self.starts[at]:ends[-1]] = np.fromiter((i for r in rows for i in r), np.uint32, ends[-1] - self.starts[at])
-        self.starts[at + 1:at + 1 + len(rows)] = ends
-        self.known.update(zip(new, range(at, at + len(rows))))
-
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
-        new = [p for p in pieces if p not in self.known]
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(texts), 10_000):
+            for e in self.tokenizer.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False):
+                yield e.ids
+
+    def _numbers(self, values: pa.Array) -> np.ndarray:
+        """The number of each value, after encoding those that are new."""
+        coded = values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [v for v in distinct if v not in self.known]
         if new:
-            if len(self.known) + len(new) > CACHED:
-                self.known.clear()
-                new = pieces
-            self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            rows = [np.array(r, np.uint32) for r in self._encode(new)]
+            ends = self.starts[-1] + np.cumsum([len(r) for r in rows])
+            self.ids, self.starts = np.concatenate([self.ids, *rows]), np.concatenate([self.starts, ends])
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (no nulls) in turn, and how many each text has."""
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if len(self.known) > CACHED:
+            self._forget()
         starts, codes, values = cut_pieces(texts)
-        count = len(values)
-        first = starts[:-1]  # a text's first piece has no space before it
-        heads, head_codes = np.unique(codes[first], return_inverse=True)
-        wanted = [" " + v for v in values] + [values[h] for h in heads]
-        distinct = list(dict.fromkeys(wanted))
-        numbers = dict(zip(distinct, self._numbers(distinct).tolist()))
-        number = np.fromiter(map(numbers.__getitem__, wanted), np.int64, len(wanted))
-        lookup = codes.astype(np.int64)
-        lookup[first] = count + head_codes
-        which = number[lookup]
-        begin, length = self.starts[which], self.starts[which + 1] - self.starts[which]
-        sizes = np.add.reduceat(length, first) if len(first) else np.zeros(0, np.int64)
-
-        open_end = np.fromiter((not v or v[-1].isspace() for v in values), bool, count)
-        open_start = np.fromiter((not v or v[0].isspace() for v in values), bool, count)
-        odd = np.fromiter((any(t in v for t in self.special) for v in values), bool, count)[codes]
-        loose = open_end[codes[:-1]] & open_start[codes[1:]]
+        first = starts[:-1]
+        words = pc.utf8_rtrim(values, characters=_MARKS)
+        words = pc.if_else(pc.match_substring_regex(words, _WORD), words, values)
+        marked = pc.subtract(pc.binary_length(values), pc.binary_length(words)).to_numpy()
+        some = np.flatnonzero(marked)
+        marks = [v[-n:] for v, n in zip(values.take(pa.array(some)).to_pylist(), marked[some].tolist())]
+
+        # Every piece is a word and the marks after it; a text's first word has no space before it.
+        word = self._numbers(pc.binary_join_element_wise(" ", words, ""))
+        mark = np.full(len(values), self._numbers(pa.array([""]))[0])
+        mark[some] = self._numbers(pa.array(marks, pa.string()))
+        parts = np.stack([word[codes], mark[codes]], axis=1)
+        parts[first, 0] = self._numbers(words.take(pa.array(codes[first])))
+        begin, length = self.starts[parts], np.diff(self.starts)[parts]
+        ids = self.ids[spread(begin.ravel(), length.ravel())]
+        sizes = np.add.reduceat(length.sum(axis=1), first)
+
+        odd = np.logical_or.reduce([pc.match_substring(values, t).to_numpy(zero_copy_only=False) for t in self.special]
+                                   + [np.zeros(len(values), bool)])[codes]
+        closed = pc.match_substring_regex(values, f"(^|{_SPACE})$").to_numpy(zero_copy_only=False)
+        opened = pc.match_substring_regex(values, f"^($|{_SPACE})").to_numpy(zero_copy_only=False)
+        loose = closed[codes[:-1]] & opened[codes[1:]]
         loose[first[1:] - 1] = False
         odd[:-1] |= loose
-        whole = np.flatnonzero(np.logical_or.reduceat(odd, first)) if len(first) else []
-        ids = self.ids[spread(begin, length)]
+        whole = np.flatnonzero(np.logical_or.reduceat(odd, first))
         if len(whole):
-            again = self._encode([texts[int(i)].as_py() for i in whole])
             parts, at, ends = [], 0, np.cumsum(sizes)
-            for i, row in zip(whole, again):
+            for i, row in zip(whole, self._encode([texts[int(i)].as_py() for i in whole])):
                 parts += [ids[at:ends[i] - sizes[i]], np.array(row, np.uint32)]
                 at = ends[i]
+                sizes[i] = len(row)
             ids = np.concatenate([*parts, ids[at:]])
-            sizes[whole] = [len(r) for r in again]
         return ids, sizes
