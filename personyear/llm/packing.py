@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from personyear.llm.pieces import PieceTokenizer
+from personyear.llm.pieces import PieceTokenizer, slices
 from personyear.llm.scratch import Scratch
 
 
@@ -81,10 +81,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_path)
+        tokenizer = PieceTokenizer.shared(tokenizer_path)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                cut = batch.slice(at, 2000)
+            for cut in slices(batch):
                 ids, sizes = tokenizer.encode(cut["text"])
                 data = memoryview(np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")).cast("B")
                 sizes = sizes + 1

@@ -7,6 +7,8 @@ language scores) is computed per value and spread back with array operations.
 
 from __future__ import annotations
 
+import functools
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED = 800_000  # values that a worker remembers between batches
+CACHED = 500_000  # values that a worker remembers between batches
 
 
 class Pieces(NamedTuple):
@@ -31,6 +33,12 @@ def cut_pieces(texts: pa.Array) -> Pieces:
     return Pieces(lists.offsets.to_numpy() - lists.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary)
 
 
+def slices(batch: pa.RecordBatch, size: int = 1000) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, so that what is computed per word stays small."""
+    for at in range(0, len(batch), size):
+        yield batch.slice(at, size)
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions starts[i] .. starts[i] + lengths[i], for all i in turn."""
     ends = np.cumsum(lengths)
@@ -58,6 +66,12 @@ class PieceTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
+    @staticmethod
+    @functools.lru_cache(maxsize=1)
+    def shared(path: str) -> PieceTokenizer:
+        """One for all tasks that a Python worker runs in turn."""
+        return PieceTokenizer(path)
+
     def _forget(self) -> None:
         """Known values, and where each one's ids are: starts[n] to starts[n + 1]."""
         self.known: dict[str, int] = {}
@@ -72,13 +86,19 @@ class PieceTokenizer:
         """The number of each value, after encoding those that are new."""
         coded = values.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [v for v in distinct if v not in self.known]
-        if new:
-            rows = [np.array(r, np.uint32) for r in self._encode(new)]
-            ends = self.starts[-1] + np.cumsum([len(r) for r in rows])
-            self.ids, self.starts = np.concatenate([self.ids, *rows]), np.concatenate([self.starts, ends])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        numbers = np.fromiter((self.known.get(v, -1) for v in distinct), np.int64, len(distinct))
+        unseen = np.flatnonzero(numbers < 0)
+        if len(unseen):
+            new = [distinct[i] for i in unseen]
+            ids, lengths = array("I"), array("q")
+            for row in self._encode(new):
+                ids.extend(row)
+                lengths.append(len(row))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)])
+            numbers[unseen] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(new, numbers[unseen].tolist()))
+        return numbers[coded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (no nulls) in turn, and how many each text has."""

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from personyear.llm.pieces import PieceTokenizer
+from personyear.llm.pieces import PieceTokenizer, slices
 
 MAGIC = b"WMT1"
 BLOCK = 512  # bits per entry of a plane's rank table
@@ -142,7 +142,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                .repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_path)
+        tokenizer = PieceTokenizer.shared(tokenizer_path)
         held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
         shard = before = part = 0
 
@@ -160,8 +160,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
-            for at in range(0, len(batch), 2000):
-                cut = batch.slice(at, 2000)
+            for cut in slices(batch):
                 ids, sizes = tokenizer.encode(cut["text"])
                 ends = np.cumsum(sizes)
                 ids = np.insert(ids, ends, end_id)
