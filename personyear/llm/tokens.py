@@ -42,7 +42,7 @@ class TokenShard:
         bits = max(1, int(ids.max(initial=0)).bit_length())
         rest, planes = ids.astype(np.uint16 if bits <= 16 else np.uint32), []
         for bit in reversed(range(bits)):
-            ones = (rest >> bit & 1).astype(bool)
+            ones = (rest & rest.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
             rest = np.concatenate([rest[~ones], rest[ones]])
         return cls(len(ids), np.asarray(lengths, np.uint32), planes)
