@@ -8,6 +8,7 @@ stand in: it backs off from :data:`LONGEST_GRAM` characters to one.
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ from personyear.llm.pieces import CACHED, cut_pieces
 
 LONGEST_GRAM = 4
 UNKNOWN = "und"
+_MARKS = string.punctuation + string.digits
 
 
 def letter_words(text: str) -> list[str]:
@@ -44,6 +46,12 @@ class LanguageModel:
         self.languages = sorted(counts)
         self.words = self._table({k: Counter(v) for k, v in counts.items()})
         self.grams = {n: self._table({k: self._gram_counts(v, n) for k, v in counts.items()}) for n in range(1, LONGEST_GRAM + 1)}
+        self._identifier: Identifier | None = None
+
+    def identifier(self) -> Identifier:
+        """One for all tasks that a Python worker runs in turn."""
+        self._identifier = self._identifier or Identifier(self)
+        return self._identifier
 
     @staticmethod
     def _gram_counts(words: dict[str, int], n: int) -> Counter:
@@ -53,19 +61,21 @@ class LanguageModel:
                 out[g] += 1 + math.log(count)
         return out
 
-    def _table(self, counts: dict[str, Counter]) -> dict[str, np.ndarray]:
-        keys = set().union(*counts.values()) if counts else set()
-        total = {k: sum(c.values()) + 0.5 * len(keys) for k, c in counts.items()}
-        return {w: np.array([math.log((counts[k][w] + 0.5) / total[k]) for k in self.languages], np.float32) for w in keys}
+    def _table(self, counts: dict[str, Counter]) -> tuple[dict[str, int], np.ndarray]:
+        """Row numbers of the keys, and a column of log frequencies per language."""
+        keys = {k: n for n, k in enumerate(sorted(set().union(*counts.values())))}
+        columns = [[counts[k][w] + 0.5 for w in keys] for k in self.languages]
+        return keys, np.log(np.array(columns, np.float32).T / np.sum(columns, axis=1, dtype=np.float32)) if keys else np.zeros((0, 0))
 
     def word_scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+        rows, values = self.words
+        if word in rows:
+            return values[rows[word]]
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [v for g in grams(word, n) if (v := self.grams[n].get(g)) is not None]
+            rows, values = self.grams[n]
+            found = [rows[g] for g in grams(word, n) if g in rows]
             if found:
-                return np.mean(found, axis=0)
+                return values[found].sum(axis=0) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -94,7 +104,7 @@ def fit_languages(docs: DataFrame, per_language: int = 4000, vocabulary: int = 3
 
 
 class Identifier:
-    """Applies a model to batches of texts, scoring each distinct piece once."""
+    """Applies a model to batches of texts, scoring each distinct word once."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.width = model, len(model.languages)
@@ -119,7 +129,8 @@ class Identifier:
         best, score = np.full(len(texts), self.width), np.zeros(len(texts))
         for at in range(0, len(texts) if self.width else 0, 2000):
             starts, codes, values = cut_pieces(texts.slice(at, 2000))
-            number = self._numbers(values.to_pylist())
+            words = pc.utf8_lower(pc.utf8_trim(values, characters=_MARKS)).dictionary_encode()
+            number = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
             scores = np.add.reduceat(self.table[number[codes]], starts[:-1], axis=0, dtype=np.float64)
             some = np.flatnonzero(scores[:, -1] > 0)
             if len(some):
@@ -138,9 +149,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     by name.  Rows are judged one by one, so repeated ids stay repeated.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identify = Identifier(model)
+        identify = shared.value.identifier()
         for batch in batches:
             names, score = identify(batch["text"])
             yield pa.RecordBatch.from_pydict({id_col: batch["id"], "lang_pred": pa.array(names.tolist(), pa.string()),
@@ -153,8 +165,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the model's languages with a
     score of ``least`` or more; null and letterless texts go."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identify = Identifier(model)
+        identify = shared.value.identifier()
         for batch in batches:
             names, score = identify(pc.fill_null(batch[text_col], ""))
             yield batch.filter(pa.array((names != UNKNOWN) & (score >= least)))

@@ -70,8 +70,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "d
     every = scratch.write(base.where("id is not null and text is not null")
                           .mapInPandas(spans, f"span long, id {kind}, first int, end int"), "spans")
     # Counting first keeps a span that a third of the corpus shares out of any one task.
-    repeated = every.groupBy("span").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    later = (every.join(repeated.select("span", "kept"), "span")
+    # Written, so that the join can split such a span.
+    repeated = scratch.write(every.groupBy("span").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n"))
+                             .where("n > 1").select("span", "kept"), "repeated")
+    later = (every.join(repeated, "span")
              .where("struct(id, first) <> kept").groupBy("id")
              .agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans")))
 
