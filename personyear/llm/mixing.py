@@ -31,8 +31,8 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """A weight from 0.25 to 1: the share of letters, digits and white space,
     so text full of symbols is drawn later."""
-    junk = F.length(F.translate(text, "#$%&*+<=>@[\\]^_`{|}~", "")) / F.length(text)
-    return F.coalesce(F.greatest(F.lit(0.25), F.least(F.lit(1.0), 4 * junk - 3)), F.lit(1.0))
+    plain = F.try_divide(F.length(F.translate(text, "#$%&*+<=>@[\\]^_`{|}~", "")), F.length(text))
+    return F.coalesce(F.greatest(F.lit(0.25), F.least(F.lit(1.0), 4 * plain - 3)), F.lit(1.0))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.5, most_epochs: float = 2.0) -> DataFrame:
