@@ -34,7 +34,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and draw documents until each source has its share of words."""
     taken = mixing.mix_sources(docs, mixing.cycled_weights(docs)).where("taken > 0")
-    copies = F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int")))
+    copies = F.explode(F.array_repeat(F.lit(0), F.try_divide("taken", "size").cast("int")))
     return docs.join(taken.select("doc_id", "taken", "size"), "doc_id").select(*docs.columns, copies).select(docs.columns)
 
 
