@@ -90,8 +90,10 @@ def parse_date(c: Column | str, fmt: str) -> Column:
 
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
     """Strictly parse trimmed text as a ``timestamp_ntz``; null when it is
-    not one."""
-    return F.try_to_timestamp(_shaped(trim_text(c), fmt), F.lit(fmt)).cast("timestamp_ntz")
+    not one.  The first parse only tells whether it is: its value would shift
+    where the session's time zone skips an hour."""
+    text = _shaped(trim_text(c), fmt)
+    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def date_status(c: Column | str, parsed: Column) -> Column:
@@ -140,34 +142,16 @@ def detect_format(df: DataFrame, columns: list[str] | tuple[str, ...],
     return choices
 
 
-# Detected formats by (content key, column, candidates).  Detection is a
-# pure function of the files read, so a key naming those files (paths,
-# sizes, modification times) lets later jobs on the same extract skip the
-# extra pass; a changed file changes the key.
-_DETECTED: dict[tuple, str] = {}
-
-
 def resolve_formats(df: DataFrame, columns, date_format: str | dict | None,
                     candidates: tuple[str, ...] = DATE_FORMATS,
-                    timestamps: bool = False, content_key: tuple | None = None) -> dict[str, str]:
+                    timestamps: bool = False) -> dict[str, str]:
     """An explicit format (one for all columns, or one per column) wins;
-    otherwise the format is detected from the data (once per
-    ``content_key``, when one is given)."""
+    otherwise the format is detected from the data."""
     columns = list(columns)
     if isinstance(date_format, str):
         return {c: date_format for c in columns}
     given = dict(date_format or {})
     pending = [c for c in columns if c not in given]
-    if content_key is not None:
-        for c in list(pending):
-            known = _DETECTED.get((content_key, c, candidates))
-            if known is not None:
-                given[c] = known
-                pending.remove(c)
     if pending:
-        found = detect_format(df, pending, candidates, timestamps)
-        for c in pending:
-            given[c] = found[c].fmt
-            if content_key is not None:
-                _DETECTED[(content_key, c, candidates)] = found[c].fmt
+        given |= {c: choice.fmt for c, choice in detect_format(df, pending, candidates, timestamps).items()}
     return given

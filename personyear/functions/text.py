@@ -49,7 +49,8 @@ def _label_normalizer():
     def normalize(values: pd.Series) -> pd.Series:
         return values.map(rule)
 
-    return normalize
+    # Otherwise a filter on it would move below the aggregate, to every row.
+    return normalize.asNondeterministic()
 
 
 def normalize_label(c: Column | str) -> Column:

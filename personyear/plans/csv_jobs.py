@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from personyear.plans.indicator_jobs import indicator_schema
-from personyear.plans.outcomes import DOMESTIC_VIOLENCE, pairs_of, prepare
-from personyear.operators.indicators import widen_flags
-from personyear.operators.spells import ANCHOR
-from personyear.sources.csv_io import (CSV_NULL_TOKENS, parse_timestamp_columns,
-                                       read_csv_columns, read_written_csv, write_indicator_csv)
+from personyear.plans.indicator_jobs import publish_indicator
+from personyear.plans.outcomes import DOMESTIC_VIOLENCE, Outcome, prepare
+from personyear.sources.csv_io import CSV_NULL_TOKENS, parse_timestamp_columns, read_csv_columns
 
 VICTIM_COLUMNS = ["ppn", "Event_Reported_date", "Incident_Category"]
 
@@ -25,12 +22,21 @@ def load_victim_reports_csv(spark: SparkSession, path: str,
     return parse_timestamp_columns(df, ["Event_Reported_date"], date_format, on_bad)
 
 
+def indicator_from_csv(spark: SparkSession, csv_path: str, out_dir: str, outcome: Outcome,
+                       date_format: str | None = None) -> DataFrame:
+    """An indicator job file to file: CSV extract in; indicator CSV and the
+    rows set aside out.  Returns the written file read back.  Another window
+    is ``outcome.window(first, last)``."""
+    ex = outcome.extract
+    dates = [c for c in (ex.start_col, ex.end_col) if c]
+    category = ["Incident_Category"] if outcome.category else []
+    rows = read_csv_columns(spark, csv_path, [ex.person_col, *dates, *category])
+    if not ex.text_dates:  # those are parsed with a status per value
+        rows, date_format = parse_timestamp_columns(rows, dates, date_format), None
+    return publish_indicator(spark, prepare(rows, outcome, date_format), out_dir).indicator
+
+
 def domestic_violence_indicator_from_csv(spark: SparkSession, csv_path: str, out_dir: str,
                                          date_format: str | None = None) -> DataFrame:
-    """The domestic violence job file to file: CSV extract in, indicator
-    CSV out; returns the written file read back."""
-    o = DOMESTIC_VIOLENCE
-    reports = load_victim_reports_csv(spark, csv_path, date_format)
-    wide = widen_flags(pairs_of(prepare(reports, o), ANCHOR, o.lo, o.hi), o.code, o.lo, o.hi)
-    path = write_indicator_csv(wide, out_dir, o.file_stem, o.lo, o.hi)
-    return read_written_csv(spark, path, indicator_schema(o.code, o.lo, o.hi))
+    """The domestic violence job file to file."""
+    return indicator_from_csv(spark, csv_path, out_dir, DOMESTIC_VIOLENCE, date_format)

@@ -40,7 +40,7 @@ def custody_legal_status_by_fy(spark: SparkSession, tables_dir: str) -> DataFram
     df = current_admissions(spark, tables_dir).filter(F.col("AdmissionDate").isNotNull())
     return (df.groupBy(fy_start("AdmissionDate").alias("fy_start"),
                        F.coalesce("legal_status", F.lit("Unknown")).alias("legal_status"))
-              .agg(F.count_distinct("admission_id").alias("n_admissions"),
+              .agg(F.count("admission_id").alias("n_admissions"),
                    F.count_distinct("PPN").alias("n_persons")))
 
 

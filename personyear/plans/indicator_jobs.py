@@ -14,14 +14,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from personyear.operators.indicators import flag_columns, person_flags, widen_flags
+from personyear.operators.indicators import (PERSON, YEAR, flag_columns, narrow_flags,
+                                             person_flags, widen_flags)
 from personyear.operators.spells import ANCHOR, OVERLAP
+from personyear.operators.versions import union_all
 from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE,
                                        SCHOOL_SUSPENSION, Outcome, Prepared, pairs_of,
-                                       prepare_parsed, prepared_outcome)
-from personyear.session import output_dir
+                                       prepared_outcome)
+from personyear.session import scoped_dir
 from personyear.sources.csv_io import read_written_csv, write_indicator_csv
 
 log = logging.getLogger(__name__)
@@ -60,40 +63,30 @@ def run_indicator(spark: SparkSession, tables_dir: str, outcome: Outcome,
     ``<out_dir>/<stem>_<first>_<last>`` as CSV and the returned frame is
     that file read back; otherwise the frame is the lazy plan.
     """
-    out_dir = out_dir or output_dir(spark)
     prep = prepared_outcome(spark, tables_dir, outcome, current, date_format)
-    # Text dates are parsed once when both the quarantine and the file are
-    # written: the parsed rows are kept (memory, spilling to disk) for the
-    # second write and released before returning.
-    keep = prep.parsed is not None and write_held and write_file
-    if keep:
-        prep = prepare_from_kept(prep)
+    return publish_indicator(spark, prep, out_dir or scoped_dir(spark, "indicators", tables_dir),
+                             rule, write_file, write_held, tag)
+
+
+def publish_indicator(spark: SparkSession, prep: Prepared, out_dir: str, rule: str = ANCHOR,
+                      write_file: bool = True, write_held: bool = True,
+                      tag: str = "") -> IndicatorRun:
+    """Write the indicator of prepared records, and the rows set aside."""
+    outcome = prep.outcome
     wide = widen_flags(pairs_of(prep, rule, outcome.lo, outcome.hi),
                        outcome.code, outcome.lo, outcome.hi)
     run = IndicatorRun(wide)
-    try:
-        if write_held and prep.quarantine is not None:
-            run.quarantine_path = f"{out_dir}/{outcome.file_stem}{tag}_quarantine"
-            run.quarantine_count = write_quarantine(prep.quarantine, run.quarantine_path)
-        if write_file:
-            run.path = write_indicator_csv(wide, out_dir, outcome.file_stem + tag,
-                                           outcome.lo, outcome.hi)
-            run.indicator = read_written_csv(spark, run.path,
-                                             indicator_schema(outcome.code, outcome.lo, outcome.hi))
-    finally:
-        if keep:
-            prep.parsed.unpersist()
+    if write_held and prep.quarantine is not None:
+        run.quarantine_path = f"{out_dir}/{outcome.file_stem}{tag}_quarantine"
+        run.quarantine_count = write_quarantine(prep.quarantine, run.quarantine_path)
+    if write_file:
+        run.path = write_indicator_csv(wide, out_dir, outcome.file_stem + tag,
+                                       outcome.lo, outcome.hi)
+        run.indicator = read_written_csv(spark, run.path,
+                                         indicator_schema(outcome.code, outcome.lo, outcome.hi))
     return run
 
 
-def prepare_from_kept(prep: Prepared) -> Prepared:
-    """Re-derive a text-date outcome's records and quarantine from its
-    parsed rows, persisted so that both outputs share one parse."""
-    from pyspark import StorageLevel
-    parsed = prep.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    return prepare_parsed(parsed, prep.outcome)
-
-
 # --- the published indicator files (every row counts, anchor rule) -----------
 
 def domestic_violence_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,8 +168,20 @@ def domestic_violence_indicator_custom_window(spark: SparkSession, tables_dir: s
     """Domestic violence indicator for a caller-chosen window (2019-20 to
     2021-22 by default); every window column is present even past the
     data's end."""
-    return run_indicator(spark, tables_dir, DOMESTIC_VIOLENCE.window(lo, hi),
-                         write_file=False).indicator
+    return run_indicator(spark, tables_dir, DOMESTIC_VIOLENCE.window(lo, hi)).indicator
+
+
+def spell_indicators_custom_window(spark: SparkSession, tables_dir: str,
+                                   lo: int = 2009, hi: int = 2020) -> DataFrame:
+    """The homelessness, custody and suspension files for a caller-chosen
+    window (2009-10 to 2020-21 by default); returns what they flag as
+    distinct (outcome, ppn, fy_start)."""
+    flagged = []
+    for outcome in (HOMELESSNESS, JUVENILE_JUSTICE, SCHOOL_SUSPENSION):
+        wide = run_indicator(spark, tables_dir, outcome.window(lo, hi)).indicator
+        flagged.append(narrow_flags(wide, outcome.code, lo, hi)
+                       .select(F.lit(outcome.code).alias("outcome"), PERSON, YEAR))
+    return union_all(flagged)
 
 
 def person_fy_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

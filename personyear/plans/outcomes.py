@@ -36,8 +36,7 @@ from personyear.operators.indicators import PERSON, YEAR, event_pairs, spell_pai
 from personyear.operators.spells import ANCHOR
 from personyear.operators.versions import current_versions
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
-                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, Extract, content_key,
-                                       read_table)
+                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, Extract, read_table)
 
 DAY_FIRST = "dd/MM/yyyy"
 
@@ -80,7 +79,6 @@ class Prepared:
     records: DataFrame          # ppn, start[, end]
     quarantine: DataFrame | None
     as_date: bool = False
-    parsed: DataFrame | None = None   # text dates parsed, before the split
 
 
 def load_source(spark: SparkSession, tables_dir: str, outcome: Outcome,
@@ -94,11 +92,10 @@ def load_source(spark: SparkSession, tables_dir: str, outcome: Outcome,
 
 
 def parse_text_spell_dates(df: DataFrame, start: str, end: str,
-                           date_format: str | dict | None = None,
-                           source_key: tuple | None = None) -> DataFrame:
+                           date_format: str | dict | None = None) -> DataFrame:
     """Parse two text date columns (format detected over the whole column
     unless given) and add ``<col>_status`` columns."""
-    fmts = resolve_formats(df, [start, end], date_format, DATE_FORMATS, content_key=source_key)
+    fmts = resolve_formats(df, [start, end], date_format, DATE_FORMATS)
     parsed = {c: parse_date(c, fmts[c]) for c in (start, end)}
     # Each value is parsed once, inside a one-row generator.  Later filters
     # on the parsed dates stay above it: had the dates been plain projected
@@ -110,10 +107,8 @@ def parse_text_spell_dates(df: DataFrame, start: str, end: str,
                      F.inline(F.array(F.struct(*fields))))
 
 
-def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = None,
-            source_key: tuple | None = None) -> Prepared:
-    """Clean one outcome's records from its extract rows (``source_key``
-    names the files they come from, to reuse a detected date format)."""
+def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = None) -> Prepared:
+    """Clean one outcome's records from its extract rows."""
     ex = outcome.extract
     person = F.col(ex.person_col).alias(PERSON)
     if outcome.kind == "event":
@@ -124,7 +119,7 @@ def prepare(df: DataFrame, outcome: Outcome, date_format: str | dict | None = No
 
     start, end = ex.start_col, ex.end_col
     if ex.text_dates:
-        return prepare_parsed(parse_text_spell_dates(df, start, end, date_format, source_key),
+        return prepare_parsed(parse_text_spell_dates(df, start, end, date_format),
                               outcome)
     if outcome.fill_end:
         reason = F.when(F.col(start).isNull(), F.lit(f"null {start}"))
@@ -146,9 +141,7 @@ def prepare_parsed(parsed: DataFrame, outcome: Outcome) -> Prepared:
                     F.concat(F.col(f"{end}_status"), F.lit(f" {end}"))))
     clean, held = quarantine_split(parsed, reason)
     statuses = (f"{start}_status", f"{end}_status")
-    prep = _finish(outcome, clean.drop(*statuses), held.drop(*statuses), as_date=True)
-    prep.parsed = parsed
-    return prep
+    return _finish(outcome, clean.drop(*statuses), held.drop(*statuses), as_date=True)
 
 
 def _finish(outcome: Outcome, clean: DataFrame, held: DataFrame, as_date: bool) -> Prepared:
@@ -165,14 +158,10 @@ def prepared_outcome(spark: SparkSession, tables_dir: str, outcome: Outcome,
                      current: bool = False, date_format: str | dict | None = None) -> Prepared:
     """Read and clean one outcome's extract from ``tables_dir``.  Current-
     version runs read suspension dates day-first; otherwise their format is
-    detected (once per unchanged extract)."""
-    key = None
-    if outcome.extract.text_dates:
-        if current and date_format is None:
-            date_format = DAY_FIRST
-        if date_format is None:
-            key = content_key(spark, tables_dir, outcome.extract.name)
-    return prepare(load_source(spark, tables_dir, outcome, current), outcome, date_format, key)
+    detected."""
+    if outcome.extract.text_dates and current and date_format is None:
+        date_format = DAY_FIRST
+    return prepare(load_source(spark, tables_dir, outcome, current), outcome, date_format)
 
 
 def pairs_of(prep: Prepared, rule: str = ANCHOR, lo: int | None = None,

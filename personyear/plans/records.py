@@ -20,8 +20,7 @@ from personyear.operators.spells import anchor_dates, anchor_rows
 from personyear.operators.versions import distinct_versions
 from personyear.session import scoped_dir
 from personyear.sources.tables import (EXTRACTS, HOMELESS_SUPPORT, JJ_ADMISSIONS,
-                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, content_key,
-                                       read_table)
+                                       SCHOOL_SUSPENSIONS, VICTIM_REPORTS, read_table)
 from personyear.sources.writers import publish_current_table, write_table
 
 
@@ -139,8 +138,7 @@ def school_suspension_dates_parse(spark: SparkSession, tables_dir: str,
     written to a quarantine table naming the column."""
     cols = ["SUSPENSION_FROM_DATE", "SUSPENSION_TO_DATE"]
     table = read_table(spark, tables_dir, SCHOOL_SUSPENSIONS, ["suspension_id", "ingested_at", *cols])
-    fmts = resolve_formats(table, cols, None, DATE_FORMATS,
-                           content_key=content_key(spark, tables_dir, SCHOOL_SUSPENSIONS))
+    fmts = resolve_formats(table, cols, None, DATE_FORMATS)
     raw = distinct_versions(table, "suspension_id")
     out = raw.select(
         "suspension_id", "ingested_at",
@@ -183,7 +181,7 @@ def validation_failures(df: DataFrame) -> DataFrame:
         ("date_out_of_range", d.isNotNull() & (
             (d < F.lit(EARLIEST_PLAUSIBLE_DATE).cast("timestamp_ntz")) | (d > F.col("ingested_at")))),
         ("null_category", _blank(cat)),
-        ("ppn_format", ~_blank(ppn) & ~ppn.rlike(r"^[0-9]{12}$")),
+        ("ppn_format", ~_blank(ppn) & ~ppn.rlike(r"\A[0-9]{12}\z")),
     ]
     failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                       lambda x: x.isNotNull())

@@ -46,7 +46,7 @@ def agency_clients_per_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
     active = expand_spell_years(periods.filter(F.col("first_day") <= F.col("last_day")),
                                 "first_day", "last_day", OVERLAP, year_col="fy_start")
     return (active.groupBy("agency_id", "fy_start")
-                  .agg(F.count_distinct("support_period_id").alias("n_periods"),
+                  .agg(F.count("support_period_id").alias("n_periods"),
                        F.count_distinct("ppn").alias("n_clients")))
 
 
@@ -99,9 +99,9 @@ def suspensions_per_school_fy(spark: SparkSession, tables_dir: str) -> DataFrame
     FY of the first day."""
     df = current_suspensions(spark, tables_dir).filter(F.col("from_date").isNotNull())
     return (df.groupBy("school_id", fy_start("from_date").alias("fy_start"))
-              .agg(F.count_distinct("suspension_id").alias("n_suspensions"),
+              .agg(F.count("suspension_id").alias("n_suspensions"),
                    F.count_distinct("ppn").alias("n_students"),
-                   F.count_distinct(F.when(F.col("suspension_type") == "Long",
+                   F.count(F.when(F.col("suspension_type") == "Long",
                                            F.col("suspension_id"))).alias("n_long")))
 
 

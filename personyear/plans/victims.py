@@ -88,7 +88,7 @@ def dv_reports_per_person_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = current_dv_reports(spark, tables_dir)
     return (df.filter(fy_range_filter("Event_Reported_date", lo, hi))
               .groupBy("ppn", fy_start("Event_Reported_date").alias("fy_start"))
-              .agg(F.count_distinct("report_id").alias("n_reports")))
+              .agg(F.count("report_id").alias("n_reports")))
 
 
 def repeat_victimisation_365_days(spark: SparkSession, tables_dir: str) -> DataFrame:

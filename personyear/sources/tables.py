@@ -52,15 +52,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def content_key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    """Identifies the files of an extract as they are now, in two
-    file-system calls whatever the number of files: total bytes, file
-    count and the modification time of the file or folder (Spark writes
-    new files under new names, which changes the folder's time)."""
+def delivery(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Names what a stream over an extract reads: a folder by its path, as
+    files are added to it; a single file also by its length and modification
+    time, as the next delivery replaces it under the same name."""
     path = table_path(tables_dir, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return (path, summary.getLength(), summary.getFileCount(), status.getModificationTime())
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}" if status.isFile() else path

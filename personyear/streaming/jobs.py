@@ -39,7 +39,7 @@ from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE
 from personyear.session import scoped_dir
 from personyear.sources.writers import (read_current_snapshot, read_ranged_current,
                                         upsert_ranged_current)
-from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, content_key, table_path
+from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, delivery, table_path
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str,
@@ -119,7 +119,7 @@ def domestic_violence_indicator_stream(spark: SparkSession, tables_dir: str,
                                        trigger: dict | None = None) -> DataFrame:
     """Domestic violence indicator kept current from the victim report
     stream; very late rows still add their year."""
-    base = scoped_dir(spark, "dv_indicator_stream", tables_dir)
+    base = scoped_dir(spark, "dv_indicator_stream", delivery(spark, tables_dir, VICTIM_REPORTS))
     stream_indicator(stream_source(spark, tables_dir, VICTIM_REPORTS), DOMESTIC_VIOLENCE,
                      f"{base}/indicator", f"{base}/_checkpoint", trigger)
     return spark.read.parquet(f"{base}/indicator")
@@ -130,7 +130,7 @@ def juvenile_justice_indicator_stream(spark: SparkSession, tables_dir: str,
     """Custody indicator kept current from the admissions stream (every
     row counts, so corrections can only add years); admissions without a
     date are streamed to a quarantine table."""
-    base = scoped_dir(spark, "jj_indicator_stream", tables_dir)
+    base = scoped_dir(spark, "jj_indicator_stream", delivery(spark, tables_dir, JUVENILE_JUSTICE.extract.name))
     stream_indicator(stream_source(spark, tables_dir, JUVENILE_JUSTICE.extract.name),
                      JUVENILE_JUSTICE, f"{base}/indicator", f"{base}/_checkpoint", trigger,
                      held_path=f"{base}/quarantine", held_checkpoint=f"{base}/_checkpoint_held")
@@ -141,7 +141,7 @@ def homelessness_service_indicator_stream(spark: SparkSession, tables_dir: str,
                                           trigger: dict | None = None) -> DataFrame:
     """Homelessness indicator (anchor rule) kept current from the support
     period stream; periods with a null bound go to a quarantine table."""
-    base = scoped_dir(spark, "hs_indicator_stream", tables_dir)
+    base = scoped_dir(spark, "hs_indicator_stream", delivery(spark, tables_dir, HOMELESSNESS.extract.name))
     stream_indicator(stream_source(spark, tables_dir, HOMELESSNESS.extract.name), HOMELESSNESS,
                      f"{base}/indicator", f"{base}/_checkpoint", trigger,
                      held_path=f"{base}/quarantine", held_checkpoint=f"{base}/_checkpoint_held")
@@ -157,9 +157,8 @@ def school_suspension_indicator_stream(spark: SparkSession, tables_dir: str,
     name = SCHOOL_SUSPENSION.extract.name
     ex = SCHOOL_SUSPENSION.extract
     present = spark.read.parquet(table_path(tables_dir, name))
-    formats = resolve_formats(present, [ex.start_col, ex.end_col], None, DATE_FORMATS,
-                              content_key=content_key(spark, tables_dir, name))
-    base = scoped_dir(spark, "sus_indicator_stream", tables_dir)
+    formats = resolve_formats(present, [ex.start_col, ex.end_col], None, DATE_FORMATS)
+    base = scoped_dir(spark, "sus_indicator_stream", delivery(spark, tables_dir, name))
     stream_indicator(stream_source(spark, tables_dir, name), SCHOOL_SUSPENSION,
                      f"{base}/indicator", f"{base}/_checkpoint", trigger,
                      held_path=f"{base}/quarantine", held_checkpoint=f"{base}/_checkpoint_held",
@@ -189,7 +188,7 @@ def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
     ex = EXTRACTS[VICTIM_REPORTS]
     # The folder name carries the table layout (id ranges), so progress
     # saved in another layout is never resumed into this one.
-    base = scoped_dir(spark, "victim_reports_stream_current_ranges", tables_dir)
+    base = scoped_dir(spark, "victim_reports_stream_current_ranges", delivery(spark, tables_dir, VICTIM_REPORTS))
     src = stream_source(spark, tables_dir, VICTIM_REPORTS, max_files_per_trigger)
     writer = (src.writeStream.foreachBatch(upsert_batch(f"{base}/table", ex.id_col,
                                                         width=range_width))
@@ -206,7 +205,7 @@ def load_volume_by_day_stream(spark: SparkSession, tables_dir: str,
     two streaming queries over the four extracts: a running count of rows
     (complete output, snapshotted per batch) and an exactly-once sink of
     first-seen versions."""
-    base = scoped_dir(spark, "load_volume_by_day_stream", tables_dir)
+    base = scoped_dir(spark, "load_volume_by_day_stream", "|".join(delivery(spark, tables_dir, e) for e in EXTRACTS))
     frames = []
     for ex in EXTRACTS.values():
         s = stream_source(spark, tables_dir, ex.name)

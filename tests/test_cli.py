@@ -1,3 +1,4 @@
+import glob
 import os
 import subprocess
 import sys
@@ -28,8 +29,9 @@ def test_run_writes_the_result():
               "--master", "local[2]")
     assert res.returncode == 0, res.stderr[-2000:]
     assert os.path.isdir(os.path.join(out_dir, "results", "juvenile_justice_indicator"))
-    assert os.path.isdir(os.path.join(
-        out_dir, "DCJ_JUVENILE_JUSTICE_Admission_person_FY_indicator_1011_1819"))
+    # One folder per extract folder, so runs on others don't replace its files.
+    assert len(glob.glob(os.path.join(
+        out_dir, "indicators", "*", "DCJ_JUVENILE_JUSTICE_Admission_person_FY_indicator_1011_1819"))) == 1
 
 
 def test_run_with_a_label_window():

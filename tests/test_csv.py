@@ -95,22 +95,29 @@ def test_written_file_keeps_empty_text_apart_from_null(spark, workdir):
     assert back == rows
 
 
-def test_detected_format_is_reused_until_the_file_changes(spark, workdir):
-    import time
+def test_format_is_detected_anew_for_replaced_files(spark, workdir):
     from personyear.plans.outcomes import SCHOOL_SUSPENSION, prepared_outcome
-    from personyear.sources.tables import content_key
     # Made-up suspension rows: day-first, then rewritten month-first.
     schema = ("suspension_id long, ppn string, school_id long, SUSPENSION_FROM_DATE string, "
               "SUSPENSION_TO_DATE string, suspension_type string, ingested_at timestamp")
     path = os.path.join(workdir, "school_suspensions.parquet")
     day_first = [(1, "A", 1, "25/07/2015", "26/07/2015", "Short", None)]
     spark.createDataFrame(day_first, schema).write.parquet(path)
-    key1 = content_key(spark, workdir, "school_suspensions")
     got1 = prepared_outcome(spark, workdir, SCHOOL_SUSPENSION).records.collect()
     assert got1[0]["SUSPENSION_FROM_DATE"].isoformat() == "2015-07-25"
-    time.sleep(1.1)
     month_first = [(1, "A", 1, "07/25/2015", "07/26/2015", "Short", None)]
     spark.createDataFrame(month_first, schema).write.mode("overwrite").parquet(path)
-    assert content_key(spark, workdir, "school_suspensions") != key1
     got2 = prepared_outcome(spark, workdir, SCHOOL_SUSPENSION).records.collect()
     assert got2[0]["SUSPENSION_FROM_DATE"].isoformat() == "2015-07-25"
+
+
+def test_times_that_a_zone_skips_are_read_as_written(spark):
+    from personyear.functions.dates import parse_timestamp
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        df = spark.createDataFrame([("2015-10-04 02:30:00",), ("2015-02-30 01:00:00",)], "t string")
+        got = [r[0] for r in df.select(parse_timestamp("t", "yyyy-MM-dd HH:mm:ss").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2015-10-04 02:30:00", None]

@@ -32,3 +32,17 @@ def test_spell_indicators_are_one_shuffle_without_python(spark):
         plan = plan_text(indicator(spark, data_dir("sf0.001"), outcome))
         assert plan.count("Exchange (") == 1, plan
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_category_normalizer_runs_on_distinct_values(spark):
+    from datapaths import data_dir
+    from personyear.plans.victims import category_variant_audit
+    plan = category_variant_audit(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Aggregate")
+
+
+def test_person_key_with_a_line_break_fails_the_format_rule(spark):
+    from personyear.plans.records import validation_failures
+    df = spark.sql("""SELECT 1L report_id, concat('000000000001', chr(10)) ppn, timestamp_ntz'2015-01-01' Event_Reported_date,
+                      'x' Incident_Category, timestamp_ntz'2015-01-02' ingested_at""")
+    assert [r["rule"] for r in validation_failures(df).collect()] == ["ppn_format"]

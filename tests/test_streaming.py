@@ -71,7 +71,9 @@ def _tables(workdir):
     from pyspark.sql import SparkSession
     from personyear.session import scoped_dir
     spark = SparkSession.getActiveSession()
-    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current_ranges', workdir)}/table")
+    from personyear.sources.tables import delivery
+    source = delivery(spark, workdir, "victim_reports")
+    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current_ranges', source)}/table")
 
 
 def test_continuing_trigger_keeps_running(spark, workdir):
@@ -84,3 +86,23 @@ def test_continuing_trigger_keeps_running(spark, workdir):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_streams_notice_a_replaced_file(spark, workdir):
+    """A delivery that replaces its single file is read; an unchanged one
+    isn't read twice."""
+    import os
+    import shutil
+    from datapaths import data_dir
+    from personyear.plans.indicator_jobs import domestic_violence_indicator
+    from personyear.streaming import jobs
+    rows = lambda df: sorted(map(str, df.collect()))
+    for scale in ("sf0.001", "odd"):
+        new = os.path.join(workdir, "new.parquet")
+        shutil.copyfile(os.path.join(data_dir(scale), "victim_reports.parquet"), new)
+        os.replace(new, os.path.join(workdir, "victim_reports.parquet"))
+        want = rows(domestic_violence_indicator(spark, workdir))
+        for _ in range(2):
+            assert rows(jobs.domestic_violence_indicator_stream(spark, workdir)) == want
+        ids = spark.read.parquet(f"{workdir}/victim_reports.parquet").select("report_id").distinct().count()
+        assert jobs.victim_reports_stream_current(spark, workdir).count() == ids
