@@ -20,10 +20,20 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return languages.keep_identified(docs, languages.fit_languages(docs))
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells rows apart by id and content."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each near-equal group."""
-    groups = ngram_join.join_similar(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that of the smallest id, of each near-equal group.
+
+    Repeated rows are one document; rows that share only their id, or have
+    none, are judged apart.
+    """
+    rows = _rows(docs)
+    gone = ngram_join.join_similar(rows, id_col="_row").where("component_id <> _row").select("_row").distinct()
+    return rows.dropDuplicates(["_row"]).join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +42,15 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat and draw documents until each source has its share of words."""
-    taken = mixing.mix_sources(docs, mixing.cycled_weights(docs)).where("taken > 0")
-    copies = F.explode(F.array_repeat(F.lit(0), F.try_divide("taken", "size").cast("int")))
-    return docs.join(taken.select("doc_id", "taken", "size"), "doc_id").select(*docs.columns, copies).select(docs.columns)
+    """Repeat and draw documents until each source has its share of words.
+
+    Repeated rows are drawn one by one.  Texts without words are never drawn.
+    """
+    rows = _rows(docs)
+    taken = mixing.mix_sources(rows, mixing.cycled_weights(docs), id_col="_row").where("taken > 0")
+    times = taken.groupBy("_row").agg(F.sum(F.expr("taken div size")).alias("_times"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return rows.dropDuplicates(["_row"]).join(times, "_row").select(*docs.columns, copies).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

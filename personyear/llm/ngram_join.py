@@ -259,7 +259,8 @@ def join_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: s
 
     schema = pa.schema([("family", pa.int64()), ("band", pa.int32()), ("key", pa.int64()), ("n", pa.int64()), ("members", pa.binary())])
     sets = scratch.write(base.join(chosen, "id").select("text", "key", "family")
-                         .mapInArrow(fetch, "family long, band int, key long, n long, members binary"), "sets")
+                         .mapInArrow(fetch, "family long, band int, key long, n long, members binary")
+                         .dropDuplicates(["key", "band"]), "sets")  # an id may be repeated
     blocks = (sets.groupBy("family", "band").agg(F.count("*").alias("c"), F.sum("n").alias("s")).where("c > 1")
               .select("family", "band", F.greatest(F.ceil(F.col("c") / BLOCK_SETS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
     mine = F.pmod(F.col("key"), F.col("blocks")).cast("int")
