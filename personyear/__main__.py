@@ -82,7 +82,7 @@ JOBS = {
         quality.correction_audit,
         quality.quarantine_summary,
         linkage.outcome_transitions_by_fy,
-        custody.custody_episode_indicator,
+        custody.custody_episodes_per_person_fy,
         streams.victim_reports_stream_current,
         streams.domestic_violence_indicator_stream,
         streams.juvenile_justice_indicator_stream,

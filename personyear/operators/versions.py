@@ -41,39 +41,23 @@ def version_changes(df: DataFrame, id_col: str, table_name: str,
 
     Versions are distinct (id, ingested_at) rows.  A column changed when its
     values are not all equal across the versions (two nulls are equal).
-    Only counts and min/max are aggregated, so a record with many versions
-    is reduced map-side rather than gathered into one task.
+
+    Values are compared by 64-bit hash, so one narrow shuffle by id carries
+    a number per column, whatever the length of the texts.
     """
-    value_cols = [c for c in df.columns if c not in (id_col, ts_col)]
-    versions = distinct_versions(df, id_col, ts_col)
-    # Narrow to records with several versions first (a cheap count per id),
-    # so the wider min/max comparison only sees the corrected records.
-    multi = (versions.groupBy(id_col).agg(F.count(F.lit(1)).alias("n_versions"))
-                     .filter(F.col("n_versions") >= 2))
-    aggs = [F.count(F.lit(1)).alias("n_versions"),
-            F.min(ts_col).alias("first_loaded"),
-            F.max(ts_col).alias("last_loaded")]
-    # A column is constant across versions iff its min equals its max and
-    # it is null in all or none of them; min/max compare values exactly.
-    for c in value_cols:
-        aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"),
-                 F.count(F.col(c)).alias(f"{c}__n")]
-    per_record = versions.join(multi.select(id_col), id_col, "left_semi").groupBy(id_col).agg(*aggs)
-    changed = [
-        F.when((F.col(f"{c}__lo") != F.col(f"{c}__hi"))
-               | ((F.col(f"{c}__n") > 0) & (F.col(f"{c}__n") < F.col("n_versions"))),
-               F.lit(c))
-        for c in sorted(value_cols)
-    ]
-    changed_arr = F.filter(F.array(*changed), lambda x: x.isNotNull()) if changed else \
-        F.array().cast("array<string>")
+    value_cols = sorted(c for c in df.columns if c not in (id_col, ts_col))
+    hashed = df.select(F.col(id_col).alias("_id"), F.col(ts_col).alias("_loaded"),
+                       *[F.xxhash64(c).alias(c) for c in value_cols]).repartition("_id")
+    versions = hashed.groupBy("_id", "_loaded").agg(
+        *[f(c).alias(f"{c}__{end}") for c in value_cols for end, f in (("lo", F.min), ("hi", F.max))])
+    per_record = versions.groupBy("_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_versions"),
+        F.min("_loaded").alias("first_loaded"), F.max("_loaded").alias("last_loaded"),
+        *[(F.min(f"{c}__lo") != F.max(f"{c}__hi")).alias(c) for c in value_cols]).where("n_versions >= 2")
+    changed = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in value_cols]))
     return per_record.select(
-        F.lit(table_name).alias("table_name"),
-        F.col(id_col).cast("long").alias("record_id"),
-        F.col("n_versions").cast("int").alias("n_versions"),
-        F.col("first_loaded"), F.col("last_loaded"),
-        changed_arr.alias("changed"),
-    )
+        F.lit(table_name).alias("table_name"), F.col("_id").cast("long").alias("record_id"),
+        "n_versions", "first_loaded", "last_loaded", changed.cast("array<string>").alias("changed"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

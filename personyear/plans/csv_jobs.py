@@ -13,24 +13,26 @@ VICTIM_COLUMNS = ["ppn", "Event_Reported_date", "Incident_Category"]
 
 def load_victim_reports_csv(spark: SparkSession, path: str,
                             date_format: str | None = None, on_bad: str = "raise",
-                            null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
+                            null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
+                            multiline: bool = True) -> DataFrame:
     """The three indicator columns of a victim report CSV, selected by
     header name (a missing one is an error naming it), ``null_tokens``
     mapped to null (pass ``("",)`` to keep text such as 'NA') and the date
     parsed with the column's best-fitting format."""
-    df = read_csv_columns(spark, path, VICTIM_COLUMNS, null_tokens)
+    df = read_csv_columns(spark, path, VICTIM_COLUMNS, null_tokens, multiline)
     return parse_timestamp_columns(df, ["Event_Reported_date"], date_format, on_bad)
 
 
 def indicator_from_csv(spark: SparkSession, csv_path: str, out_dir: str, outcome: Outcome,
-                       date_format: str | None = None) -> DataFrame:
+                       date_format: str | None = None, multiline: bool = True) -> DataFrame:
     """An indicator job file to file: CSV extract in; indicator CSV and the
     rows set aside out.  Returns the written file read back.  Another window
-    is ``outcome.window(first, last)``."""
+    is ``outcome.window(first, last)``.  ``multiline=False`` lets a large file
+    without line breaks in its fields be read by many tasks."""
     ex = outcome.extract
     dates = [c for c in (ex.start_col, ex.end_col) if c]
     category = ["Incident_Category"] if outcome.category else []
-    rows = read_csv_columns(spark, csv_path, [ex.person_col, *dates, *category])
+    rows = read_csv_columns(spark, csv_path, [ex.person_col, *dates, *category], multiline=multiline)
     if not ex.text_dates:  # those are parsed with a status per value
         rows, date_format = parse_timestamp_columns(rows, dates, date_format), None
     return publish_indicator(spark, prepare(rows, outcome, date_format), out_dir).indicator

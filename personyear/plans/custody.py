@@ -117,14 +117,11 @@ def custody_readmission_365_days(spark: SparkSession, tables_dir: str) -> DataFr
                         days.alias("days_to_next"), readmitted.cast("int").alias("readmitted"))
 
 
-def custody_episode_indicator(spark: SparkSession, tables_dir: str,
-                              lo: int = 2010, hi: int = 2018) -> DataFrame:
-    """Person-year custody flags from merged custody episodes: every FY an
-    episode overlaps, so back-to-back stays (a transfer between centres)
-    count as one continuous stay.  Columns JJ_Ep_1011 .. JJ_Ep_1819."""
-    from personyear.operators.indicators import PERSON, widen_flags
-    from personyear.operators.spells import OVERLAP, spell_years
-    episodes = custody_episodes(spark, tables_dir)
-    pairs = (episodes.select(F.col("ppn").alias(PERSON), F.explode(spell_years(
-        "episode_start", "episode_end", OVERLAP, lo, hi)).alias("fy_start")).distinct())
-    return widen_flags(pairs, "JJ_Ep", lo, hi)
+def custody_episodes_per_person_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Custody episodes per person and FY of their start, and the dates that
+    the longest of them covers.  Stays joined by a transfer between centres are
+    one episode, so this counts entries into custody, not admissions."""
+    days = F.datediff(F.to_date("episode_end"), F.to_date("episode_start")) + 1
+    return (custody_episodes(spark, tables_dir)
+            .groupBy("ppn", fy_start("episode_start").alias("fy_start"))
+            .agg(F.count(F.lit(1)).alias("n_episodes"), F.max(days).cast("long").alias("longest_days")))

@@ -480,12 +480,11 @@ yrs AS (SELECT CAST(range AS INTEGER) AS y FROM range(2010, 2018)),
 flag AS (SELECT ppn, y, 'dv' AS o FROM f WHERE dv = 1 UNION ALL SELECT ppn, y, 'hs' FROM f WHERE hs = 1
          UNION ALL SELECT ppn, y, 'jj' FROM f WHERE jj = 1 UNION ALL SELECT ppn, y, 'sus' FROM f WHERE sus = 1)
 SELECT yrs.y AS fy_start, a.n AS outcome_from, b.n AS outcome_to,
+  CASE WHEN (a.n <> 'hs' OR yrs.y >= 2014) AND (b.n <> 'hs' OR yrs.y >= 2013) THEN
   (SELECT count(*) FROM flag x JOIN flag z ON x.ppn = z.ppn AND z.y = x.y + 1
-    WHERE x.y = yrs.y AND x.o = a.n AND z.o = b.n) AS n_persons
+    WHERE x.y = yrs.y AND x.o = a.n AND z.o = b.n) END AS n_persons
 FROM yrs, names a, names b"""
 
-CUSTODY_EPISODE_INDICATOR = _wide(f"""WITH e AS ({CUSTODY_EPISODES})
-SELECT DISTINCT e.ppn, c.y FROM e JOIN ({CALENDAR}) c
-  ON CAST(make_date(c.y, 7, 1) AS TIMESTAMP) <= e.episode_end
- AND CAST(make_date(c.y + 1, 7, 1) AS TIMESTAMP) > e.episode_start
-WHERE c.y BETWEEN 2010 AND 2018""", "JJ_Ep", 2010, 2018)
+CUSTODY_EPISODES_PER_PERSON_FY = f"""SELECT ppn, {_fy('episode_start')} AS fy_start, count(*) AS n_episodes,
+  max(date_diff('day', CAST(episode_start AS DATE), CAST(episode_end AS DATE)) + 1) AS longest_days
+FROM ({CUSTODY_EPISODES}) GROUP BY 1, 2"""

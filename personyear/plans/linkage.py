@@ -135,7 +135,7 @@ def outcome_cooccurrence_by_fy(spark: SparkSession, tables_dir: str) -> DataFram
     full = years.join(sums, "fy_start", "left")
     stacked = full.select("fy_start", F.explode(F.array(*[
         F.struct(F.lit(a).alias("outcome_a"), F.lit(b).alias("outcome_b"),
-                 F.coalesce(F.col(f"{a}__{b}"), F.lit(0)).cast("long").alias("n_persons"))
+                 count(a, b).alias("n_persons"))
         for a, b in combos])).alias("_c"))
     return stacked.select("fy_start", "_c.outcome_a", "_c.outcome_b", "_c.n_persons")
 
@@ -255,6 +255,7 @@ def outcome_transitions_by_fy(spark: SparkSession, tables_dir: str) -> DataFrame
     same) outcome in the next year, for every ordered pair of outcomes and
     every pair of consecutive years 2010-11 to 2017-18 (all rows, zeros
     included): the year-to-year flows an evaluation model starts from.
+    Null where homelessness was not measured yet in its year (before 2014).
 
     The person-year flags are joined to themselves one year on: each side
     has one row per (person, year), so no person's rows multiply."""
@@ -267,8 +268,13 @@ def outcome_transitions_by_fy(spark: SparkSession, tables_dir: str) -> DataFrame
         *[F.sum(F.col(a) * F.col(f"next_{b}")).alias(f"{a}__{b}") for a in names for b in names])
     lo, hi = PANEL_YEARS
     years = spark.range(lo, hi).select(F.col("id").cast("int").alias("fy_start"))
+
+    def count(a: str, b: str):
+        first = max([lo] + [HOMELESSNESS.lo - later for later, n in enumerate((a, b)) if n == "hs"])
+        return F.when(F.col("fy_start") >= first, F.coalesce(F.col(f"{a}__{b}"), F.lit(0))).cast("long")
+
     stacked = years.join(sums, "fy_start", "left").select("fy_start", F.explode(F.array(*[
         F.struct(F.lit(a).alias("outcome_from"), F.lit(b).alias("outcome_to"),
-                 F.coalesce(F.col(f"{a}__{b}"), F.lit(0)).cast("long").alias("n_persons"))
+                 count(a, b).alias("n_persons"))
         for a in names for b in names])).alias("_t"))
     return stacked.select("fy_start", "_t.outcome_from", "_t.outcome_to", "_t.n_persons")

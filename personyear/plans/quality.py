@@ -31,31 +31,27 @@ def record_date(ex: Extract, column: str) -> Column:
 
 def _table_checks(spark: SparkSession, tables_dir: str, ex: Extract) -> DataFrame:
     """Failed-check counts of one extract, as (table_name, check_name,
-    n_rows).  Identical rows are first folded into (row, copies) so the
-    copy and supersession counts come from the same single shuffle."""
-    df = read_table(spark, tables_dir, ex.name)
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
-    latest = F.max(ex.ingested_col).over(Window.partitionBy(ex.id_col))
-    g = grouped.withColumn("_latest", latest)
-    m = F.col("_m")
-    checks: list[tuple[str, Column]] = [
-        ("exact_copy", m - 1),
-        ("superseded", F.when(F.col(ex.ingested_col) < F.col("_latest"), m).otherwise(0)),
-        ("null_person", F.when(F.col(ex.person_col).isNull(), m).otherwise(0)),
-        ("null_start", F.when(~usable(ex, ex.start_col), m).otherwise(0)),
-    ]
+    n_rows).  Rows are reduced to id, load time and a flag per check before
+    the one shuffle, by id; rows equal in id and load time are copies."""
+    failed = {"null_person": F.col(ex.person_col).isNull(), "null_start": ~usable(ex, ex.start_col)}
     if ex.end_col:
         both = usable(ex, ex.start_col) & usable(ex, ex.end_col)
-        negative = both & (record_date(ex, ex.end_col) < record_date(ex, ex.start_col))
-        checks += [
-            ("null_end", F.when(~usable(ex, ex.end_col), m).otherwise(0)),
-            ("negative_spell", F.when(negative, m).otherwise(0)),
-        ]
-    sums = g.agg(*[F.sum(expr).alias(name) for name, expr in checks])
+        failed["null_end"] = ~usable(ex, ex.end_col)
+        failed["negative_spell"] = both & (record_date(ex, ex.end_col) < record_date(ex, ex.start_col))
+    rows = read_table(spark, tables_dir, ex.name).select(
+        F.col(ex.id_col).alias("_id"), F.col(ex.ingested_col).alias("_loaded"),
+        *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in failed.items()]).repartition("_id")
+    versions = rows.groupBy("_id", "_loaded").agg(
+        F.count(F.lit(1)).alias("_m"), *[F.sum(name).alias(name) for name in failed])
+    latest = F.max("_loaded").over(Window.partitionBy("_id"))
+    versions = (versions.withColumn("exact_copy", F.col("_m") - 1)
+                .withColumn("superseded", F.when(F.col("_loaded") < latest, F.col("_m")).otherwise(0)))
+    names = ["exact_copy", "superseded", *failed]
+    sums = versions.agg(*[F.sum(name).alias(name) for name in names])
     return sums.select(F.explode(F.array(*[
         F.struct(F.lit(ex.name).alias("table_name"), F.lit(name).alias("check_name"),
                  F.coalesce(F.col(name), F.lit(0)).cast("long").alias("n_rows"))
-        for name, _ in checks])).alias("_c")).select("_c.*")
+        for name in names])).alias("_c")).select("_c.*")
 
 
 def extract_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

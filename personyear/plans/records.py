@@ -172,8 +172,8 @@ def _blank(c) -> F.Column:
     return c.isNull() | (trim_text(c) == F.lit(""))
 
 
-def validation_failures(df: DataFrame) -> DataFrame:
-    """(report_id, ingested_at, rule) for every rule a version fails."""
+def failed_rules() -> F.Column:
+    """The rules that a victim report version fails, as an array."""
     ppn, d, cat = F.col("ppn"), F.col("Event_Reported_date"), F.col("Incident_Category")
     checks = [
         ("null_person", _blank(ppn)),
@@ -183,9 +183,12 @@ def validation_failures(df: DataFrame) -> DataFrame:
         ("null_category", _blank(cat)),
         ("ppn_format", ~_blank(ppn) & ~ppn.rlike(r"\A[0-9]{12}\z")),
     ]
-    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-                      lambda x: x.isNotNull())
-    return df.select("report_id", "ingested_at", F.explode(failed).alias("rule"))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def validation_failures(df: DataFrame) -> DataFrame:
+    """(report_id, ingested_at, rule) for every rule a version fails."""
+    return df.select("report_id", "ingested_at", F.explode(failed_rules()).alias("rule"))
 
 
 def victim_reports_validate(spark: SparkSession, tables_dir: str,
@@ -195,10 +198,6 @@ def victim_reports_validate(spark: SparkSession, tables_dir: str,
     and rule) to a quarantine table.  Returns the failures."""
     base = out_dir or scoped_dir(spark, "victim_reports_validate", tables_dir)
     versions = distinct_versions(read_table(spark, tables_dir, VICTIM_REPORTS), "report_id")
-    failures = validation_failures(versions)
-    write_table(failures, f"{base}/quarantine")
-    quarantined = spark.read.parquet(f"{base}/quarantine")
-    clean = versions.join(quarantined.select("report_id", "ingested_at").distinct(),
-                          ["report_id", "ingested_at"], "left_anti")
-    write_table(clean, f"{base}/clean")
-    return quarantined
+    write_table(validation_failures(versions), f"{base}/quarantine")
+    write_table(versions.filter(F.size(failed_rules()) == 0), f"{base}/clean")
+    return spark.read.parquet(f"{base}/quarantine")

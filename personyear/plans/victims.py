@@ -75,10 +75,11 @@ def top_person_keys(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
 def dv_reports_children_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current qualifying reports whose narrative says children were
     present, with the person and FY."""
-    df = current_dv_reports(spark, tables_dir,
-                            ["report_id", "ppn", "Event_Reported_date", "Incident_Category",
-                             "narrative", "ingested_at"])
-    return (df.filter(mentions_children_present("narrative"))
+    df = read_table(spark, tables_dir, VICTIM_REPORTS,
+                    ["report_id", "ppn", "Event_Reported_date", "Incident_Category", "narrative", "ingested_at"])
+    # The narrative is read before the version pick, so its text isn't shuffled.
+    df = df.withColumn("children_present", mentions_children_present("narrative")).drop("narrative")
+    return (qualifying_reports(current_versions(df, "report_id")).filter("children_present")
               .select("report_id", "ppn", fy_start("Event_Reported_date").alias("fy_start")))
 
 

@@ -33,12 +33,15 @@ def read_csv_columns(spark: SparkSession, path: str, columns: list[str],
                      multiline: bool = True) -> DataFrame:
     """Read named columns of a headed CSV as text, null tokens mapped.
 
-    Quoted fields may hold commas, doubled quotes and line breaks.
+    Quoted fields may hold commas, doubled quotes and line breaks.  A file
+    without such line breaks is read by many tasks with ``multiline=False``;
+    should it hold one after all, the read fails.
     """
     raw = (spark.read.option("header", True)
            .option("inferSchema", False)
            .option("quote", '"').option("escape", '"')
            .option("multiLine", multiline)
+           .option("columnPruning", multiline)  # whole lines are checked for their length
            .option("mode", "FAILFAST")
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)

@@ -14,6 +14,7 @@ number (a replayed streaming batch) gives the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from personyear.operators.versions import current_versions
 
@@ -80,37 +81,30 @@ def publish_current_table(updates: DataFrame, root: str, id_col: str,
 
 # --- current tables split into id ranges --------------------------------------
 #
-# Layout: <root>/batch=<n>/range=<k>/part-*.parquet, with <root>/batch=<n>/_SUCCESS
-# once batch n is complete.  Range k holds ids in [k * width, (k + 1) * width).
-# The current rows of range k are in the newest complete batch that wrote
-# range k.  A batch rewrites only the ranges its rows fall in; record ids
-# grow with time, so a batch of new loads and late corrections touches a few
-# ranges, not the whole table.
+# Layout: <root>/batch=<n>/range=<k>/part-*.parquet, and <root>/manifest/batch=<n>,
+# a small table that names, for every range, the batch holding its current rows.
+# Range k holds ids in [k * width, (k + 1) * width).  A batch rewrites only the
+# ranges its rows fall in; record ids grow with time, so a batch of new loads
+# and late corrections touches a few ranges, not the whole table.
 
 RANGE_COL = "range"
+FILES_PER_RANGE = 4
 
 
 def _range_index(id_col: str, width: int):
-    from pyspark.sql import functions as F
     # A null id (never expected) gets range -1 rather than a null folder.
     return F.coalesce(F.floor(F.col(id_col) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
 
 
 def ranged_snapshot_paths(spark: SparkSession, root: str,
                           before: int | None = None) -> dict[int, str]:
-    """For each id range, the folder holding its current rows (newest
-    complete batch below ``before``, if given)."""
-    jvm, fs = _fs(spark, root)
-    latest: dict[int, str] = {}
-    for number in committed_snapshots(spark, root):
-        if before is not None and number >= before:
-            continue
-        batch_dir = f"{root}/{SNAPSHOT_PREFIX}{number}"
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(batch_dir)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{RANGE_COL}="):
-                latest[int(name.split("=", 1)[1])] = f"{batch_dir}/{name}"
-    return latest
+    """For each id range, the folder holding its current rows, from the newest
+    complete manifest (below ``before``, if given)."""
+    numbers = [n for n in committed_snapshots(spark, f"{root}/manifest") if before is None or n < before]
+    if not numbers:
+        return {}
+    rows = spark.read.parquet(f"{root}/manifest/{SNAPSHOT_PREFIX}{numbers[-1]}").collect()
+    return {k: f"{root}/{SNAPSHOT_PREFIX}{n}/{RANGE_COL}={k}" for k, n in sorted(rows)}
 
 
 def read_ranged_current(spark: SparkSession, root: str) -> DataFrame:
@@ -127,19 +121,24 @@ def upsert_ranged_current(updates: DataFrame, root: str, id_col: str, batch: int
     as batch number ``batch``, rewriting only the id ranges it touches.
 
     Rewriting the same batch number (a replayed micro-batch) gives the same
-    folders, so the upsert is idempotent.  The list of touched ranges that
-    reaches the driver is bounded by the number of ranges, not rows.
+    folders, so the upsert is idempotent.  The ranges touched come from the
+    updates' id column alone; what reaches the driver grows with the number of
+    ranges, not rows.  A range is written as :data:`FILES_PER_RANGE` files at
+    most, however many tasks there are.
     """
     spark = updates.sparkSession
-    fresh = current_versions(updates, id_col, ts_col).withColumn(RANGE_COL, _range_index(id_col, width))
-    touched = [r[0] for r in fresh.select(RANGE_COL).distinct().collect()]
+    touched = [r[0] for r in updates.select(_range_index(id_col, width)).distinct().collect()]
     previous = ranged_snapshot_paths(spark, root, before=batch)
     old_paths = [previous[k] for k in touched if k in previous]
-    merged = fresh
     if old_paths:
-        old = spark.read.parquet(*old_paths).withColumn(RANGE_COL, _range_index(id_col, width))
-        merged = current_versions(old.unionByName(fresh.select(*old.columns)), id_col, ts_col)
-    # Static overwrite: the batch folder is replaced as a whole and gets its
-    # _SUCCESS marker only once every range in it is written.
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        old = spark.read.parquet(*old_paths)
+        updates = old.unionByName(updates.select(*old.columns))
+    merged = current_versions(updates, id_col, ts_col).withColumn(RANGE_COL, _range_index(id_col, width))
+    # Static overwrite: the batch folder is replaced as a whole.
+    (merged.repartition(RANGE_COL, F.pmod(F.xxhash64(id_col), F.lit(FILES_PER_RANGE)))
+           .write.mode("overwrite").option("partitionOverwriteMode", "static")
            .partitionBy(RANGE_COL).parquet(f"{root}/{SNAPSHOT_PREFIX}{batch}"))
+    owners = {k: int(path.split(f"/{SNAPSHOT_PREFIX}")[-1].split("/")[0]) for k, path in previous.items()}
+    owners |= dict.fromkeys(touched, batch)
+    (spark.createDataFrame(list(owners.items()), f"{RANGE_COL} long, owner long").coalesce(1)
+          .write.mode("overwrite").parquet(f"{root}/manifest/{SNAPSHOT_PREFIX}{batch}"))

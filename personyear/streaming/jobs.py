@@ -18,8 +18,8 @@ losing or doubling rows.  Each job processes everything available
   a replayed batch rewrites the same folders (idempotent), an older
   version never replaces a newer, and a batch costs what it touches rather
   than the whole table.
-* Load volumes are a streaming count per (extract, load day) plus a
-  streaming de-duplication of versions.
+* Load volumes keep each batch's distinct versions by load month, and a batch
+  recounts only the months it touches; nothing is held in streaming state.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ from personyear.functions.dates import DATE_FORMATS, resolve_formats
 from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE,
                                        SCHOOL_SUSPENSION, Outcome, prepare)
 from personyear.session import scoped_dir
-from personyear.sources.writers import (read_current_snapshot, read_ranged_current,
-                                        upsert_ranged_current)
+from personyear.sources.writers import read_ranged_current, upsert_ranged_current
 from personyear.sources.tables import EXTRACTS, VICTIM_REPORTS, delivery, table_path
 
 
@@ -188,7 +187,7 @@ def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
     ex = EXTRACTS[VICTIM_REPORTS]
     # The folder name carries the table layout (id ranges), so progress
     # saved in another layout is never resumed into this one.
-    base = scoped_dir(spark, "victim_reports_stream_current_ranges", delivery(spark, tables_dir, VICTIM_REPORTS))
+    base = scoped_dir(spark, "victim_reports_stream_current_manifest", delivery(spark, tables_dir, VICTIM_REPORTS))
     src = stream_source(spark, tables_dir, VICTIM_REPORTS, max_files_per_trigger)
     writer = (src.writeStream.foreachBatch(upsert_batch(f"{base}/table", ex.id_col,
                                                         width=range_width))
@@ -199,40 +198,45 @@ def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
 
 # --- load volumes ------------------------------------------------------------
 
+def count_load_days(root: str) -> Callable:
+    """``foreachBatch`` function adding a micro-batch's versions to
+    ``root/versions`` by load month, and counting the days of those months anew
+    into ``root/days``.  A replayed batch rewrites its own folders."""
+    month = F.coalesce(F.year("load_date") * 100 + F.month("load_date"), F.lit(0))
+    version = ["load_month", "table_name", "load_date", "record_id", "ingested_at"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("load_month", month)
+        months = [r[0] for r in rows.select("load_month").distinct().collect()]
+        if not months:
+            return
+        (rows.groupBy(*version).agg(F.count(F.lit(1)).alias("n")).withColumn("batch", F.lit(batch_id))
+         .repartition("load_month", F.pmod(F.xxhash64("record_id"), F.lit(8)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_month", "batch").parquet(f"{root}/versions"))
+        held = spark.read.option("basePath", f"{root}/versions").parquet(
+            *[f"{root}/versions/load_month={m}" for m in months])
+        (held.groupBy(*version).agg(F.sum("n").alias("n"))
+         .groupBy("load_month", "table_name", "load_date")
+         .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")).repartition("load_month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_month").parquet(f"{root}/days"))
+    return apply
+
+
 def load_volume_by_day_stream(spark: SparkSession, tables_dir: str,
                               trigger: dict | None = None) -> DataFrame:
-    """Rows and distinct versions loaded per extract and load day, kept by
-    two streaming queries over the four extracts: a running count of rows
-    (complete output, snapshotted per batch) and an exactly-once sink of
-    first-seen versions."""
-    base = scoped_dir(spark, "load_volume_by_day_stream", "|".join(delivery(spark, tables_dir, e) for e in EXTRACTS))
-    frames = []
-    for ex in EXTRACTS.values():
-        s = stream_source(spark, tables_dir, ex.name)
-        frames.append(s.select(F.lit(ex.name).alias("table_name"),
-                               F.to_date(ex.ingested_col).alias("load_date"),
-                               F.col(ex.id_col).cast("long").alias("record_id"),
-                               F.col(ex.ingested_col).alias("ingested_at")))
-    rows = union_all(frames)
-
-    counts = rows.groupBy("table_name", "load_date").agg(F.count(F.lit(1)).alias("n_rows"))
-
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(snapshot)
-         .option("checkpointLocation", f"{base}/_checkpoint_rows"), trigger)
-    versions = rows.dropDuplicates(["table_name", "record_id", "ingested_at"])
-    _run(versions.writeStream.format("parquet").outputMode("append")
-         .option("path", f"{base}/versions")
-         .option("checkpointLocation", f"{base}/_checkpoint_versions"), trigger)
-
-    n_rows = read_current_snapshot(spark, f"{base}/rows")
-    n_versions = (spark.read.parquet(f"{base}/versions")
-                  .groupBy("table_name", "load_date").agg(F.count(F.lit(1)).alias("n_versions")))
-    return n_rows.join(n_versions, ["table_name", "load_date"], "left").select(
-        "table_name", "load_date", "n_rows",
-        F.coalesce("n_versions", F.lit(0)).cast("long").alias("n_versions"))
+    """Rows and distinct versions loaded per extract and load day, kept
+    current from the four extract streams."""
+    base = scoped_dir(spark, "load_volume_by_month_stream", "|".join(delivery(spark, tables_dir, e) for e in EXTRACTS))
+    rows = union_all([
+        stream_source(spark, tables_dir, ex.name).select(
+            F.lit(ex.name).alias("table_name"), F.to_date(ex.ingested_col).alias("load_date"),
+            F.col(ex.id_col).cast("long").alias("record_id"), F.col(ex.ingested_col).alias("ingested_at"))
+        for ex in EXTRACTS.values()])
+    _run(rows.writeStream.foreachBatch(count_load_days(base)).option("checkpointLocation", f"{base}/_checkpoint"), trigger)
+    return spark.read.parquet(f"{base}/days").select("table_name", "load_date", "n_rows", "n_versions")
 
 
 __all__ = ["stream_source", "stream_indicator", "domestic_violence_indicator_stream",

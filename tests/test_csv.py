@@ -3,6 +3,7 @@ formats chosen per column, and the indicator file round trip."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from personyear.plans.csv_jobs import domestic_violence_indicator_from_csv, load_victim_reports_csv
 from personyear.sources.csv_io import MissingColumnError, read_csv_columns
@@ -121,3 +122,18 @@ def test_times_that_a_zone_skips_are_read_as_written(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ["2015-10-04 02:30:00", None]
+
+
+def test_files_without_line_breaks_split(spark, workdir):
+    path = write(workdir, "a,ppn,b\n" + "x,1,y\n" * 20000)
+    small = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_csv_columns(spark, path, ["ppn"], multiline=False)
+        assert df.count() == 20000 and df.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+    broken = write(workdir, 'a,ppn,b\n"x\nz",1,y\n', "broken.csv")
+    assert read_csv_columns(spark, broken, ["ppn"]).first()[0] == "1"
+    with pytest.raises(Exception):
+        read_csv_columns(spark, broken, ["ppn"], multiline=False).collect()

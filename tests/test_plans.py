@@ -3,6 +3,8 @@ and one shuffle per indicator."""
 import contextlib
 import io
 
+import re
+
 from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE,
                                        indicator)
 
@@ -46,3 +48,14 @@ def test_person_key_with_a_line_break_fails_the_format_rule(spark):
     df = spark.sql("""SELECT 1L report_id, concat('000000000001', chr(10)) ppn, timestamp_ntz'2015-01-01' Event_Reported_date,
                       'x' Incident_Category, timestamp_ntz'2015-01-02' ingested_at""")
     assert [r["rule"] for r in validation_failures(df).collect()] == ["ppn_format"]
+
+
+def test_no_narrative_text_is_shuffled(spark):
+    from personyear.plans.quality import correction_audit, extract_quality_report
+    from personyear.plans.victims import dv_reports_children_present
+    for job in (dv_reports_children_present, extract_quality_report, correction_audit):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+        lines = plan.toString().splitlines()
+        texts = {found for line in lines if "Relation" in line for found in re.findall(r"narrative#\d+", line)}
+        for line in lines:
+            assert "Relation" in line or "Project" in line or not texts & set(re.findall(r"narrative#\d+", line)), line

@@ -73,7 +73,7 @@ CASES = {
     "correction_audit": (quality.correction_audit, sql.CORRECTION_AUDIT),
     "quarantine_summary": (quality.quarantine_summary, sql.QUARANTINE_SUMMARY),
     "outcome_transitions_by_fy": (linkage.outcome_transitions_by_fy, sql.OUTCOME_TRANSITIONS_BY_FY),
-    "custody_episode_indicator": (custody.custody_episode_indicator, sql.CUSTODY_EPISODE_INDICATOR),
+    "custody_episodes_per_person_fy": (custody.custody_episodes_per_person_fy, sql.CUSTODY_EPISODES_PER_PERSON_FY),
     "victim_reports_stream_current": (streams.victim_reports_stream_current, sql.VICTIM_REPORTS_CURRENT_VERSIONS),
     "domestic_violence_indicator_stream": (streams.domestic_violence_indicator_stream, sql.DOMESTIC_VIOLENCE_INDICATOR),
     "juvenile_justice_indicator_stream": (streams.juvenile_justice_indicator_stream, sql.JUVENILE_JUSTICE_INDICATOR),

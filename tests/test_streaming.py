@@ -2,6 +2,8 @@
 import os
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from personyear.streaming import jobs as streams
 
 DV = "Domestic Violence-No Offence"
@@ -65,6 +67,33 @@ def test_current_table_rewrites_only_touched_ranges(spark, workdir):
     assert second[0] == first[0] and second[2] == first[2] and second[1] != first[1]
 
 
+def test_upsert_bounds_files_and_replays(spark, workdir):
+    """Files per range don't grow with tasks; a replayed batch changes nothing."""
+    import glob
+    from personyear.sources.writers import FILES_PER_RANGE, read_ranged_current, upsert_ranged_current
+    df = spark.range(4000).select(F.col("id").alias("report_id"), F.lit(T0).alias("ingested_at")).repartition(16)
+    for batch in (0, 1, 1):
+        upsert_ranged_current(df, workdir, "report_id", batch, width=1000)
+        assert read_ranged_current(spark, workdir).count() == 4000
+        assert len(glob.glob(f"{workdir}/batch={batch}/range=2/*.parquet")) <= FILES_PER_RANGE
+
+
+def test_load_volumes_survive_restarts_and_repeats(spark, workdir):
+    from datapaths import data_dir
+    from personyear.sources.tables import EXTRACTS
+    want = {}
+    for again in (False, True):  # the second delivery repeats every row of the first
+        for ex in EXTRACTS.values():
+            df = spark.read.parquet(os.path.join(data_dir("odd"), f"{ex.name}.parquet"))
+            df.write.mode("append").parquet(os.path.join(workdir, f"{ex.name}.parquet"))
+            for day, n, versions in df.groupBy(F.to_date(ex.ingested_col)).agg(
+                    F.count("*"), F.count_distinct(F.struct(ex.id_col, ex.ingested_col))).collect():
+                want[ex.name, day] = (n * (1 + again), versions)
+        for _ in range(2):
+            got = streams.load_volume_by_day_stream(spark, workdir).collect()
+            assert len(got) == len(want) and {(r[0], r[1]): (r[2], r[3]) for r in got} == want
+
+
 def _tables(workdir):
     """The stream's table folder under the test session's output folder."""
     import glob
@@ -73,7 +102,7 @@ def _tables(workdir):
     spark = SparkSession.getActiveSession()
     from personyear.sources.tables import delivery
     source = delivery(spark, workdir, "victim_reports")
-    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current_ranges', source)}/table")
+    return glob.glob(f"{scoped_dir(spark, 'victim_reports_stream_current_manifest', source)}/table")
 
 
 def test_continuing_trigger_keeps_running(spark, workdir):
