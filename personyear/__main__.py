@@ -14,8 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from personyear.plans import (custody, incremental, indicator_jobs, linkage, quality, records,
-                              services, victims)
+from personyear.plans import (custody, evaluation, incremental, indicator_jobs, linkage, quality, records,
+                              relinkage, services, victims)
 from personyear.streaming import jobs as streams
 
 JOBS = {
@@ -83,6 +83,12 @@ JOBS = {
         quality.quarantine_summary,
         linkage.outcome_transitions_by_fy,
         custody.custody_episodes_per_person_fy,
+        incremental.all_outcomes_current_refresh,
+        relinkage.all_outcomes_relinked,
+        relinkage.person_key_linkage_changes,
+        evaluation.indicator_completeness_by_load_date,
+        evaluation.indicator_window_summary,
+        evaluation.support_matched_comparison,
         streams.victim_reports_stream_current,
         streams.domestic_violence_indicator_stream,
         streams.juvenile_justice_indicator_stream,

@@ -488,3 +488,110 @@ FROM yrs, names a, names b"""
 CUSTODY_EPISODES_PER_PERSON_FY = f"""SELECT ppn, {_fy('episode_start')} AS fy_start, count(*) AS n_episodes,
   max(date_diff('day', CAST(episode_start AS DATE), CAST(episode_end AS DATE)) + 1) AS longest_days
 FROM ({CUSTODY_EPISODES}) GROUP BY 1, 2"""
+
+
+# --- re-linked keys ----------------------------------------------------------
+
+# Every changed key is carried through the linkage runs one by one.
+ALL_OUTCOMES_RELINKED = f"""WITH RECURSIVE runs AS (
+  SELECT old_ppn, new_ppn, CAST(dense_rank() OVER (ORDER BY changed_at) AS INTEGER) AS run
+  FROM (SELECT DISTINCT old_ppn, new_ppn, changed_at FROM person_key_crosswalk)),
+walk AS (SELECT DISTINCT old_ppn AS k, old_ppn AS held, 0 AS run FROM runs
+  UNION ALL SELECT w.k, COALESCE(r.new_ppn, w.held), w.run + 1
+  FROM walk w LEFT JOIN runs r ON r.run = w.run + 1 AND r.old_ppn = w.held WHERE w.run < (SELECT max(run) FROM runs))
+SELECT COALESCE(w.held, f.ppn) AS ppn, f.y AS fy_start, max(dv) AS dv, max(hs) AS hs, max(jj) AS jj, max(sus) AS sus
+FROM ({_PERSON_YEAR}) f LEFT JOIN (SELECT * FROM walk WHERE run = (SELECT max(run) FROM runs)) w ON w.k = f.ppn
+GROUP BY 1, 2"""
+
+
+def _by_itself(table: str, id_col: str) -> str:
+    """Current versions with the record's id in place of the person."""
+    return f"(SELECT * REPLACE (CAST({id_col} AS VARCHAR) AS ppn) FROM {_current(table, id_col)})"
+
+
+def _key_changes(table: str, id_col: str, pairs: str) -> str:
+    return f"""SELECT '{table}' AS table_name, a AS old_ppn, b AS new_ppn, count(*) AS n_records,
+  count(*) FILTER (WHERE CAST(id AS VARCHAR) IN (SELECT ppn FROM ({pairs}))) AS n_flagged
+FROM (SELECT DISTINCT id, first_value(ppn) OVER w AS a, last_value(ppn) OVER w AS b FROM (
+    SELECT {id_col} AS id, ppn, ingested_at, 0 AS again FROM {table}
+    UNION ALL SELECT {id_col}, ppn, ingested_at, 1 FROM {table}_rekeyed WHERE {id_col} IN (SELECT {id_col} FROM {table}))
+  WINDOW w AS (PARTITION BY id ORDER BY ingested_at, again ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+WHERE a IS DISTINCT FROM b GROUP BY a, b"""
+
+
+PERSON_KEY_LINKAGE_CHANGES = " UNION ALL ".join([
+    _key_changes("victim_reports", "report_id", dv_pairs(_by_itself("victim_reports", "report_id"))),
+    _key_changes("homeless_support", "support_period_id", hs_pairs(source=_by_itself("homeless_support", "support_period_id"))),
+    _key_changes("jj_admissions", "admission_id", jj_pairs(source=_by_itself("jj_admissions", "admission_id"))),
+    _key_changes("school_suspensions", "suspension_id", sus_pairs(source=_by_itself("school_suspensions", "suspension_id")))])
+
+_CURRENT_PAIRS = " UNION ALL ".join(f"SELECT '{code}' AS outcome, ppn, y FROM ({pairs}) WHERE ppn IS NOT NULL" for code, pairs in (
+    ("DV", dv_pairs(_current("victim_reports", "report_id"))),
+    ("HS", hs_pairs(source=_current("homeless_support", "support_period_id"))),
+    ("JJ_Adm", jj_pairs(source=_current("jj_admissions", "admission_id"))),
+    ("Sus", sus_pairs(source=_current("school_suspensions", "suspension_id")))))
+
+ALL_OUTCOMES_CURRENT = f"""SELECT ppn, y AS fy_start, max(CAST(outcome = 'DV' AS INTEGER)) AS dv,
+  max(CAST(outcome = 'HS' AS INTEGER)) AS hs, max(CAST(outcome = 'JJ_Adm' AS INTEGER)) AS jj,
+  max(CAST(outcome = 'Sus' AS INTEGER)) AS sus FROM ({_CURRENT_PAIRS}) GROUP BY 1, 2"""
+
+# --- for evaluators ----------------------------------------------------------
+
+
+def _flagged_before(cutoff: int) -> str:
+    def rows(table: str) -> str:
+        return f"(SELECT * FROM {table} WHERE ingested_at < TIMESTAMP '{cutoff}-07-01')"
+    return " UNION ALL ".join(
+        f"SELECT {cutoff} AS c, '{code}' AS outcome, y, count(DISTINCT ppn) AS n FROM ({pairs}) GROUP BY y" for code, pairs in (
+            ("DV", dv_pairs(rows("victim_reports"))), ("HS", hs_pairs(source=rows("homeless_support"))),
+            ("JJ_Adm", jj_pairs(source=rows("jj_admissions"))), ("Sus", sus_pairs(source=rows("school_suspensions")))))
+
+
+INDICATOR_COMPLETENESS_BY_LOAD_DATE = f"""WITH n AS ({" UNION ALL ".join(map(_flagged_before, [*range(2011, 2022), 9999]))})
+SELECT g.outcome, g.fy_start, make_date(CAST(c.range AS INTEGER), 7, 1) AS loaded_before, COALESCE(n.n, 0) AS n_persons,
+  CASE WHEN e.n > 0 THEN CAST(COALESCE(n.n, 0) AS DOUBLE) / e.n END AS share_of_final
+FROM ({_GRID}) g JOIN range(2011, 2022) c ON c.range > g.fy_start
+LEFT JOIN n ON n.c = c.range AND n.outcome = g.outcome AND n.y = g.fy_start
+LEFT JOIN n e ON e.c = 9999 AND e.outcome = g.outcome AND e.y = g.fy_start"""
+
+
+def _no_text(x: str) -> str:
+    return f"({x} IS NULL OR upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')) IN ('', 'NA', 'N/A', 'NULL', 'NAN'))"
+
+
+_FROM, _TO = "SUSPENSION_FROM_DATE", "SUSPENSION_TO_DATE"
+INDICATOR_WINDOW_SUMMARY = f"""WITH r AS (
+  SELECT 'DV' AS outcome, Event_Reported_date AS d, Event_Reported_date IS NULL AS missing, FALSE AS invalid, ingested_at
+    FROM victim_reports WHERE Incident_Category = {DV}
+  UNION ALL SELECT 'HS', Initial_SP_Start, Initial_SP_Start IS NULL OR Latest_SP_Finished IS NULL, FALSE, ingested_at
+    FROM homeless_support
+  UNION ALL SELECT 'JJ_Adm', AdmissionDate, AdmissionDate IS NULL, FALSE, ingested_at FROM jj_admissions
+  UNION ALL SELECT 'Sus', CAST({_day_first(_FROM)} AS TIMESTAMP), {_no_text(_FROM)} OR {_no_text(_TO)},
+    NOT ({_no_text(_FROM)} OR {_no_text(_TO)}) AND ({_day_first(_FROM)} IS NULL OR {_day_first(_TO)} IS NULL), ingested_at
+    FROM school_suspensions),
+g AS ({_GRID} UNION ALL SELECT unnest(['DV', 'HS', 'JJ_Adm', 'Sus']), NULL),
+s AS (SELECT outcome, {_fy('d')} AS y, count(*) AS n, count(*) FILTER (WHERE missing) AS m, count(*) FILTER (WHERE invalid) AS i,
+  count(*) FILTER (WHERE ingested_at > d + INTERVAL 90 DAY) AS late FROM r GROUP BY 1, 2)
+SELECT g.outcome, g.fy_start, COALESCE(p.n_persons, 0) AS n_persons, COALESCE(s.m, 0) AS n_missing, COALESCE(s.i, 0) AS n_invalid,
+  CASE WHEN g.fy_start IS NOT NULL AND s.n > 0 THEN CAST(s.late AS DOUBLE) / s.n END AS late_share
+FROM g LEFT JOIN s ON s.outcome = g.outcome AND s.y IS NOT DISTINCT FROM g.fy_start
+LEFT JOIN ({PERSONS_FLAGGED_PER_FY}) p ON p.outcome = g.outcome AND p.fy_start = g.fy_start"""
+
+SUPPORT_MATCHED_COMPARISON = f"""WITH f AS ({_ALL_PAIRS}),
+starts AS (SELECT ppn, min(y) AS s FROM f WHERE outcome = 'HS' GROUP BY 1),
+grid AS (SELECT CAST(s.range AS INTEGER) AS s, o.code, CAST(y.range AS INTEGER) AS y
+  FROM range(2014, 2018) s, (VALUES ('DV'), ('JJ_Adm'), ('Sus')) o(code), range(2011, 2019) y WHERE y.range >= s.range - 3),
+past AS (SELECT g.s, f.ppn, string_agg(f.outcome || f.y, ',' ORDER BY f.outcome, f.y) AS history
+  FROM f JOIN grid g ON g.code = f.outcome AND g.y = f.y AND f.y < g.s GROUP BY 1, 2),
+people AS (SELECT past.*, starts.s IS NOT NULL AS helped FROM past LEFT JOIN starts USING (ppn)
+  WHERE starts.s IS NULL OR starts.s = past.s),
+w AS (SELECT *, CAST(count(*) FILTER (WHERE helped) OVER h AS DOUBLE) AS a, count(*) FILTER (WHERE NOT helped) OVER h AS b
+  FROM people WINDOW h AS (PARTITION BY s, history)),
+totals AS (SELECT s, count(*) FILTER (WHERE helped) AS n, count(*) FILTER (WHERE helped AND b > 0) AS m FROM w GROUP BY s),
+hits AS (SELECT w.s, f.outcome, f.y, count(*) FILTER (WHERE helped AND b > 0) AS x, sum(a / b) FILTER (WHERE NOT helped) AS z
+  FROM w JOIN f USING (ppn) GROUP BY 1, 2, 3)
+SELECT g.s AS support_fy, CASE g.code WHEN 'DV' THEN 'dv' WHEN 'Sus' THEN 'sus' ELSE 'jj' END AS outcome, g.y AS fy_start,
+  COALESCE(t.n, 0) AS n_supported, COALESCE(t.m, 0) AS n_matched,
+  CASE WHEN t.m > 0 THEN CAST(COALESCE(h.x, 0) AS DOUBLE) / t.m END AS supported_share,
+  CASE WHEN t.m > 0 THEN COALESCE(h.z, 0) / t.m END AS comparison_share
+FROM grid g LEFT JOIN totals t ON t.s = g.s LEFT JOIN hits h ON h.s = g.s AND h.outcome = g.code AND h.y = g.y"""

@@ -5,13 +5,14 @@ import math
 import duckdb
 import pytest
 
-from personyear.plans import (custody, duckdb_sql as sql, incremental, indicator_jobs, linkage,
-                              quality, records, services, victims)
+from personyear.plans import (custody, duckdb_sql as sql, evaluation, incremental, indicator_jobs, linkage,
+                              quality, records, relinkage, services, victims)
 from personyear.streaming import jobs as streams
 
 from datapaths import data_dir
 
-TABLES = ["victim_reports", "homeless_support", "jj_admissions", "school_suspensions"]
+EXTRACTS = ["victim_reports", "homeless_support", "jj_admissions", "school_suspensions"]
+TABLES = [*EXTRACTS, *(f"{t}_rekeyed" for t in EXTRACTS), "person_key_crosswalk"]
 
 CASES = {
     "domestic_violence_indicator": (indicator_jobs.domestic_violence_indicator, sql.DOMESTIC_VIOLENCE_INDICATOR),
@@ -74,6 +75,12 @@ CASES = {
     "quarantine_summary": (quality.quarantine_summary, sql.QUARANTINE_SUMMARY),
     "outcome_transitions_by_fy": (linkage.outcome_transitions_by_fy, sql.OUTCOME_TRANSITIONS_BY_FY),
     "custody_episodes_per_person_fy": (custody.custody_episodes_per_person_fy, sql.CUSTODY_EPISODES_PER_PERSON_FY),
+    "all_outcomes_current_refresh": (incremental.all_outcomes_current_refresh, sql.ALL_OUTCOMES_CURRENT),
+    "all_outcomes_relinked": (relinkage.all_outcomes_relinked, sql.ALL_OUTCOMES_RELINKED),
+    "person_key_linkage_changes": (relinkage.person_key_linkage_changes, sql.PERSON_KEY_LINKAGE_CHANGES),
+    "indicator_completeness_by_load_date": (evaluation.indicator_completeness_by_load_date, sql.INDICATOR_COMPLETENESS_BY_LOAD_DATE),
+    "indicator_window_summary": (evaluation.indicator_window_summary, sql.INDICATOR_WINDOW_SUMMARY),
+    "support_matched_comparison": (evaluation.support_matched_comparison, sql.SUPPORT_MATCHED_COMPARISON),
     "victim_reports_stream_current": (streams.victim_reports_stream_current, sql.VICTIM_REPORTS_CURRENT_VERSIONS),
     "domestic_violence_indicator_stream": (streams.domestic_violence_indicator_stream, sql.DOMESTIC_VIOLENCE_INDICATOR),
     "juvenile_justice_indicator_stream": (streams.juvenile_justice_indicator_stream, sql.JUVENILE_JUSTICE_INDICATOR),
