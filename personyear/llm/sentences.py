@@ -1,9 +1,12 @@
 """Remove passages that repeat across or within documents.
 
-A span is a run of consecutive sentences: from each sentence, the shortest run
-that has at least ``min_words`` words.  Spans are hashed and joined over the
-whole corpus; sentences covered by any occurrence of a span but its first are
-removed.  The first is that of the smallest document id, then the earliest.
+A span is a run of consecutive sentences: for each sentence, the shortest run
+that starts with it and the shortest that ends with it, of those with at least
+``min_words`` words.  So every sentence of a repeated passage is in a span that
+lies within the passage, whatever stands around it.  Spans are hashed and joined
+over the whole corpus; sentences covered by any occurrence of a span but its
+first are removed.  The first is that of the smallest document id, then the
+earliest.
 """
 
 from __future__ import annotations
@@ -36,10 +39,12 @@ def sentence_spans(sentences: list[str], min_words: int) -> list[tuple[int, int,
     Case and white space don't matter to the hash."""
     words = [s.lower().split() for s in sentences]
     counts = np.cumsum([0, *map(len, words)])
-    ends = np.searchsorted(counts, counts[:-1] + min_words)
+    ends = np.searchsorted(counts, counts[:-1] + min_words).tolist()
+    starts = (np.searchsorted(counts, counts[1:] - min_words, side="right") - 1).tolist()
+    runs = {(i, e) for i, e in enumerate(ends) if e <= len(words) and words[i]}
+    runs.update((i, e) for e, i in enumerate(starts, 1) if i >= 0 and words[e - 1])
     joined = [" ".join(w) for w in words]
-    return [(i, int(e), xxhash.xxh3_64_intdigest(" ".join(filter(None, joined[i:e]))) - 2**63)
-            for i, e in enumerate(ends) if e <= len(words) and words[i]]
+    return [(i, e, xxhash.xxh3_64_intdigest(" ".join(filter(None, joined[i:e]))) - 2**63) for i, e in sorted(runs)]
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -243,6 +243,16 @@ def test_repeated_passages(spark):
     assert "".join(sentences.split_sentences(" a.b! c?\n\n d")) == " a.b! c?\n\n d"
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + ". "
+    for sizes in ([30, 24], [24, 30], [24, 30, 24], [10, 10, 10], [3, 40, 2, 2], [25]):
+        passage = "".join(words(f"p{k}x", n) for k, n in enumerate(sizes))
+        rows = [(i, words(f"before{i}x", 9) + passage + words(f"after{i}x", after)) for i, after in enumerate((9, 40, 9))]
+        rows.append((3, passage))  # ends with the text
+        got = {r.doc_id: r.text for r in sentences.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == {i: t if i == 0 else t.replace(passage, "") for i, t in rows}
+
+
 def test_languages(spark):
     # Invented words; each language has its own letters and common words.
     rng, rows = random.Random(8), []
