@@ -7,6 +7,8 @@ lies within the passage, whatever stands around it.  Spans are hashed and joined
 over the whole corpus; sentences covered by any occurrence of a span but its
 first are removed.  The first is that of the smallest document id, then the
 earliest.
+
+Scripts written without spaces between words count every character as a word.
 """
 
 from __future__ import annotations
@@ -24,11 +26,23 @@ from personyear.llm.scratch import Scratch
 
 # A sentence ends with . ! or ? before white space, or with its line.
 _END = re.compile(r"[.!?]\s+|\n\s*")
+# Thai, Lao, Tibetan, Myanmar, Khmer; kana and Han with their extensions.
+_SINGLE = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{_SINGLE}]")
+_WORD = re.compile(rf"[{_SINGLE}]|[^\s{_SINGLE}]+")
+# Their full stops need no white space after them, and closing quotes stay with the
+# sentence.  Thai and Lao have none: white space between their letters ends a sentence.
+_UNSPACED_END = re.compile(_END.pattern + r"|[。！？｡．།။។]+[」』”’）》】]*\s*|(?<=[\u0e00-\u0eff])\s+(?=[\u0e00-\u0eff])")
+
+
+def _words(text: str) -> list[str]:
+    return text.split() if text.isascii() or not _UNSPACED.search(text) else _WORD.findall(text)
 
 
 def split_sentences(text: str) -> list[str]:
     """Sentences with the white space after them; joined, they are the text."""
-    ends = [m.end() for m in _END.finditer(text)]
+    end = _END if text.isascii() or not _UNSPACED.search(text) else _UNSPACED_END
+    ends = [m.end() for m in end.finditer(text)]
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
     return [text[a:b] for a, b in zip([0, *ends], ends) if a < b]
@@ -37,7 +51,7 @@ def split_sentences(text: str) -> list[str]:
 def sentence_spans(sentences: list[str], min_words: int) -> list[tuple[int, int, int]]:
     """(first sentence, sentence after the last, 64-bit hash) of every span.
     Case and white space don't matter to the hash."""
-    words = [s.lower().split() for s in sentences]
+    words = [_words(s.lower()) for s in sentences]
     counts = np.cumsum([0, *map(len, words)])
     ends = np.searchsorted(counts, counts[:-1] + min_words).tolist()
     starts = (np.searchsorted(counts, counts[1:] - min_words, side="right") - 1).tolist()

@@ -253,6 +253,16 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
         assert got == {i: t if i == 0 else t.replace(passage, "") for i, t in rows}
 
 
+def test_repeated_passages_without_spaces(spark):
+    # Made-up strings of letters, not sentences of these languages.
+    letters = lambda first, n: "".join(chr(first + i) for i in range(n))
+    for base, stop in ((0x4E00, "。"), (0x3041, "！」"), (0x0E01, " ")):
+        passage = letters(base, 20) + stop + letters(base + 5, 12) + stop
+        rows = [(i, letters(base + 20 + i, 9) + stop + passage + letters(base + 30 + i, 9)) for i in range(2)]
+        got = {r.doc_id: r.text for r in sentences.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == {0: rows[0][1], 1: rows[1][1].replace(passage, "")}
+
+
 def test_languages(spark):
     # Invented words; each language has its own letters and common words.
     rng, rows = random.Random(8), []
