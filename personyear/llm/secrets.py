@@ -9,12 +9,14 @@ reported when the bytes have the structure of a key or a signed token:
 * ``openssh``: an OpenSSH private key, its length-prefixed fields in place;
 * ``jwt``: three base64url parts whose first one decodes to a JSON header
   that names an algorithm.
+
+Base64 may be wrapped into lines, indented, or have its line breaks written out
+as in JSON.  A key ends where its own lengths say, whatever text follows.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -32,8 +34,13 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# A base64 run, which may be wrapped into lines as key files are.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+# The first line of what may be a key: a sequence's first bytes, or OpenSSH's mark.
+# The letter of a written-out line break before it isn't part of it.
+_BASE64 = re.compile(r"(?=M[A-I]|b3BlbnNz)(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))[A-Za-z0-9+/]{40,}")
+# Line breaks, real or written out, with the indentation of the next line.
+_BREAK = r"(?:[ \t]|\\+t)*(?:(?:\\+r|\r)?(?:\\+n|\n)(?:[ \t]|\\+t)*)+"
+_LINE = re.compile(rf"([A-Za-z0-9+/]+)(?:{_BREAK})?")
+_PADDING = re.compile(rf"(?:(?:{_BREAK})?=){{1,2}}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
 
 _OPENSSH = b"openssh-key-v1\0"
@@ -77,22 +84,56 @@ def is_der_key(data: bytes) -> bool:
 def is_openssh_key(data: bytes) -> bool:
     """Whether ``data`` starts as an OpenSSH private key does: cipher, key
     derivation and its options as length-prefixed fields, then a key count."""
+    return _openssh_size(data) is not None
+
+
+def _openssh_size(data: bytes) -> int | None:
+    """The bytes of the OpenSSH private key that ``data`` starts with, at most
+    all of ``data`` if it is cut off; None if it is no such key."""
     if not data.startswith(_OPENSSH):
-        return False
+        return None
     at = len(_OPENSSH)
     for _ in range(3):
         at += 4 + int.from_bytes(data[at:at + 4], "big")
         if at + 4 > len(data):
-            return False
-    return 1 <= int.from_bytes(data[at:at + 4], "big") <= 16
-
-
-def _decoded(run: str) -> bytes:
-    clean = "".join(run.split()).rstrip("=")
-    try:
-        return base64.b64decode(clean + "=" * (-len(clean) % 4), validate=True)
-    except binascii.Error:
-        return b""
+            return None
+    keys = int.from_bytes(data[at:at + 4], "big")
+    if not 1 <= keys <= 16:
+        return None
+    at += 4
+    for _ in range(keys + 1):  # the public keys, then the private part
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return min(at, len(data))
+
+
+def _unwrapped(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """The first ``size`` bytes of the base64 lines from ``start``, or as many
+    as there are, and where they end in ``text``."""
+    left, parts, at, end = -(-4 * size // 3), [], start, start
+    while left and (line := _LINE.match(text, at)):
+        parts.append(line[1][:left])
+        left -= len(parts[-1])
+        at, end = line.end(), line.start() + len(parts[-1])
+    clean = "".join(parts)
+    if len(clean) % 4 == 1:  # cut off within a byte
+        clean = clean[:-1]
+    if len(clean) % 4 and (padding := _PADDING.match(text, end)):
+        end = padding.end()
+    return base64.b64decode(clean + "=" * (-len(clean) % 4))[:size], end
+
+
+def _base64_key(text: str, start: int) -> tuple[str, int] | None:
+    """The kind and the end of the key whose base64 starts at ``start``."""
+    if text[start] == "b":
+        size = _openssh_size(_unwrapped(text, start, len(text))[0])
+        return ("openssh", _unwrapped(text, start, size)[1]) if size else None
+    head = _unwrapped(text, start, 6)[0]
+    long = head[1] & 0x7F if head[1] >= 0x80 else 0
+    size = 2 + long + (int.from_bytes(head[2:2 + long], "big") if long else head[1])
+    if long > 4 or not 30 <= size <= len(text):
+        return None
+    data, end = _unwrapped(text, start, size)
+    return ("der", end) if len(data) == size and is_der_key(data) else None
 
 
 def _is_token_header(part: str) -> bool:
@@ -111,12 +152,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    for m in _BASE64.finditer(text):
-        data = _decoded(m[0])
-        if is_openssh_key(data):
-            found.append(("openssh", *m.span()))
-        elif is_der_key(data):
-            found.append(("der", *m.span()))
+    at = 0
+    while m := _BASE64.search(text, at):
+        key, at = _base64_key(text, m.start()), m.end()
+        if key:
+            found.append((key[0], m.start(), key[1]))
+            at = key[1]
     for m in _HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.append(("der", *m.span()))

@@ -83,6 +83,29 @@ def test_secret_patterns_and_structure():
     assert secrets.redact("a token=abcdefghijkl b", secrets.find_secrets("a token=abcdefghijkl b")) == "a [SECRET] b"
 
 
+def test_wrapped_keys_are_found_whole():
+    # All keys here are made up for the test.
+    item = lambda tag, data: bytes([tag, 0x82, *len(data).to_bytes(2, "big")]) + data
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    octets = lambda n: random.Random(n).randbytes(n)
+    short = bytes.fromhex("302e020100300506032b657004220420") + octets(32)  # its base64 has no padding
+    keys = [("der", short)]
+    keys += [("der", item(0x30, b"\x02\x01\x00" + item(0x02, octets(n)))) for n in (256, 257, 258)]
+    keys += [("openssh", b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(octets(51)) + field(octets(n)))
+             for n in (136, 144, 152)]
+    for kind, key in keys:
+        code = base64.b64encode(key).decode()
+        for width in (64, 70, 76, 5000):
+            lines = [code[i:i + width] for i in range(0, len(code), width)]
+            for gap in ("\n", "\r\n", "\n    ", "\n\t", r"\n", r"\r\n", r"\\n"):
+                for after in (gap + "-----END", "\nwords that follow", "\n" + base64.b64encode(short).decode()):
+                    text = f"key: -----BEGIN-----{gap}{gap.join(lines)}"
+                    start = text.index(gap) + len(gap)
+                    assert secrets.find_secrets(text + after)[0] == (kind, start, len(text))
+                assert len(secrets.find_secrets(text + after)) == 2
+    assert secrets.find_secrets(base64.b64encode(short[:-1]).decode()) == []
+
+
 def test_secret_scan_rows(docs, texts):
     got = {r.doc_id: r for r in secrets.scan_secrets(docs).collect()}
     assert len(got) == len(texts) and all(r.spans == "" for r in got.values())
