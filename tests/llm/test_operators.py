@@ -214,6 +214,23 @@ def test_url_rules_and_aliases(spark):
     assert {k: v[3] for k, v in judge(pages.where("page_id <> 5")).items() if k in (2, 3)} == {2: "block", 3: "block"}
 
 
+def test_url_links_from_elsewhere_and_relative(spark):
+    rules = [HostRule("bad.com", "/", "block")]
+    pages = spark.createDataFrame([
+        (1, "http://a.net/x/y?q", '<link rel="canonical" href="//bad.com/1">'), (2, "http://b.net/x/y", '<link rel=canonical href="../z">'),
+        (3, "http://c.net/", '<base href="http://bad.com/d/"><meta http-equiv="refresh" content="0; url=e">'),
+        (4, "http://d.net/", '<link rel="canonical" href="mailto:a"><meta property="og:url" content="/home">'),
+        (5, "http://e.net/", ""), (6, "no-scheme", '<link rel="canonical" href="http://bad.com/">'), (7, None, "")],
+        "page_id long, url string, html string")
+    found = urls.page_links(pages)
+    assert {r.from_url: r.to_url for r in found.collect()} == {
+        "http://a.net/x/y?q": "http://bad.com/1", "http://b.net/x/y": "http://b.net/z", "http://c.net/": "http://bad.com/d/e",
+        "http://d.net/": "http://d.net/home", "no-scheme": "http://bad.com/"}
+    redirects = spark.createDataFrame([("http://bad.com/old", "http://e.net")], "from_url string, to_url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, found.unionByName(redirects), rules).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "block", 6: "allow", 7: "allow"}
+
+
 def test_embeddings_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(30, 12))
