@@ -55,7 +55,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=0,
+                                  capacity=packing.Capacity(documents=2048))  # as many as there are tokens
 
 
 STAGES = [("language", known_language), ("near duplicates", one_of_each), ("secrets", without_secrets),

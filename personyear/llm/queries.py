@@ -47,7 +47,8 @@ def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0)
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0,
+                                  capacity=packing.Capacity(documents=2048))  # as many as there are tokens
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

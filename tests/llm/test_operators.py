@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from personyear.llm import (embeddings, fingerprints, languages, mixing, ngram_join, packing, secrets, sentences, tokens, urls)
+from personyear.llm import (embeddings, fingerprints, languages, mixing, ngram_join, packing, queries, secrets, sentences, tokens, urls)
 from personyear.llm.components import connected_components
 from personyear.llm.pieces import PieceTokenizer
 from personyear.llm.urls import HostRule
@@ -176,6 +176,11 @@ def test_packing_is_gapless_and_full(docs, texts):
         assert np.bincount(bins, [5, 5, 4, 4, 1, 1]).max() <= 10 and np.bincount(bins).max() <= 3
 
 
+def test_empty_documents_fill_a_sequence(spark, workdir):
+    spark.range(2048).selectExpr("id as doc_id", "'' as text").write.parquet(f"{workdir}/documents.parquet")
+    assert queries.sequence_packing(spark, workdir).select("sequence_id").distinct().count() == 1
+
+
 def test_fingerprints_follow_order(spark):
     rng = random.Random(4)
     words = [str(rng.random()) for _ in range(400)]
