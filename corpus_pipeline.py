@@ -16,7 +16,8 @@ from personyear.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in none of the corpus's languages."""
+    """Drop documents without letters, and those that fit two of the corpus's
+    languages alike.  Longer texts in other languages mostly stay."""
     return languages.keep_identified(docs, languages.fit_languages(docs))
 
 

@@ -163,8 +163,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the model's languages with a
-    score of ``least`` or more; null and letterless texts go."""
+    """The rows of ``docs`` whose text has a score of ``least`` or more; null and
+    letterless texts go.
+
+    The score weighs the model's languages against each other only, so a text in
+    another language mostly stays if it is more than a few words long.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
