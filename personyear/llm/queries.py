@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personyear.llm import (embeddings, fingerprints, languages, mixing, ngram_join, packing, secrets, sentences, tokens)
+from personyear.llm import (embeddings, fingerprints, languages, lexical, mixing, ngram_join, packing, personal, resampling, secrets,
+                            sentences, tokens)
 from personyear.llm.scratch import Scratch
 from personyear.sources.tables import read_table
 
@@ -67,3 +68,21 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = languages.in_fold(F.col("doc_id"))
     model = languages.fit_languages(docs.where(~held_out))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index all documents, and rank the 20 best for every benchmark item."""
+    path = f"{Scratch(spark, 'lexical').root}/index"
+    lexical.write_index(read_table(spark, tables_dir, "documents"), path)
+    return lexical.search(spark, path, read_table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal.find_personal_data(docs, personal.fit_labels(docs))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents by their likeness to the benchmark."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
