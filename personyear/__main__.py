@@ -14,8 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from personyear.plans import (custody, evaluation, incremental, indicator_jobs, linkage, quality, records,
-                              relinkage, services, victims)
+from personyear.plans import (custody, evaluation, followup, incremental, indicator_jobs, lifecourse, linkage, publishing,
+                              quality, records, relinkage, services, victims)
+from personyear.streaming import corrections
 from personyear.streaming import jobs as streams
 
 JOBS = {
@@ -89,6 +90,16 @@ JOBS = {
         evaluation.indicator_completeness_by_load_date,
         evaluation.indicator_window_summary,
         evaluation.support_matched_comparison,
+        followup.dv_to_custody_survival,
+        followup.support_propensity_comparison,
+        lifecourse.service_pathways,
+        lifecourse.life_course_groups,
+        custody.custody_peak_per_centre_fy,
+        services.agency_reporting_breaks,
+        linkage.outcome_combination_estimates,
+        publishing.suspension_counts_publishable,
+        corrections.all_outcomes_corrected_stream,
+        corrections.custody_overdue_alerts_stream,
         streams.victim_reports_stream_current,
         streams.domestic_violence_indicator_stream,
         streams.juvenile_justice_indicator_stream,

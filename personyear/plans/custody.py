@@ -9,8 +9,10 @@ from personyear.functions.fiscal import fy_start
 from personyear.operators.cleaning import MICROS_PER_DAY, is_negative_spell
 from personyear.operators.intervals import (covered_dates, covered_days_per_fy, monthly_masks,
                                             run_starts)
+from personyear.operators.running import running
 from personyear.operators.timeline import last_point_at_or_before, next_point_after
 from personyear.operators.versions import current_versions
+from personyear.session import scoped_dir
 from personyear.sources.tables import JJ_ADMISSIONS, read_table
 
 
@@ -125,3 +127,31 @@ def custody_episodes_per_person_fy(spark: SparkSession, tables_dir: str) -> Data
     return (custody_episodes(spark, tables_dir)
             .groupBy("ppn", fy_start("episode_start").alias("fy_start"))
             .agg(F.count(F.lit(1)).alias("n_episodes"), F.max(days).cast("long").alias("longest_days")))
+
+
+def custody_peak_per_centre_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most young people in each centre at any one instant of each year, and the
+    first instant with so many.
+
+    A sweep over arrivals and departures: somebody's stays that touch are one, and
+    the number present is a running total over the centre's instants.  Those
+    present when a year opens count from that instant on."""
+    out = scoped_dir(spark, "custody_peak", tables_dir)
+    stays = custody_stays(spark, tables_dir).select("centre_code", "ppn", "AdmissionDate", "discharged_at")
+    who = ["centre_code", "ppn"]
+    until = running(stays, who, ["AdmissionDate"], "discharged_at", "until", f"{out}/stays", F.max, F.greatest, before=True)
+    arrivals = until.where("until is null or AdmissionDate > until")
+    event = lambda at, step: ["centre_code", F.col(at).alias("at"), F.lit(step).cast("long").alias("step")]
+    moves = (arrivals.select(*event("AdmissionDate", 1))
+             .unionAll(arrivals.where("until is not null").select(*event("until", -1)))
+             .unionAll(stays.groupBy(*who).agg(F.max("discharged_at").alias("last")).select(*event("last", -1))))
+    first, last = F.min(fy_start("at")), F.max(fy_start("at"))
+    openings = (moves.groupBy("centre_code").agg(first.alias("first"), last.alias("last")).where("last > first")
+                .select("centre_code", F.explode(F.sequence(F.col("first") + 1, F.col("last"))).alias("year"))
+                .select("centre_code", F.make_date("year", F.lit(7), F.lit(1)).cast("timestamp_ntz").alias("at"),
+                        F.lit(0).cast("long").alias("step")))
+    # At one instant people arrive first and leave last, as both ends of a stay count.
+    counted = running(moves.unionAll(openings).withColumn("turn", -F.col("step")), ["centre_code"], ["at", "turn"], "step", "present",
+                      f"{out}/moves")
+    return (counted.where("step >= 0 and present > 0").groupBy("centre_code", fy_start("at").cast("int").alias("fy_start"))
+            .agg(F.max("present").alias("peak"), F.min_by("at", F.struct(-F.col("present"), "at")).alias("peak_at")))

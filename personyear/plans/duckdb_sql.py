@@ -595,3 +595,95 @@ SELECT g.s AS support_fy, CASE g.code WHEN 'DV' THEN 'dv' WHEN 'Sus' THEN 'sus'
   CASE WHEN t.m > 0 THEN CAST(COALESCE(h.x, 0) AS DOUBLE) / t.m END AS supported_share,
   CASE WHEN t.m > 0 THEN COALESCE(h.z, 0) / t.m END AS comparison_share
 FROM grid g LEFT JOIN totals t ON t.s = g.s LEFT JOIN hits h ON h.s = g.s AND h.outcome = g.code AND h.y = g.y"""
+
+
+# --- following persons up ------------------------------------------------------
+
+DV_TO_CUSTODY_SURVIVAL = f"""
+WITH f AS (
+  SELECT ppn, min(Event_Reported_date) AS s FROM {_current('victim_reports', 'report_id')}
+  WHERE ppn IS NOT NULL AND Incident_Category = {DV} AND Event_Reported_date >= TIMESTAMP '1990-01-01' GROUP BY ppn
+), a AS (
+  SELECT PPN AS ppn, AdmissionDate AS t FROM {_current('jj_admissions', 'admission_id')}
+  WHERE PPN IS NOT NULL AND AdmissionDate < TIMESTAMP '2021-01-01' AND NOT COALESCE(DischargeDate < AdmissionDate, FALSE)
+), p AS (
+  SELECT {_fy('s')} AS cohort_fy, e IS NOT NULL AS hit,
+         date_diff('microsecond', s, COALESCE(e, TIMESTAMP '2021-01-01')) // 86400000000 AS d
+  FROM (SELECT s, (SELECT min(t) FROM a WHERE a.ppn = f.ppn AND t > s) AS e FROM f)
+  WHERE {_fy('s')} BETWEEN 2010 AND 2018
+), days AS (SELECT DISTINCT cohort_fy, d FROM p WHERE hit UNION SELECT DISTINCT cohort_fy, 0 FROM p),
+r AS (
+  SELECT days.cohort_fy, days.d, count(*) FILTER (p.d >= days.d) AS n, count(*) FILTER (p.d = days.d AND hit) AS k
+  FROM days JOIN p USING (cohort_fy) GROUP BY ALL
+)
+SELECT cohort_fy, CAST(d AS INTEGER) AS day, n AS n_at_risk, k AS n_events,
+       product(1 - k / n) OVER (PARTITION BY cohort_fy ORDER BY d) AS survival FROM r"""
+
+
+# --- streams with corrections ------------------------------------------------------
+
+def _rekeyed(table: str, id_col: str) -> str:
+    """Current versions of an extract under the person keys loaded last."""
+    return f"""(SELECT c.* REPLACE (k.key AS ppn) FROM {_current(table, id_col)} c JOIN (
+  SELECT id, key FROM (SELECT {id_col} AS id, ppn AS key, ingested_at AS t, 0 AS sent FROM {table}
+                       UNION ALL SELECT {id_col}, ppn, ingested_at, 1 FROM {table}_rekeyed)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY t DESC, sent DESC) = 1) k ON k.id = c.{id_col})"""
+
+
+_CORRECTED_PAIRS = " UNION ALL ".join(f"SELECT '{code}' AS outcome, ppn, y FROM ({pairs}) WHERE ppn IS NOT NULL" for code, pairs in (
+    ("DV", dv_pairs(_rekeyed("victim_reports", "report_id"))),
+    ("HS", hs_pairs(source=_rekeyed("homeless_support", "support_period_id"))),
+    ("JJ_Adm", jj_pairs(source=_rekeyed("jj_admissions", "admission_id"))),
+    ("Sus", sus_pairs(source=_rekeyed("school_suspensions", "suspension_id")))))
+
+ALL_OUTCOMES_CORRECTED = f"""SELECT ppn, y AS fy_start, max(CAST(outcome = 'DV' AS INTEGER)) AS dv,
+  max(CAST(outcome = 'HS' AS INTEGER)) AS hs, max(CAST(outcome = 'JJ_Adm' AS INTEGER)) AS jj,
+  max(CAST(outcome = 'Sus' AS INTEGER)) AS sus FROM ({_CORRECTED_PAIRS}) GROUP BY 1, 2"""
+
+CUSTODY_OVERDUE_ALERTS = """
+WITH v AS (
+  SELECT DISTINCT ON (admission_id, ingested_at) *, greatest(ingested_at, AdmissionDate + INTERVAL 90 DAY) AS s
+  FROM jj_admissions
+), open AS (
+  SELECT * FROM (SELECT *, COALESCE((SELECT min(n.ingested_at) FROM v n WHERE n.admission_id = v.admission_id
+                                     AND n.ingested_at > v.ingested_at), TIMESTAMP '9999-01-01') AS e FROM v)
+  WHERE DischargeDate IS NULL AND AdmissionDate IS NOT NULL AND s < e
+)
+SELECT a.admission_id, a.s AS raised_at,
+       nullif((SELECT min(b.e) FROM open b WHERE b.admission_id = a.admission_id AND b.e > a.s
+               AND NOT EXISTS (FROM open c WHERE c.admission_id = b.admission_id AND c.s = b.e)), TIMESTAMP '9999-01-01') AS cleared_at,
+       a.PPN AS ppn, a.centre_code
+FROM open a WHERE a.s <= (SELECT max(ingested_at) FROM jj_admissions)
+  AND NOT EXISTS (FROM open p WHERE p.admission_id = a.admission_id AND p.e = a.s)"""
+
+
+# --- peaks ---------------------------------------------------------------------------
+
+CUSTODY_PEAK_PER_CENTRE_FY = f"""
+WITH s AS (SELECT centre_code, ppn, s, e FROM (SELECT centre_code, PPN AS ppn, AdmissionDate AS s, COALESCE(DischargeDate, AdmissionDate) AS e
+           FROM {_current('jj_admissions', 'admission_id')}) WHERE ppn IS NOT NULL AND s IS NOT NULL AND e >= s),
+instants AS (SELECT centre_code, s AS t FROM s UNION
+       SELECT centre_code, CAST(make_date(y, 7, 1) AS TIMESTAMP) FROM (SELECT DISTINCT centre_code FROM s), ({CALENDAR}) WHERE y BETWEEN 2000 AND 2030),
+n AS (SELECT i.centre_code, t, count(DISTINCT ppn) AS n FROM instants i JOIN s ON s.centre_code = i.centre_code AND t BETWEEN s.s AND s.e GROUP BY ALL)
+SELECT centre_code, {_fy('t')} AS fy_start, max(n) AS peak, arg_min(t, (-n, t)) AS peak_at FROM n GROUP BY 1, 2"""
+
+_OUTCOME_SETS = [(o, f"""SELECT y, COALESCE(k, []) AS k FROM (SELECT CAST(range AS INTEGER) AS y FROM range({lo}, 2019))
+  LEFT JOIN (SELECT y, list(ppn) AS k FROM ({pairs}) WHERE ppn IS NOT NULL GROUP BY y) USING (y)""")
+                 for o, lo, pairs in (("dv", 2010, dv_pairs()), ("hs", 2014, hs_pairs()), ("jj", 2010, jj_pairs()), ("sus", 2010, sus_pairs()))]
+OUTCOME_COMBINATIONS = " UNION ALL ".join(
+    f"""SELECT '{a}' AS outcome_a, p.y AS fy_a, '{b}' AS outcome_b, q.y AS fy_b,
+  CAST(len(list_distinct(p.k || q.k)) AS DOUBLE) AS n_either, CAST(len(list_intersect(p.k, q.k)) AS DOUBLE) AS n_both,
+  CAST(len(p.k) - len(list_intersect(p.k, q.k)) AS DOUBLE) AS n_only_a
+FROM ({x}) p, ({y}) q"""
+    for (n, (a, x)), (m, (b, y)) in ((i, j) for i in enumerate(_OUTCOME_SETS) for j in enumerate(_OUTCOME_SETS)) if n < m)
+
+# What the tests build their plain versions from: dated contacts with the services,
+# and each new support period's month from July 2013 on.
+SERVICE_CONTACTS = " UNION ".join(
+    f"SELECT ppn, '{service}' AS service, date_diff('day', DATE '1970-01-01', CAST(s AS DATE)) AS day FROM ({rows}) WHERE ppn IS NOT NULL AND s IS NOT NULL"
+    for service, rows in (
+        ("dv", f"SELECT ppn, Event_Reported_date AS s FROM {_current('victim_reports', 'report_id')} WHERE Incident_Category = {DV}"),
+        ("hs", hs_spells(_current("homeless_support", "support_period_id"))), ("jj", jj_spells(_current("jj_admissions", "admission_id"))),
+        ("sus", sus_spells(_current("school_suspensions", "suspension_id")))))
+NEW_SUPPORT_BY_MONTH = f"""SELECT agency_id, date_diff('month', DATE '2013-07-01', Initial_SP_Start) AS month
+FROM {_current('homeless_support', 'support_period_id')} WHERE Initial_SP_Start >= DATE '2013-07-01' AND Initial_SP_Start < DATE '2020-07-01'"""

@@ -60,7 +60,7 @@ def domestic_violence_indicator_incremental(spark: SparkSession, tables_dir: str
     return merge_new_rows(spark, path, rows.filter(~before), o)
 
 
-def _support(rows: dict[str, DataFrame]) -> DataFrame:
+def record_support(rows: dict[str, DataFrame]) -> DataFrame:
     """What current versions say: (outcome, id, loaded, ppn, fy_start), a row
     per year a record flags and one without a year for the record itself."""
     parts = []
@@ -83,7 +83,7 @@ def _flags(support: DataFrame) -> DataFrame:
 def write_outcomes(spark: SparkSession, path: str, rows: dict[str, DataFrame]) -> DataFrame:
     """Write the table of all outcomes from extract rows, keyed by outcome
     code, with the support that later refreshes need."""
-    _support(rows).write.mode("overwrite").parquet(f"{path}/support")
+    record_support(rows).write.mode("overwrite").parquet(f"{path}/support")
     _flags(spark.read.parquet(f"{path}/support")).write.mode("overwrite").parquet(f"{path}/outcomes")
     return spark.read.parquet(f"{path}/outcomes")
 
@@ -96,7 +96,7 @@ def refresh_outcomes(spark: SparkSession, path: str, new_rows: dict[str, DataFra
     that no current version supports goes.  Rows worked in before are no newer
     than what the table holds, so they change nothing."""
     old, table = spark.read.parquet(f"{path}/support"), spark.read.parquet(f"{path}/outcomes")
-    _support(new_rows).write.mode("overwrite").parquet(f"{new_path}/arrived")
+    record_support(new_rows).write.mode("overwrite").parquet(f"{new_path}/arrived")
     arrived = spark.read.parquet(f"{new_path}/arrived")
     record = Window.partitionBy("outcome", "id")
     # distinct: a version that both hold is the same rows

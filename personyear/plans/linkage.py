@@ -21,6 +21,7 @@ from personyear.plans.outcomes import (DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE
                                        OUTCOMES, SCHOOL_SUSPENSION, Outcome, pairs_of,
                                        prepared_outcome)
 from personyear.plans.victims import current_dv_reports
+from personyear.session import scoped_dir
 from personyear.sources.tables import EXTRACTS, read_table
 
 # Short lower-case names used as column names and labels.
@@ -122,6 +123,28 @@ def approx_persons_flagged_per_fy(spark: SparkSession, tables_dir: str,
                         F.coalesce("n_persons_est", F.lit(0)).cast("double").alias("n_persons_est")))
 
 
+def outcome_combination_estimates(spark: SparkSession, tables_dir: str, lg_entries: int = 16) -> DataFrame:
+    """People in either, in both, and in only the first of two outcomes' years, for
+    every pair of years of every two outcomes, estimated from stored summaries.
+
+    A theta sketch per outcome and year keeps the smallest hashes of its persons,
+    half a megabyte at most.  They are written once (``outcome_sketches``), and any
+    combination is answered from them alone, to about 0.4% of the persons in either."""
+    persons = tagged_pairs(spark, tables_dir).unionByName(  # years without persons have an empty sketch
+        _year_grid(spark, list(OUTCOMES.values())).withColumn("ppn", F.lit(None).cast("string")))
+    path = f"{scoped_dir(spark, 'outcome_sketches', tables_dir)}/sketches"
+    persons.groupBy("outcome", "fy_start").agg(F.theta_sketch_agg("ppn", lg_entries).alias("sketch")).write.mode("overwrite").parquet(path)
+    order = F.create_map(*[F.lit(v) for n, o in enumerate(SHORT) for v in (o, n)])
+    name = F.create_map(*[F.lit(v) for pair in SHORT.items() for v in pair])
+    side = lambda s: spark.read.parquet(path).select(F.element_at(order, F.col("outcome")).alias(f"n_{s}"), F.element_at(name, F.col("outcome")).alias(f"outcome_{s}"),
+                                                     F.col("fy_start").cast("int").alias(f"fy_{s}"), F.col("sketch").alias(s))
+    # A few dozen summaries, so joining every two of them is small.
+    pairs = side("a").join(F.broadcast(side("b")), F.col("n_a") < F.col("n_b"))
+    estimate = lambda f: F.theta_sketch_estimate(f).cast("double")
+    return pairs.select("outcome_a", "fy_a", "outcome_b", "fy_b", estimate(F.theta_union("a", "b", lg_entries)).alias("n_either_est"),
+                        estimate(F.theta_intersection("a", "b")).alias("n_both_est"), estimate(F.theta_difference("a", "b")).alias("n_only_a_est"))
+
+
 def outcome_cooccurrence_by_fy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People with both outcomes of each pair in the same year, for every
     pair and year 2014-2018 (all 30 rows, zeros included)."""

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,3 +116,61 @@ def suspension_days_per_student_fy(spark: SparkSession, tables_dir: str) -> Data
         F.col("ppn").isNotNull() & F.col("from_date").isNotNull() & F.col("to_date").isNotNull()
         & (F.col("to_date") >= F.col("from_date")))
     return covered_days_per_fy(df, ["ppn"], "from_date", "to_date", out_col="suspended_days")
+
+
+# --- breaks in reporting ------------------------------------------------------
+
+BREAK_MONTHS = (date(2013, 7, 1), 84)
+
+
+def find_breaks(counts: np.ndarray, near: float = 1e-9) -> list[int]:
+    """Where a series of counts changes level: the starts of all runs but the first.
+
+    A run costs twice its log-likelihood ratio against its own mean, a break twice
+    the logarithm of the series' length.  Of splits as cheap as the cheapest (within
+    ``near``), the one with the fewest breaks counts, then the one that breaks first."""
+    n, each = len(counts), 2 * math.log(len(counts))
+    total = np.concatenate([[0], np.cumsum(counts)])
+    own = np.concatenate([[0], np.cumsum(counts * np.log(np.maximum(counts, 1)))])
+    a, b = np.triu_indices(n + 1, 1)
+    x = (total[b] - total[a]).astype(float)
+    run = np.full((n + 1, n + 1), np.inf)  # the cost of a run from a until before b
+    run[a, b] = 2 * (own[b] - own[a] - x * np.log(np.maximum(x, 1) / (b - a)))
+    rest = [run[:, n]]  # the least cost from each month on, by number of breaks
+    while len(rest) * each <= min(r[0] for r in rest) + near:
+        rest.append((run[:, 1:] + each + rest[-1][None, 1:]).min(axis=1))
+    least = min(r[0] for r in rest) + near
+    left = next(k for k, r in enumerate(rest) if r[0] <= least)
+    breaks, at, spent = [], 0, 0.0
+    while left:
+        left -= 1
+        to = next(b for b in range(at + 1, n) if spent + run[at, b] + each + rest[left][b] <= least)
+        spent += run[at, to] + each
+        breaks.append(to)
+        at = to
+    return breaks
+
+
+def agency_reporting_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which an agency's number of new support periods changed level.
+
+    Spark counts the periods per agency and month; what is searched for breaks is
+    one row of 84 counts per agency."""
+    opens, n = BREAK_MONTHS
+    month = (F.year("Initial_SP_Start") - opens.year) * 12 + F.month("Initial_SP_Start") - opens.month
+    counts = (current_support_periods(spark, tables_dir).groupBy("agency_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("month").between(0, n - 1)).groupBy("agency_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("n"))
+              .select("agency_id", F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda m: F.coalesce(F.try_element_at("n", m), F.lit(0))).alias("n")))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for agency, series in zip(batch["agency_id"], batch["n"]):
+                cuts = [0, *find_breaks(np.asarray(series)), n]
+                means = [float(np.mean(series[a:b])) for a, b in zip(cuts, cuts[1:])]
+                rows += [(agency, at, *pair) for at, pair in zip(cuts[1:-1], zip(means, means[1:]))]
+            yield pd.DataFrame(rows, columns=["agency_id", "month", "mean_before", "mean_after"])
+
+    found = counts.mapInPandas(search, "agency_id long, month int, mean_before double, mean_after double")
+    return found.select("agency_id", F.add_months(F.lit(opens), F.col("month")).alias("break_month"), "mean_before", "mean_after")

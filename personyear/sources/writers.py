@@ -13,7 +13,9 @@ number (a replayed streaming batch) gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from personyear.operators.versions import current_versions
@@ -107,6 +109,43 @@ def ranged_snapshot_paths(spark: SparkSession, root: str,
     return {k: f"{root}/{SNAPSHOT_PREFIX}{n}/{RANGE_COL}={k}" for k, n in sorted(rows)}
 
 
+def _written_ranges(spark: SparkSession, path: str) -> set[int]:
+    """The ranges that a batch has rows of."""
+    jvm, fs = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path))]
+    return {int(n[len(RANGE_COL) + 1:]) for n in names if n.startswith(f"{RANGE_COL}=")}
+
+
+def rewrite_ranges(updates: DataFrame, root: str, batch: int, range_of: Column, spread_by: str,
+                   merge: Callable[[DataFrame], DataFrame], touched: list[int] | None = None, keep_old: bool = True) -> None:
+    """Write the ranges that ``updates`` fall in anew, as batch number ``batch`` of
+    the table under ``root``: what ``merge`` makes of their old rows and the updates.
+
+    ``range_of`` numbers the range of a row before and after the merge, and columns
+    that one side lacks are null there.  ``touched`` names the ranges where the
+    updates alone don't (a range may end up empty); without ``keep_old`` their old
+    rows go.  Rewriting the same batch number gives the same folders, so a replayed
+    micro-batch changes nothing.  What reaches the Spark driver grows with the number of
+    ranges, not rows; a range is written as :data:`FILES_PER_RANGE` files at most.
+    """
+    spark = updates.sparkSession
+    if touched is None:
+        touched = [r[0] for r in updates.select(range_of.alias(RANGE_COL)).distinct().collect()]
+    previous = ranged_snapshot_paths(spark, root, before=batch)
+    old_paths = [previous[k] for k in touched if k in previous] if keep_old else []
+    if old_paths:
+        updates = spark.read.parquet(*old_paths).unionByName(updates, allowMissingColumns=True)
+    # Static overwrite: the batch folder is replaced as a whole.
+    (merge(updates).withColumn(RANGE_COL, range_of)
+     .repartition(RANGE_COL, F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_RANGE)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(RANGE_COL).parquet(f"{root}/{SNAPSHOT_PREFIX}{batch}"))
+    owners = {k: int(path.split(f"/{SNAPSHOT_PREFIX}")[-1].split("/")[0]) for k, path in previous.items() if k not in touched}
+    owners |= dict.fromkeys(_written_ranges(spark, f"{root}/{SNAPSHOT_PREFIX}{batch}"), batch)
+    (spark.createDataFrame(list(owners.items()), f"{RANGE_COL} long, owner long").coalesce(1)
+          .write.mode("overwrite").parquet(f"{root}/manifest/{SNAPSHOT_PREFIX}{batch}"))
+
+
 def read_ranged_current(spark: SparkSession, root: str) -> DataFrame:
     """The current table: every range's newest complete rows."""
     paths = ranged_snapshot_paths(spark, root)
@@ -120,25 +159,7 @@ def upsert_ranged_current(updates: DataFrame, root: str, id_col: str, batch: int
     """Merge ``updates`` into the range-split current table under ``root``
     as batch number ``batch``, rewriting only the id ranges it touches.
 
-    Rewriting the same batch number (a replayed micro-batch) gives the same
-    folders, so the upsert is idempotent.  The ranges touched come from the
-    updates' id column alone; what reaches the driver grows with the number of
-    ranges, not rows.  A range is written as :data:`FILES_PER_RANGE` files at
-    most, however many tasks there are.
+    Of each id the row loaded last is kept.
     """
-    spark = updates.sparkSession
-    touched = [r[0] for r in updates.select(_range_index(id_col, width)).distinct().collect()]
-    previous = ranged_snapshot_paths(spark, root, before=batch)
-    old_paths = [previous[k] for k in touched if k in previous]
-    if old_paths:
-        old = spark.read.parquet(*old_paths)
-        updates = old.unionByName(updates.select(*old.columns))
-    merged = current_versions(updates, id_col, ts_col).withColumn(RANGE_COL, _range_index(id_col, width))
-    # Static overwrite: the batch folder is replaced as a whole.
-    (merged.repartition(RANGE_COL, F.pmod(F.xxhash64(id_col), F.lit(FILES_PER_RANGE)))
-           .write.mode("overwrite").option("partitionOverwriteMode", "static")
-           .partitionBy(RANGE_COL).parquet(f"{root}/{SNAPSHOT_PREFIX}{batch}"))
-    owners = {k: int(path.split(f"/{SNAPSHOT_PREFIX}")[-1].split("/")[0]) for k, path in previous.items()}
-    owners |= dict.fromkeys(touched, batch)
-    (spark.createDataFrame(list(owners.items()), f"{RANGE_COL} long, owner long").coalesce(1)
-          .write.mode("overwrite").parquet(f"{root}/manifest/{SNAPSHOT_PREFIX}{batch}"))
+    rewrite_ranges(updates, root, batch, _range_index(id_col, width), id_col,
+                   lambda rows: current_versions(rows, id_col, ts_col))

@@ -63,7 +63,7 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def _run(query, trigger: dict | None):
+def run_stream(query, trigger: dict | None):
     """Start a stream writer with the trigger (default: all available, then
     stop).  A bounded run is awaited; a continuing one (for example
     ``{"processingTime": "1 minute"}``) is left running once the input
@@ -106,11 +106,11 @@ def stream_indicator(events: DataFrame, outcome: Outcome, out_path: str, checkpo
     writer = (_wide_rows(new_pairs, outcome.code, lo, hi).writeStream
               .format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint))
-    queries = [_run(writer, trigger)]
+    queries = [run_stream(writer, trigger)]
     if held_path and prep.quarantine is not None:
         held = (prep.quarantine.writeStream.format("parquet").outputMode("append")
                 .option("path", held_path).option("checkpointLocation", held_checkpoint))
-        queries.append(_run(held, trigger))
+        queries.append(run_stream(held, trigger))
     return queries
 
 
@@ -192,7 +192,7 @@ def victim_reports_stream_current(spark: SparkSession, tables_dir: str,
     writer = (src.writeStream.foreachBatch(upsert_batch(f"{base}/table", ex.id_col,
                                                         width=range_width))
               .option("checkpointLocation", f"{base}/_checkpoint"))
-    _run(writer, trigger)
+    run_stream(writer, trigger)
     return read_ranged_current(spark, f"{base}/table")
 
 
@@ -235,7 +235,7 @@ def load_volume_by_day_stream(spark: SparkSession, tables_dir: str,
             F.lit(ex.name).alias("table_name"), F.to_date(ex.ingested_col).alias("load_date"),
             F.col(ex.id_col).cast("long").alias("record_id"), F.col(ex.ingested_col).alias("ingested_at"))
         for ex in EXTRACTS.values()])
-    _run(rows.writeStream.foreachBatch(count_load_days(base)).option("checkpointLocation", f"{base}/_checkpoint"), trigger)
+    run_stream(rows.writeStream.foreachBatch(count_load_days(base)).option("checkpointLocation", f"{base}/_checkpoint"), trigger)
     return spark.read.parquet(f"{base}/days").select("table_name", "load_date", "n_rows", "n_versions")
 
 

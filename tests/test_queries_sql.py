@@ -5,9 +5,9 @@ import math
 import duckdb
 import pytest
 
-from personyear.plans import (custody, duckdb_sql as sql, evaluation, incremental, indicator_jobs, linkage,
+from personyear.plans import (custody, duckdb_sql as sql, evaluation, followup, incremental, indicator_jobs, linkage,
                               quality, records, relinkage, services, victims)
-from personyear.streaming import jobs as streams
+from personyear.streaming import corrections, jobs as streams
 
 from datapaths import data_dir
 
@@ -81,6 +81,10 @@ CASES = {
     "indicator_completeness_by_load_date": (evaluation.indicator_completeness_by_load_date, sql.INDICATOR_COMPLETENESS_BY_LOAD_DATE),
     "indicator_window_summary": (evaluation.indicator_window_summary, sql.INDICATOR_WINDOW_SUMMARY),
     "support_matched_comparison": (evaluation.support_matched_comparison, sql.SUPPORT_MATCHED_COMPARISON),
+    "dv_to_custody_survival": (followup.dv_to_custody_survival, sql.DV_TO_CUSTODY_SURVIVAL),
+    "custody_peak_per_centre_fy": (custody.custody_peak_per_centre_fy, sql.CUSTODY_PEAK_PER_CENTRE_FY),
+    "all_outcomes_corrected_stream": (corrections.all_outcomes_corrected_stream, sql.ALL_OUTCOMES_CORRECTED),
+    "custody_overdue_alerts_stream": (corrections.custody_overdue_alerts_stream, sql.CUSTODY_OVERDUE_ALERTS),
     "victim_reports_stream_current": (streams.victim_reports_stream_current, sql.VICTIM_REPORTS_CURRENT_VERSIONS),
     "domestic_violence_indicator_stream": (streams.domestic_violence_indicator_stream, sql.DOMESTIC_VIOLENCE_INDICATOR),
     "juvenile_justice_indicator_stream": (streams.juvenile_justice_indicator_stream, sql.JUVENILE_JUSTICE_INDICATOR),
