@@ -137,7 +137,7 @@ def find_breaks(counts: np.ndarray, near: float = 1e-9) -> list[int]:
     run = np.full((n + 1, n + 1), np.inf)  # the cost of a run from a until before b
     run[a, b] = 2 * (own[b] - own[a] - x * np.log(np.maximum(x, 1) / (b - a)))
     rest = [run[:, n]]  # the least cost from each month on, by number of breaks
-    while len(rest) * each <= min(r[0] for r in rest) + near:
+    while len(rest) < n and len(rest) * each <= min(r[0] for r in rest) + near:
         rest.append((run[:, 1:] + each + rest[-1][None, 1:]).min(axis=1))
     least = min(r[0] for r in rest) + near
     left = next(k for k, r in enumerate(rest) if r[0] <= least)
@@ -158,7 +158,8 @@ def agency_reporting_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row of 84 counts per agency."""
     opens, n = BREAK_MONTHS
     month = (F.year("Initial_SP_Start") - opens.year) * 12 + F.month("Initial_SP_Start") - opens.month
-    counts = (current_support_periods(spark, tables_dir).groupBy("agency_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    periods = current_versions(read_table(spark, tables_dir, HOMELESS_SUPPORT), "support_period_id")  # whenever they end
+    counts = (periods.groupBy("agency_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("month").between(0, n - 1)).groupBy("agency_id")
               .agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("n"))
               .select("agency_id", F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda m: F.coalesce(F.try_element_at("n", m), F.lit(0))).alias("n")))
