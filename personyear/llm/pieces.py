@@ -7,9 +7,9 @@ language scores) is computed per value and spread back with array operations.
 
 from __future__ import annotations
 
-import functools
+import itertools
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,20 @@ from tokenizers import Tokenizer
 
 CACHED = 1_000_000  # values that a worker remembers between batches
 
+_held: dict = {}
+
+
+def held(key: object, make: Callable[[], object]):
+    """What ``make`` returns, kept for the tasks that a Python worker runs in turn.
+
+    A worker keeps one such object, whatever jobs it served before, so what it
+    remembers is bounded by the largest of them: :data:`CACHED` values and a batch's.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
 
 class Pieces(NamedTuple):
     starts: np.ndarray  # of each text's pieces; one more at the end
@@ -47,6 +61,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 # Letters and ASCII punctuation, whose border every split pattern respects.
 _WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_SPACED_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _MARKS = """!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
 _SPACE = r"[\x09-\x0d\x1c-\x1f\x{85}\pZ]"
 
@@ -64,13 +79,13 @@ class PieceTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.comma = self.tokenizer.encode(",", add_special_tokens=False).ids
         self._forget()
 
     @staticmethod
-    @functools.lru_cache(maxsize=1)
     def shared(path: str) -> PieceTokenizer:
         """One for all tasks that a Python worker runs in turn."""
-        return PieceTokenizer(path)
+        return held(path, lambda: PieceTokenizer(path))
 
     def _forget(self) -> None:
         """Known values, and where each one's ids are: starts[n] to starts[n + 1]."""
@@ -82,22 +97,38 @@ class PieceTokenizer:
             for e in self.tokenizer.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False):
                 yield e.ids
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of plain words that follow a space, and how many each has.  Many
+        are encoded as one text with commas between, which cost less than calls."""
+        lists = [",".join(words[at:at + 1000]) + "," for at in range(0, len(words), 1000)]
+        ids = np.concatenate([np.array(row, np.uint32) for row in self._encode(lists)])
+        comma = ids == self.comma[0]
+        return ids[~comma], np.diff(np.flatnonzero(comma), prepend=-1) - 1
+
+    def _remember(self, new: list[str], ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        numbers = np.arange(len(self.known), len(self.known) + len(new))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.known.update(zip(new, numbers.tolist()))
+        return numbers
+
     def _numbers(self, values: pa.Array) -> np.ndarray:
         """The number of each value, after encoding those that are new."""
         coded = values.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        numbers = np.fromiter((self.known.get(v, -1) for v in distinct), np.int64, len(distinct))
-        unseen = np.flatnonzero(numbers < 0)
-        if len(unseen):
-            new = [distinct[i] for i in unseen]
-            ids, lengths = array("I"), array("q")
+        numbers = np.fromiter(map(self.known.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
+        unseen = numbers < 0
+        if unseen.any():
+            plain = unseen & pc.match_substring_regex(coded.dictionary, _SPACED_WORD).to_numpy(zero_copy_only=False)
+            if len(self.comma) == 1 and plain.any():
+                new = [distinct[i] for i in np.flatnonzero(plain)]
+                numbers[plain] = self._remember(new, *self._encode_words(new))
+                unseen = unseen & ~plain
+            new, ids, lengths = [distinct[i] for i in np.flatnonzero(unseen)], array("I"), array("q")
             for row in self._encode(new):
                 ids.extend(row)
                 lengths.append(len(row))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)])
-            numbers[unseen] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(new, numbers[unseen].tolist()))
+            numbers[unseen] = self._remember(new, np.array(ids, np.uint32), np.array(lengths, np.int64))
         return numbers[coded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
