@@ -15,12 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from personyear.llm.pieces import CACHED, cut_pieces
+from personyear.llm.pieces import cut_pieces, held
 
 LONGEST_GRAM = 4
+CACHED = 300_000  # words beyond the model's own that a worker remembers
 UNKNOWN = "und"
 _MARKS = string.punctuation + string.digits
 
@@ -46,12 +47,10 @@ class LanguageModel:
         self.languages = sorted(counts)
         self.words = self._table({k: Counter(v) for k, v in counts.items()})
         self.grams = {n: self._table({k: self._gram_counts(v, n) for k, v in counts.items()}) for n in range(1, LONGEST_GRAM + 1)}
-        self._identifier: Identifier | None = None
 
     def identifier(self) -> Identifier:
         """One for all tasks that a Python worker runs in turn."""
-        self._identifier = self._identifier or Identifier(self)
-        return self._identifier
+        return held(id(self), lambda: Identifier(self))
 
     @staticmethod
     def _gram_counts(words: dict[str, int], n: int) -> Counter:
@@ -79,13 +78,13 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 4000, vocabulary: int = 30_000, id_col: str = "doc_id",
-                  text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit_languages(docs: DataFrame, per_language: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+                  lang_col: str = "lang") -> LanguageModel:
     """Fit on about ``per_language`` documents of every language, chosen by a
-    hash of their ids, keeping each one's ``vocabulary`` most frequent words.
+    hash of their ids, with every word that they have.
 
-    Those two bounds are what reaches the driver.  Rows without a language or a
-    text aren't used; without any, the model knows no language.
+    Those words and their counts are what reaches the driver.  Rows without a language
+    or a text aren't used; without any, the model knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(
         subset=["text", "lang"])
@@ -96,10 +95,10 @@ def fit_languages(docs: DataFrame, per_language: int = 4000, vocabulary: int = 3
     drawn = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(rates, F.col("lang")) * 1_000_000)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     counted = drawn.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("count").desc(), "word"))
     counts: dict[str, dict[str, int]] = {lang: {} for lang in shares}
-    for lang, word, count in counted.withColumn("rank", rank).where(F.col("rank") <= vocabulary).drop("rank").collect():
-        counts[lang][word] = count
+    for batch in counted.toArrow().to_batches():  # in columns, as there may be a million
+        for lang, word, count in zip(*(c.to_pylist() for c in batch.columns)):
+            counts[lang][word] = count
     return LanguageModel(counts)
 
 
@@ -109,20 +108,30 @@ class Identifier:
     def __init__(self, model: LanguageModel):
         self.model, self.width = model, len(model.languages)
         self.names = np.array([*model.languages, UNKNOWN])
+        self.words, scores = model.words
+        self.own = np.column_stack([scores, np.ones(len(scores))]).astype(np.float32) if self.width else np.zeros((0, 1), np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Scores, and how many words: the model's own, then others as they come."""
         self.known: dict[str, int] = {}
-        self.table = np.zeros((0, self.width + 1), np.float32)  # scores, and how many words
+        self.table = self.own
 
     def _numbers(self, values: list[str]) -> np.ndarray:
         if len(self.known) > CACHED:
-            self.known, self.table = {}, self.table[:0]
-        rows = []
-        for value in values:
-            if value not in self.known:
+            self._forget()
+        rows, numbers = [], np.empty(len(values), np.int64)
+        for n, value in enumerate(values):
+            number = self.words.get(value)
+            if number is None:
+                number = self.known.get(value)
+            if number is None:
                 words = letter_words(value)
-                self.known[value] = len(self.known)
+                number = self.known[value] = len(self.table) + len(rows)
                 rows.append([*(sum(map(self.model.word_scores, words)) if words else [0] * self.width), len(words)])
+            numbers[n] = number
         self.table = np.concatenate([self.table, np.array(rows, np.float32).reshape(-1, self.width + 1)])
-        return np.fromiter(map(self.known.__getitem__, values), np.int64, len(values))
+        return numbers
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language and the score of each text (no nulls)."""
@@ -171,13 +180,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, t
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identify = shared.value.identifier()
-        for batch in batches:
-            names, score = identify(pc.fill_null(batch[text_col], ""))
-            yield batch.filter(pa.array((names != UNKNOWN) & (score >= least)))
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        names, score = shared.value.identifier()(pc.fill_null(texts, ""))
+        return pa.array((names != UNKNOWN) & (score >= least))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(identified(F.col(text_col)))
 
 
 def in_fold(key, fold: int = 0, folds: int = 5):
