@@ -90,8 +90,15 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
-    """A short digest of a fingerprint, to compare or store as text."""
-    return F.md5(F.array_join(fingerprint.cast("array<string>"), " "))
+    """A fingerprint as text: its pairs as hexadecimal numbers, by bin."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.hex(x)), " ")
+
+
+def text_likeness(a: str, b: str) -> float:
+    """:func:`likeness` of two fingerprints written as text."""
+    a, b = ({int(x, 16) for x in f.split()} for f in (a, b))
+    bins = {x >> (64 - BINS_LOG2) for x in a | b}
+    return len(a & b) / len(bins) if bins else 1.0
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = 256) -> DataFrame:

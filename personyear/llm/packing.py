@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,13 +116,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     groups = max(1, round(pieces.count() / group))
     kind = pieces.schema["id"].dataType.simpleString()
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*batches, pd.DataFrame()])
-        if len(rows):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
             bins, offsets = best_fit(rows["length"].to_numpy(), capacity)
-            yield rows.assign(sequence_id=(rows["part"].to_numpy().astype(np.int64) << 40) + bins, offset=offsets).drop(columns="part")
+            numbers = (rows["part"].to_numpy().astype(np.int64) << 40) + bins
+            yield from (rows.drop_columns("part").append_column("sequence_id", pa.array(numbers))
+                        .append_column("offset", pa.array(offsets)).to_batches())
 
     # Dealt in turn rather than by a key, so no key can crowd a group.
     return (pieces.repartition(groups).withColumn("part", F.spark_partition_id())
-            .mapInPandas(pack, f"id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+            .mapInArrow(pack, f"id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
             .withColumnRenamed("id", id_col))

@@ -23,6 +23,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,23 +190,25 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     joined).  Empty and null texts have no findings; rows are scanned one by
     one, so repeated ids stay repeated.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = slim.schema["id"].dataType.simpleString()
+    columns = {"n_assign": pa.int64(), "n_access": pa.int64(), "n_hex": pa.int64(), "n_confirmed": pa.int64(),
+               "base_sha256": pa.string(), "spans": pa.string()}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 found = find_secrets(text)
                 base = [x for x in found if x[0] in PATTERN_KINDS]
                 counts = [sum(x[0] == k for x in base) for k in PATTERN_KINDS]
                 rows.append((*counts, len(found) - len(base), hashlib.sha256(_joined(base).encode()).hexdigest(),
                              _joined(found)))
-            out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_confirmed", "base_sha256", "spans"])
-            out.insert(0, id_col, batch["id"].to_numpy())
-            yield out
+            values = zip(*rows) if rows else [()] * len(columns)
+            yield pa.RecordBatch.from_pydict({id_col: batch["id"], **{c: pa.array(v, t) for (c, t), v in zip(columns.items(), values)}})
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = slim.schema["id"].dataType.simpleString()
-    return slim.mapInPandas(scan, f"`{id_col}` {kind}, n_assign long, n_access long, n_hex long, n_confirmed long, "
-                                  "base_sha256 string, spans string")
+    return slim.mapInArrow(scan, f"`{id_col}` {kind}, n_assign long, n_access long, n_hex long, n_confirmed long, "
+                                 "base_sha256 string, spans string")
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

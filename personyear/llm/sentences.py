@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,20 +97,20 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "d
              .where("struct(id, first) <> kept").groupBy("id")
              .agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans")))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, cover in zip(batch["text"], batch["spans"]):
+            for text, cover in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
                 parts = [] if text is None else split_sentences(text)
                 gone = np.zeros(len(parts), bool)
-                for s in () if cover is None else cover:
+                for s in cover or ():
                     gone[s["first"]:s["end"]] = True
                 if gone.any():
                     text = "".join(p for p, g in zip(parts, gone) if not g)
                 rows.append((len(parts), int(gone.sum()), np.flatnonzero(gone).tolist(), text))
-            out = pd.DataFrame(rows, columns=["n_sentences", "n_removed", "removed", "text"])
-            out.insert(0, id_col, batch["id"].to_numpy())
-            yield out
+            columns = zip(*rows) if rows else [()] * 4
+            kinds = {"n_sentences": pa.int32(), "n_removed": pa.int32(), "removed": pa.list_(pa.int32()), "text": pa.string()}
+            yield pa.RecordBatch.from_pydict({id_col: batch["id"], **{c: pa.array(v, t) for (c, t), v in zip(kinds.items(), columns)}})
 
-    return base.join(later, "id", "left").mapInPandas(
+    return base.join(later, "id", "left").mapInArrow(
         cut, f"`{id_col}` {kind}, n_sentences int, n_removed int, removed array<int>, text string")

@@ -326,3 +326,22 @@ def test_languages(spark):
     assert {r.doc_id for r in languages.keep_identified(df, model).collect()} >= {i for i, _, _ in rows}
     none = languages.identify_languages(df, languages.fit_languages(df.limit(0))).collect()
     assert {r.lang_pred for r in none} == {"und"}
+
+
+def test_large_ids_beside_a_null_one(spark):
+    """Ids that floating-point numbers can't hold stay as they are."""
+    big = (1 << 62) + 1
+    text = "One two three four five six seven. " * 5
+    table = spark.createDataFrame([(big, text), (None, "x"), (3, text)], "doc_id long, text string").coalesce(1)
+    for found in (secrets.scan_secrets(table), sentences.remove_repeated_spans(table),
+                  packing.pack_documents(table, tokenizer("word_bpe_49k.json"), end_id=0), fingerprints.compare_with_edits(table)):
+        assert {r["doc_id"] for r in found.collect()} == {big, None, 3}
+
+
+def test_returned_fingerprints_can_be_compared(docs):
+    rows = fingerprints.compare_with_edits(docs).collect()
+    for r in rows:
+        assert abs(fingerprints.text_likeness(r["fingerprint"], r["edited_fingerprint"]) - r["near_edited"]) < 1e-12
+    following = sorted((r for r in rows), key=lambda r: -r["doc_id"])
+    for a, b in zip(following, following[1:]):
+        assert abs(fingerprints.text_likeness(a["fingerprint"], b["fingerprint"]) - a["near_next"]) < 1e-12
