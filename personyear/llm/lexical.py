@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from personyear.llm.pieces import slices
 from personyear.llm.scratch import Scratch
 from personyear.llm.terms import cut_terms
 
+SHARD_DOCUMENTS = 2500  # at most; a shard is one row of the index
 BLOCK_TERMS = 500_000  # query terms that are looked up at a time
 
 
@@ -38,7 +40,7 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     kind = docs.schema[id_col].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (cut for whole in batches for cut in slices(whole, SHARD_DOCUMENTS)):
             batch = batch.take(pc.sort_indices(batch["id"], null_placement="at_start"))
             terms, size = cut_terms(batch["text"]), len(batch)
             row = np.repeat(np.arange(size), terms.lengths)
