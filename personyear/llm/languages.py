@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from personyear.llm.pieces import cut_pieces, held
+from personyear.llm.pieces import cut_pieces, release
 
 LONGEST_GRAM = 4
 CACHED = 300_000  # words beyond the model's own that a worker remembers
@@ -49,8 +49,9 @@ class LanguageModel:
         self.grams = {n: self._table({k: self._gram_counts(v, n) for k, v in counts.items()}) for n in range(1, LONGEST_GRAM + 1)}
 
     def identifier(self) -> Identifier:
-        """One for all tasks that a Python worker runs in turn."""
-        return held(id(self), lambda: Identifier(self))
+        """One for a task; the model's own words are all it needs to begin with."""
+        release()
+        return Identifier(self)
 
     @staticmethod
     def _gram_counts(words: dict[str, int], n: int) -> Counter:
@@ -181,9 +182,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("boolean")
-    def identified(texts: pa.Array) -> pa.Array:
-        names, score = shared.value.identifier()(pc.fill_null(texts, ""))
-        return pa.array((names != UNKNOWN) & (score >= least))
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        identify = shared.value.identifier()
+        for texts in batches:
+            names, score = identify(pc.fill_null(texts, ""))
+            yield pa.array((names != UNKNOWN) & (score >= least))
 
     return docs.where(identified(F.col(text_col)))
 

@@ -29,11 +29,16 @@ def held(key: object, make: Callable[[], object]):
     remembers is bounded by the largest of them: :data:`CACHED` values and a batch's.
     """
     if key not in _held:
-        _held.clear()
+        release()
         _held[key] = make()
     return _held[key]
 
 
+def release() -> None:
+    """Let a worker forget what it holds, before work that needs the memory."""
+    _held.clear()
+
+
 class Pieces(NamedTuple):
     starts: np.ndarray  # of each text's pieces; one more at the end
     codes: np.ndarray  # into values
