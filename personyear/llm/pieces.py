@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED = 1_000_000  # values that a worker remembers between batches
+CACHED = 500_000  # values that a worker remembers between batches
 
 _held: dict = {}
 
@@ -52,7 +52,7 @@ def cut_pieces(texts: pa.Array) -> Pieces:
     return Pieces(lists.offsets.to_numpy() - lists.offsets[0].as_py(), coded.indices.to_numpy(), coded.dictionary)
 
 
-def slices(batch: pa.RecordBatch, size: int = 2000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, size: int = 600) -> Iterator[pa.RecordBatch]:
     """A batch in parts, so that what is computed per word stays small."""
     for at in range(0, len(batch), size):
         yield batch.slice(at, size)
