@@ -1,9 +1,11 @@
 """Link documents with near-equal word n-gram sets, by PartEnum signatures.
 
 Two sets of Jaccard similarity t or more differ in at most a share
-(1 - t) / (1 + t) of their summed sizes.  So if the domain of n-grams is cut into
-more parts than that, some parts hold the same n-grams in both sets.  Sets of one
-size band use the same parts, and each filled part is a signature.
+(1 - t) / (1 + t) of their summed sizes.  The domain of n-grams is cut into groups
+of three parts, and every subset of two parts of a group is a signature: what a set
+holds there.  Two sets without a signature in common differ in two parts of every
+group, and there are more groups than they could fill so.  Sets of one size band use
+the same parts.
 
 Then, without losing a link:
 
@@ -32,6 +34,7 @@ from personyear.llm.components import connected_components
 from personyear.llm.scratch import Scratch
 from personyear.llm.shingles import mix, shingle_sets
 
+PARTS = 3  # of a group; a signature leaves one of them out
 BUCKET_SIGNATURES = 3_000_000  # what a task sorts at once
 BLOCK_SETS, BLOCK_SHINGLES = 4096, 2_000_000  # what half a comparison holds
 _U = np.uint64
@@ -41,7 +44,7 @@ _KEPT = np.dtype([("sig", "u8"), ("key", "i8"), ("common", "i8")])
 
 
 class Similarity:
-    """Size bands and part counts for a Jaccard threshold in percent."""
+    """Size bands and group counts for a Jaccard threshold in percent."""
 
     def __init__(self, percent: int = 80):
         self.percent = percent
@@ -49,7 +52,7 @@ class Similarity:
         while tops[-1] < 1 << 40:
             tops.append(tops[-1] * 8 // 5 + 1)
         self.tops = np.array(tops)
-        self.parts = self.apart(2 * self.tops) * 5 // 4 + 2
+        self.groups = self.apart(2 * self.tops) * 5 // 8 + 2
 
     def apart(self, sizes):
         """The most members in which two sets of these summed sizes may differ."""
@@ -71,22 +74,38 @@ class Similarity:
         so that ``need`` isn't positive, another cut of the domain is added."""
         size = len(members)
         for band in self.bands(size):
-            parts = int(self.parts[band])
+            parts = PARTS * int(self.groups[band])
             differ = int(self.apart(size + min(int(self.tops[band]), size * 100 // self.percent)))
             cut = 0
             while True:
                 h = np.sort(mix(members + _U(cut))) if cut else members
-                part = (h >> _U(32)) * _U(parts) >> _U(32)
-                begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+                part = ((h >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
                 tag = band * 1000 + cut
-                sums = np.add.reduceat(mix(h ^ _U(0x5851F42D4C957F2D)), begins)
-                need = len(begins) - differ
-                yield tag, need, mix(sums ^ mix(part[begins] * _U(1 << 20) + _U(tag)))
+                need, found = _subsets(part, mix(h ^ _U(0x5851F42D4C957F2D)), differ)
+                yield tag, need, mix(found[0] ^ mix(found[1] * _U(1 << 20) + _U(tag)))
                 if need > 0:
                     break
                 cut += 1
 
 
+def _subsets(part: np.ndarray, hashes: np.ndarray, differ: int) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
+    """The sum of hashes in every subset of a group's parts that leaves one out,
+    and the subset's number; empty ones are skipped.  Also, in how many groups a
+    set that differs in ``differ`` members must have a subset in common."""
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    part, sums = part[begins], np.add.reduceat(hashes, begins)
+    new = np.diff(part // PARTS, prepend=-1) > 0
+    group, row = part[new] // PARTS, np.cumsum(new) - 1
+    held, filled = np.zeros((len(group), PARTS), _U), np.zeros((len(group), PARTS), np.int64)
+    held[row, part % PARTS], filled[row, part % PARTS] = sums, 1
+    others = filled.sum(axis=1, keepdims=True) - filled > 0
+    # One member is enough to change a group with one filled part, others take two.
+    single = int((filled.sum(axis=1) == 1).sum())
+    need = len(group) - min(differ, single) - max(0, differ - single) // 2
+    number = group[:, None] * PARTS + np.arange(PARTS)
+    return need, ((held.sum(axis=1, keepdims=True, dtype=_U) - held)[others], number[others].astype(_U))
+
+
 def set_key(members: np.ndarray) -> int:
     """One number for a whole set."""
     return int(mix(np.array([mix(members ^ _U(0x2545F4914F6CDD1D)).sum(dtype=_U) + _U(len(members))]))[0].view(np.int64))
@@ -243,7 +262,7 @@ def join_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: s
 
     sizes = scratch.write(base.mapInArrow(measure, f"id {kind}, n long, key long"), "sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    families = connected_components(_families(base, shingle, similarity, 1 + int(0.6 * total / BUCKET_SIGNATURES)))
+    families = connected_components(_families(base, shingle, similarity, 1 + int(0.9 * total / BUCKET_SIGNATURES)))
 
     chosen = (sizes.where("id is not null").groupBy("key").agg(F.min("id").alias("id")).join(families.withColumnRenamed("node", "key"), "key")
               .select("id", "key", F.col("component").alias("family")))

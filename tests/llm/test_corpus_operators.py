@@ -276,6 +276,18 @@ def test_similar_sets_share_enough_signatures():
             assert any(common >= need > 0 for common, need in shared)
 
 
+def test_sets_with_exchanged_members_share_enough_signatures():
+    rng, similarity = np.random.default_rng(8), ngram_join.Similarity(80)
+    for size in [*range(9, 60), 300, 2000] * 4:
+        a = np.sort(rng.integers(0, 2**63, size).astype(np.uint64))
+        swap = size // 9  # as many as leave the similarity at 0.8 or more
+        b = np.sort(np.concatenate([rng.permutation(a)[swap:], rng.integers(0, 2**63, swap).astype(np.uint64)]))
+        assert similarity.matches(a, b)
+        mine, other = ({t: (n, s) for t, n, s in similarity.signatures(x)} for x in (a, b))
+        assert all(len(np.unique(s)) == len(s) for _, s in mine.values())
+        assert any(len(np.intersect1d(mine[t][1], other[t][1])) >= max(mine[t][0], other[t][0]) > 0 for t in mine.keys() & other.keys())
+
+
 def test_repeated_passages(spark):
     passage = "One two three four five six seven eight. Nine ten eleven twelve thirteen fourteen. " * 1
     passage += "Fifteen sixteen seventeen eighteen nineteen. Twenty and one more and yet another one here."
