@@ -96,6 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int
                     "id": cut["id"].take(pa.array(row)), "piece": pa.array(piece, pa.int32()), "start": pa.array(start),
                     "length": pa.array(length),
                     "ids_crc32": pa.array([zlib.crc32(data[4 * a:4 * (a + n)]) for a, n in zip(begin, length)], pa.int64())})
+        tokenizer.forget()
 
     return (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
             .mapInArrow(encode, f"id {kind}, piece int, start long, length long, ids_crc32 long"))

@@ -8,6 +8,7 @@ language scores) is computed per value and spread back with array operations.
 from __future__ import annotations
 
 import itertools
+import os
 from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -85,17 +86,21 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.comma = self.tokenizer.encode(",", add_special_tokens=False).ids
-        self._forget()
+        self.forget()
 
     @staticmethod
     def shared(path: str) -> PieceTokenizer:
-        """One for all tasks that a Python worker runs in turn."""
+        """One for all tasks that a Python worker runs in turn.  A task should
+        :meth:`forget` at its end: an executor deals its tasks to more workers than
+        run at once, and each would keep its words."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         return held(path, lambda: PieceTokenizer(path))
 
-    def _forget(self) -> None:
-        """Known values, and where each one's ids are: starts[n] to starts[n + 1]."""
+    def forget(self) -> None:
+        """Start anew with known values, and where each one's ids are: starts[n] to starts[n + 1]."""
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        pa.default_memory_pool().release_unused()
 
     def _encode(self, texts: list[str]) -> Iterator[list[int]]:
         for at in range(0, len(texts), 10_000):
@@ -141,7 +146,7 @@ class PieceTokenizer:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self.known) > CACHED:
-            self._forget()
+            self.forget()
         starts, codes, values = cut_pieces(texts)
         first = starts[:-1]
         words = pc.utf8_rtrim(values, characters=_MARKS)
