@@ -1,12 +1,16 @@
 """Run a job from the command line.
 
     python -m personyear list
-    python -m personyear run <job> <tables_dir> [--out DIR] [--master URL]
+    python -m personyear run <job> <tables_dir> [--out DIR] [--window FIRST LAST] [--master URL]
+    python -m personyear csv <outcome> <extract.csv> <out_dir> [--window FIRST LAST] [--master URL]
 
 ``run`` builds the job over the extract folder ``tables_dir``.  Jobs that
 publish files (indicators, current tables, quarantines) write them under
 ``--out`` (default: the session's output folder); the job's result table is
 also written there as Parquet, under ``<out>/results/<job>``.
+
+``csv`` makes one indicator from an extract that arrives as a headed CSV file, and
+writes it to ``out_dir`` as CSV, with the rows set aside in a table beside it.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import sys
 
 from personyear.plans import (custody, evaluation, followup, incremental, indicator_jobs, lifecourse, linkage, publishing,
                               quality, records, relinkage, services, victims)
+from personyear.plans.outcomes import DOMESTIC_VIOLENCE, HOMELESSNESS, JUVENILE_JUSTICE, SCHOOL_SUSPENSION
 from personyear.streaming import corrections
 from personyear.streaming import jobs as streams
 
@@ -33,6 +38,7 @@ JOBS = {
         indicator_jobs.juvenile_justice_indicator_current,
         indicator_jobs.school_suspension_indicator_current,
         indicator_jobs.domestic_violence_indicator_custom_window,
+        indicator_jobs.spell_indicators_custom_window,
         indicator_jobs.person_fy_pairs,
         indicator_jobs.domestic_violence_person_rollup,
         incremental.domestic_violence_indicator_incremental,
@@ -109,6 +115,29 @@ JOBS = {
     )
 }
 
+CSV_OUTCOMES = {
+    "domestic-violence": DOMESTIC_VIOLENCE,
+    "homelessness": HOMELESSNESS,
+    "juvenile-justice": JUVENILE_JUSTICE,
+    "school-suspension": SCHOOL_SUSPENSION,
+}
+
+
+def run_csv(args: argparse.Namespace) -> None:
+    """Make one indicator file from a CSV extract, and print its path."""
+    from personyear.functions.fiscal import window_from_labels
+    from personyear.plans.csv_jobs import indicator_from_csv
+    from personyear.session import build_session
+    from personyear.sources.csv_io import indicator_file_name
+
+    outcome = CSV_OUTCOMES[args.outcome]
+    if args.window:
+        outcome = outcome.window(*window_from_labels(*args.window))
+    spark = build_session(args.master, app_name=f"personyear-csv-{args.outcome}")
+    out_dir = args.out_dir.rstrip("/")
+    indicator_from_csv(spark, args.extract, out_dir, outcome, args.date_format, multiline=not args.single_line)
+    print(f"{out_dir}/{indicator_file_name(outcome.file_stem, outcome.lo, outcome.hi)}")
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m personyear", description=__doc__,
@@ -122,6 +151,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", help="Spark master (default: from the environment)")
     run.add_argument("--window", nargs=2, metavar=("FIRST", "LAST"),
                      help="FY window as labels, e.g. 1920 2122 (jobs with a window argument)")
+    from_csv = sub.add_parser("csv", help="make an indicator from a CSV extract")
+    from_csv.add_argument("outcome", choices=sorted(CSV_OUTCOMES))
+    from_csv.add_argument("extract", help="CSV file, or a folder of them, with a header")
+    from_csv.add_argument("out_dir")
+    from_csv.add_argument("--window", nargs=2, metavar=("FIRST", "LAST"), help="FY window as labels, e.g. 1011 1819")
+    from_csv.add_argument("--date-format", help="e.g. dd/MM/yyyy (default: the one that fits most dates)")
+    from_csv.add_argument("--single-line", action="store_true",
+                          help="no field holds a line break: many tasks can read one large file")
+    from_csv.add_argument("--master", help="Spark master (default: from the environment)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -130,6 +168,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:45s} {doc[0] if doc else ''}")
         return 0
 
+    if args.command == "csv":
+        run_csv(args)
+        return 0
+
     from personyear.session import OUTPUT_DIR_CONF, build_session, output_dir
     extra = {OUTPUT_DIR_CONF: args.out} if args.out else None
     spark = build_session(args.master, app_name=f"personyear-{args.job}", extra=extra)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from personyear.functions.dates import TIMESTAMP_FORMATS, resolve_formats
 from personyear.plans.indicator_jobs import publish_indicator
 from personyear.plans.outcomes import DOMESTIC_VIOLENCE, Outcome, prepare
 from personyear.sources.csv_io import CSV_NULL_TOKENS, parse_timestamp_columns, read_csv_columns
@@ -33,12 +34,14 @@ def indicator_from_csv(spark: SparkSession, csv_path: str, out_dir: str, outcome
     dates = [c for c in (ex.start_col, ex.end_col) if c]
     category = ["Incident_Category"] if outcome.category else []
     rows = read_csv_columns(spark, csv_path, [ex.person_col, *dates, *category], multiline=multiline)
-    if not ex.text_dates:  # those are parsed with a status per value
+    if ex.text_dates:  # parsed later, with a status per value; they are days, so a time is cut off
+        date_format = resolve_formats(rows, dates, date_format, TIMESTAMP_FORMATS)
+    else:
         rows, date_format = parse_timestamp_columns(rows, dates, date_format), None
     return publish_indicator(spark, prepare(rows, outcome, date_format), out_dir).indicator
 
 
 def domestic_violence_indicator_from_csv(spark: SparkSession, csv_path: str, out_dir: str,
-                                         date_format: str | None = None) -> DataFrame:
+                                         date_format: str | None = None, multiline: bool = True) -> DataFrame:
     """The domestic violence job file to file."""
-    return indicator_from_csv(spark, csv_path, out_dir, DOMESTIC_VIOLENCE, date_format)
+    return indicator_from_csv(spark, csv_path, out_dir, DOMESTIC_VIOLENCE, date_format, multiline)
