@@ -90,9 +90,9 @@ class PieceTokenizer:
 
     @staticmethod
     def shared(path: str) -> PieceTokenizer:
-        """One for all tasks that a Python worker runs in turn.  A task should
-        :meth:`forget` at its end: an executor deals its tasks to more workers than
-        run at once, and each would keep its words."""
+        """One for all tasks that a Python worker runs in turn.  A task may
+        :meth:`forget` at its end where memory is short: an executor deals its tasks to
+        more workers than run at once, and each keeps its words."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         return held(path, lambda: PieceTokenizer(path))
 

@@ -167,7 +167,6 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 held.append((ids, sizes + 1, cut["id"]))
                 if sum(len(h[0]) for h in held) >= shard_tokens:
                     yield flush()
-        tokenizer.forget()
         if held:
             yield flush()
 
