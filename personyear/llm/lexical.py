@@ -35,7 +35,8 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
 
     ``ids`` and ``sizes`` (terms) are those of the shard's documents in ascending
     order of id; ``terms[i]`` occurs in the documents ``places[starts[i]:starts[i + 1]]``
-    and as often as ``times`` says.  Null texts have no terms.
+    and as often as ``times`` says.  Null texts have no terms.  Every shard is a row
+    group of its own, as readers hold all rows of a group at once.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -58,7 +59,7 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
 
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
      .mapInArrow(index, f"ids array<{kind}>, sizes array<bigint>, terms array<string>, starts array<int>, places array<int>, times array<int>")
-     .write.parquet(path))
+     .write.option("parquet.block.row.count.limit", 1).parquet(path))
 
 
 class Corpus(NamedTuple):

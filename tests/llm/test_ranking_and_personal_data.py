@@ -7,8 +7,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,14 @@ def test_search_in_groups_of_queries(spark, workdir, rows, docs, queries, monkey
     assert set(map(tuple, got.collect())) == ranked(rows, [tuple(q) for q in queries.collect()], 5)
 
 
+def test_shards_are_read_one_at_a_time(spark, workdir, docs, monkeypatch):
+    monkeypatch.setattr(lexical, "SHARD_DOCUMENTS", 10)
+    lexical.write_index(docs.coalesce(1), f"{workdir}/index")
+    groups = [file.row_group(n).num_rows for file in map(pq.read_metadata, Path(f"{workdir}/index").glob("*.parquet"))
+              for n in range(file.num_row_groups)]
+    assert len(groups) > 10 and set(groups) == {1}
+
+
 def test_search_without_documents_or_queries(spark, workdir, docs, queries):
     lexical.write_index(docs.limit(0), f"{workdir}/none")
     assert lexical.search(spark, f"{workdir}/none", queries).count() == 0
