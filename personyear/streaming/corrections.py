@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from personyear.functions.fiscal import fy_range_filter, fy_start
 from personyear.operators.indicators import PERSON, YEAR
+from personyear.operators.spells import ANCHOR, spell_years
 from personyear.operators.versions import union_all
-from personyear.plans.incremental import record_support
 from personyear.plans.linkage import SHORT
-from personyear.plans.outcomes import OUTCOMES, Outcome
+from personyear.plans.outcomes import DAY_FIRST, OUTCOMES, Outcome, prepare
 from personyear.session import scoped_dir
 from personyear.sources.tables import EXTRACTS, JJ_ADMISSIONS, delivery
 from personyear.sources.writers import SNAPSHOT_PREFIX, committed_snapshots, ranged_snapshot_paths, read_ranged_current, rewrite_ranges
@@ -61,6 +62,28 @@ def _extract_rows(batch: DataFrame, outcome: Outcome) -> DataFrame:
         *[F.col(c).alias(name) for c, name in _given(outcome).items()])
 
 
+def _record_versions(batch: DataFrame) -> DataFrame:
+    """What a batch's extract rows say: (outcome, id, loaded, ppn, years), a row with
+    the years that a version flags and one without years for the version itself.
+
+    All versions are kept: the merge takes the latest anyway, so picking it here
+    would only move every row once more."""
+    parts = []
+    for code, o in OUTCOMES.items():
+        ex = o.extract
+        who = F.struct(F.col(ex.id_col).alias("id"), F.col(ex.ingested_col).alias("loaded"), F.col(ex.person_col).alias(PERSON))
+        rows = _extract_rows(batch, o).withColumn(ex.person_col, who)
+        clean = prepare(rows, o, DAY_FIRST).records
+        if o.kind == "event":
+            clean, years = clean.where(fy_range_filter(ex.start_col, o.lo, o.hi)), F.array(fy_start(ex.start_col))
+        else:
+            years = spell_years(ex.start_col, ex.end_col, ANCHOR, o.lo, o.hi)
+        itself = rows.select(F.col(ex.person_col).alias(PERSON), F.array().cast("array<int>").alias("years"))
+        parts.append(clean.select(PERSON, years.alias("years")).unionByName(itself)
+                     .select(F.lit(code).alias("outcome"), f"{PERSON}.*", "years"))
+    return union_all(parts)
+
+
 def _record_range(width: int) -> Column:
     """Ranges of ids, numbered apart for each outcome."""
     number = F.element_at(F.create_map(*[F.lit(v) for n, c in enumerate(OUTCOMES) for v in (c, n)]), F.col("outcome"))
@@ -94,14 +117,13 @@ def correct_outcomes(root: str, width: int = 1_000_000, person_ranges: int = PER
         spark = batch.sparkSession
         batch.persist()
         try:
-            versions = (record_support({code: _extract_rows(batch, o) for code, o in OUTCOMES.items()})
-                        .groupBy("outcome", "id", "loaded", PERSON).agg(F.sort_array(F.collect_set(YEAR)).alias("years")))
             sent = lambda n: F.struct("loaded", F.lit(n).alias("sent"), PERSON).alias("key")
-            news = versions.select("outcome", "id", F.struct("loaded", "years").alias("version"), sent(0)).unionByName(
+            news = _record_versions(batch).select("outcome", "id", F.struct("loaded", "years").alias("version"), sent(0)).unionByName(
                 batch.where("sent = 1").select("outcome", "id", sent(1)), allowMissingColumns=True)
             news = news.select("*", F.lit(None).cast("string").alias(PERSON), F.lit(None).cast("array<int>").alias("years"),
                                F.lit(False).alias("known"))
-            rewrite_ranges(news, f"{root}/records", number, _record_range(width), "id", _merge_records)
+            touched = [r[0] for r in batch.select(_record_range(width)).distinct().collect()]
+            rewrite_ranges(news, f"{root}/records", number, _record_range(width), "id", _merge_records, touched)
         finally:
             batch.unpersist()
         paths = [p for p in ranged_snapshot_paths(spark, f"{root}/records", before=number + 1).values()

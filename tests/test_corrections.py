@@ -68,6 +68,22 @@ def test_outcomes_follow_corrections_and_new_keys(spark, workdir):
         assert sorted(str(tuple(r)) for r in got.collect()) == expected(workdir, sql.ALL_OUTCOMES_CORRECTED, tables)
 
 
+def test_a_batch_is_shuffled_only_to_merge_and_to_write_it(spark, workdir, monkeypatch):
+    deliver(spark, workdir, made_up_tables(2), 0, 1)
+    monkeypatch.setattr(corrections, "stream_source", lambda spark, folder, name, files: spark.read.parquet(f"{folder}/{name}.parquet"))
+    plans = []
+
+    def look(updates, root, *rest):
+        plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        rewrite_ranges(updates, root, *rest)
+
+    rewrite_ranges = corrections.rewrite_ranges
+    monkeypatch.setattr(corrections, "rewrite_ranges", look)
+    corrections.correct_outcomes(workdir)(corrections._record_stream(spark, workdir, None), 0)
+    records, _ = plans
+    assert "Exchange" not in records
+
+
 def test_alerts_rise_clear_and_are_withdrawn(spark, workdir):
     tables = {"jj_admissions": made_up_tables(3)["jj_admissions"]}
     random.Random(3).shuffle(tables["jj_admissions"])
