@@ -27,6 +27,7 @@ from personyear.llm.pieces import PieceTokenizer, slices
 MAGIC = b"WMT1"
 BLOCK = 512  # bits per entry of a plane's rank table
 SHARD_TOKENS = 1 << 20
+TEXT_BYTES = 16 << 20  # of texts encoded at once: more of them share more words, and take more memory
 
 
 class TokenShard:
@@ -44,7 +45,7 @@ class TokenShard:
         for bit in reversed(range(bits)):
             ones = (rest & rest.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = np.concatenate([rest[np.flatnonzero(m)] for m in (~ones, ones)])
         return cls(len(ids), np.asarray(lengths, np.uint32), planes)
 
     def dump(self) -> bytes:
@@ -160,13 +161,16 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
-            for cut in slices(batch):
+            for cut in slices(batch, max(1, len(batch) * TEXT_BYTES // max(1, batch.nbytes))):
                 ids, sizes = tokenizer.encode(cut["text"])
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
                 ends = np.cumsum(sizes)
-                ids = np.insert(ids, ends, end_id)
-                held.append((ids, sizes + 1, cut["id"]))
-                if sum(len(h[0]) for h in held) >= shard_tokens:
-                    yield flush()
+                borders = [0, *(np.flatnonzero(np.diff(ends // shard_tokens)) + 1), len(ends)]
+                for first, last in zip(borders, borders[1:]):
+                    some = ids[ends[first] - sizes[first]:ends[last - 1]]
+                    if held and sum(len(h[0]) for h in held) + len(some) > shard_tokens:
+                        yield flush()
+                    held.append((some, sizes[first:last], cut["id"][first:last]))
         if held:
             yield flush()
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from personyear.llm import (embeddings, fingerprints, languages, mixing, ngram_join, packing, queries, secrets, sentences, tokens, urls)
+from personyear.llm import (embeddings, fingerprints, languages, mixing, ngram_join, packing, pieces, queries, secrets, sentences, tokens,
+                            urls)
 from personyear.llm.components import connected_components
 from personyear.llm.pieces import PieceTokenizer
 from personyear.llm.urls import HostRule
@@ -135,6 +137,17 @@ def test_pieces_encode_like_the_tokenizer(name):
     assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])] == [e.ids for e in whole.encode_batch(rows, add_special_tokens=False)]
 
 
+def test_each_new_word_is_encoded_once_and_with_others(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED", 8)
+    fast = PieceTokenizer(tokenizer("byte_bpe_50k.json"))
+    whole, sent = fast.tokenizer, []
+    fast.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **kw: sent.extend(texts) or whole.encode_batch_fast(texts, **kw))
+    for row in ("x one two.\nTwo three, it's", "x one five six", "x one seven"):
+        assert fast.encode(pa.array([row]))[0].tolist() == whole.encode(row, add_special_tokens=False).ids
+    # More than 8 values were known before the last text, so only those met twice were kept.
+    assert sent == [" x one two.\nTwo three it's", "x", "", ",", " five six", " seven"]
+
+
 def test_shard_answers_like_an_array():
     rng = np.random.default_rng(3)
     ids = rng.integers(0, 40, 5000).astype(np.uint32)
