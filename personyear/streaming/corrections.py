Go through each batch's changes once (all_outcomes_corrected_stream)

Symptom: all_outcomes_corrected_stream read the records that a batch changed four times, and went through the batch itself twice for every outcome.
Evidence: for 4.06 million input rows, 20.24 million rows were read and 435 MB shuffled. The new and the old years were two scans, both run again to find the person ranges to rewrite, and each record was shuffled and written with its person key and years twice.
Fix: take the new and the old years from one scan, keep the changes until they are written, take all versions and keys of a batch in one pass, and store a record's person key and years once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1316 -> 1134 s, shuffle 4.40 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 23.94 -> 14.70 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5442 -> 4846 s, shuffle 26.48 -> 21.37 GB, spill 5.05 -> 4.41 GB, read 138.23 -> 84.83 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1510 -> 570 MB; with hot keys, at 1 GB of input CPU 1249 -> 1149 s, shuffle 4.30 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 23.84 -> 14.65 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -63,11 +63,14 @@ def _extract_rows(batch: DataFrame, outcome: Outcome) -> DataFrame:
 
 
 def _record_versions(batch: DataFrame) -> DataFrame:
-    """What a batch's extract rows say: (outcome, id, loaded, ppn, years), a row with
-    the years that a version flags and one without years for the version itself.
+    """What a batch says of its records: (outcome, id, version, key), a row without
+    years for every version or person key that came, and one with the years that a
+    version flags.
 
     All versions are kept: the merge takes the latest anyway, so picking it here
     would only move every row once more."""
+    version = F.when(F.col("sent") == 0, F.struct("loaded", F.array().cast("array<int>").alias("years")))
+    came = batch.select("outcome", "id", version.alias("version"), F.struct("loaded", "sent", PERSON).alias("key"))
     parts = []
     for code, o in OUTCOMES.items():
         ex = o.extract
@@ -78,10 +81,9 @@ def _record_versions(batch: DataFrame) -> DataFrame:
             clean, years = clean.where(fy_range_filter(ex.start_col, o.lo, o.hi)), F.array(fy_start(ex.start_col))
         else:
             years = spell_years(ex.start_col, ex.end_col, ANCHOR, o.lo, o.hi)
-        itself = rows.select(F.col(ex.person_col).alias(PERSON), F.array().cast("array<int>").alias("years"))
-        parts.append(clean.select(PERSON, years.alias("years")).unionByName(itself)
-                     .select(F.lit(code).alias("outcome"), f"{PERSON}.*", "years"))
-    return union_all(parts)
+        parts.append(clean.select(F.lit(code).alias("outcome"), f"{PERSON}.id",
+                                  F.struct(f"{PERSON}.loaded", years.alias("years")).alias("version")))
+    return came.unionByName(union_all(parts), allowMissingColumns=True)
 
 
 def _record_range(width: int) -> Column:
@@ -90,16 +92,18 @@ def _record_range(width: int) -> Column:
     return number.cast("long") * (1 << 40) + F.floor(F.col("id") / width).cast("long")
 
 
+def _person_years() -> Column:
+    """The person key of a record and the years it flags for that person."""
+    return F.struct(f"key.{PERSON}", F.when(F.col(f"key.{PERSON}").isNotNull(), F.col("version.years")).alias("years"))
+
+
 def _merge_records(rows: DataFrame) -> DataFrame:
     """One row per record from its old row and what a batch says of it.
 
     ``version`` is the latest one's load time and the years it flags, ``key`` the
-    person key loaded last.  ``years`` are those of ``ppn`` now, and ``was`` is
-    what both were before the batch."""
-    merged = rows.groupBy("outcome", "id").agg(F.max("version").alias("version"), F.max("key").alias("key"),
-                                               F.max(F.when(F.col("known"), F.struct(PERSON, "years"))).alias("was"))
-    years = F.when(F.col("key.ppn").isNotNull(), F.col("version.years"))
-    return merged.select("outcome", "id", "version", "key", F.col("key.ppn").alias(PERSON), years.alias("years"), "was", F.lit(True).alias("known"))
+    person key loaded last, and ``was`` what the two came to before the batch."""
+    return rows.groupBy("outcome", "id").agg(F.max("version").alias("version"), F.max("key").alias("key"),
+                                             F.max(F.when(F.col("known"), _person_years())).alias("was")).withColumn("known", F.lit(True))
 
 
 def correct_outcomes(root: str, width: int = 1_000_000, person_ranges: int = PERSON_RANGES):
@@ -117,11 +121,7 @@ def correct_outcomes(root: str, width: int = 1_000_000, person_ranges: int = PER
         spark = batch.sparkSession
         batch.persist()
         try:
-            sent = lambda n: F.struct("loaded", F.lit(n).alias("sent"), PERSON).alias("key")
-            news = _record_versions(batch).select("outcome", "id", F.struct("loaded", "years").alias("version"), sent(0)).unionByName(
-                batch.where("sent = 1").select("outcome", "id", sent(1)), allowMissingColumns=True)
-            news = news.select("*", F.lit(None).cast("string").alias(PERSON), F.lit(None).cast("array<int>").alias("years"),
-                               F.lit(False).alias("known"))
+            news = _record_versions(batch).withColumn("known", F.lit(False))
             touched = [r[0] for r in batch.select(_record_range(width)).distinct().collect()]
             rewrite_ranges(news, f"{root}/records", number, _record_range(width), "id", _merge_records, touched)
         finally:
@@ -130,12 +130,16 @@ def correct_outcomes(root: str, width: int = 1_000_000, person_ranges: int = PER
                  if f"/{SNAPSHOT_PREFIX}{number}/" in p]
         if not paths:
             return
-        changed = spark.read.parquet(*paths).where(f"not (struct({PERSON}, years) <=> was)")
-        signed = lambda who, years, sign: changed.select("outcome", F.col(who).alias(PERSON), F.explode(years).alias(YEAR), F.lit(sign).alias("n"))
-        moves = signed(PERSON, "years", 1).unionAll(signed(f"was.{PERSON}", "was.years", -1))
+        changed = spark.read.parquet(*paths).withColumn("now", _person_years()).where("not (now <=> was)")
+        now_and_before = F.array(F.struct("now.*", F.lit(1).alias("n")), F.struct("was.*", F.lit(-1).alias("n")))
+        moves = changed.select("outcome", F.inline(now_and_before)).select("outcome", PERSON, F.explode("years").alias(YEAR), "n")
         changes = moves.groupBy(PERSON, YEAR).agg(*[F.coalesce(F.sum(F.when(F.col("outcome") == code, F.col("n"))), F.lit(0)).alias(f"n_{short}")
                                                     for code, short in SHORT.items()]).where(" or ".join(f"n_{f} <> 0" for f in _FLAGS))
-        rewrite_ranges(changes, f"{root}/outcomes", number, person_range, PERSON, merge_outcomes)
+        changes.persist()  # read for the ranges they touch, then to write those
+        try:
+            rewrite_ranges(changes, f"{root}/outcomes", number, person_range, PERSON, merge_outcomes)
+        finally:
+            changes.unpersist()
     return apply
 
 

@@ -71,17 +71,36 @@ def test_outcomes_follow_corrections_and_new_keys(spark, workdir):
 def test_a_batch_is_shuffled_only_to_merge_and_to_write_it(spark, workdir, monkeypatch):
     deliver(spark, workdir, made_up_tables(2), 0, 1)
     monkeypatch.setattr(corrections, "stream_source", lambda spark, folder, name, files: spark.read.parquet(f"{folder}/{name}.parquet"))
-    plans = []
+    plans, kept = [], []
 
     def look(updates, root, *rest):
         plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        kept.append(updates.is_cached)
         rewrite_ranges(updates, root, *rest)
 
     rewrite_ranges = corrections.rewrite_ranges
     monkeypatch.setattr(corrections, "rewrite_ranges", look)
     corrections.correct_outcomes(workdir)(corrections._record_stream(spark, workdir, None), 0)
-    records, _ = plans
+    records, changes = plans
     assert "Exchange" not in records
+    # The batch is gone through once for what came and once per outcome; the records it changed are read once.
+    assert records.count("InMemoryTableScan") == 5
+    assert changes.count("FileScan parquet") == 1 and kept[1]
+
+
+def test_a_key_sent_without_a_person_takes_the_years_away(spark, workdir, monkeypatch):
+    monkeypatch.setattr(corrections, "stream_source", lambda spark, folder, name, files: spark.read.parquet(f"{folder}/{name}.parquet"))
+    day, empty = timedelta(days=1), {t: [] for t in SCHEMAS}
+    report = lambda n, who, loaded: (n, who, T0, "Domestic Violence-No Offence", loaded)
+    first = {"victim_reports": [report(1, "A", T0), report(1, "A", T0), report(2, "B", T0), report(3, None, T0)]}
+    later = {"victim_reports_rekeyed": [(1, None, T0 + day), (3, "C", T0), (9, "D", T0)]}  # 9 has no report
+    work_in = corrections.correct_outcomes(f"{workdir}/out")
+    for number, rows in enumerate((first, later, {})):
+        deliver(spark, f"{workdir}/{number}", empty | rows, 0, 1)
+        for _ in range(2):  # each batch is replayed
+            work_in(corrections._record_stream(spark, f"{workdir}/{number}", None), number)
+    got = corrections.read_ranged_current(spark, f"{workdir}/out/outcomes").select("ppn", "fy_start", "dv", "hs", "jj", "sus")
+    assert sorted(map(tuple, got.collect())) == [("B", 2012, 1, 0, 0, 0), ("C", 2012, 1, 0, 0, 0)]
 
 
 def test_alerts_rise_clear_and_are_withdrawn(spark, workdir):
