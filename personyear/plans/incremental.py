@@ -62,7 +62,7 @@ def domestic_violence_indicator_incremental(spark: SparkSession, tables_dir: str
 
 def record_support(rows: dict[str, DataFrame]) -> DataFrame:
     """What current versions say: (outcome, id, loaded, ppn, fy_start), a row
-    per year a record flags and one without a year for the record itself."""
+    per year a record flags and one without person and year for the record itself."""
     parts = []
     for code, df in rows.items():
         o = OUTCOMES[code]
@@ -70,11 +70,21 @@ def record_support(rows: dict[str, DataFrame]) -> DataFrame:
         who = F.struct(F.col(ex.id_col).alias("id"), F.col(ex.ingested_col).alias("loaded"), F.col(ex.person_col).alias(PERSON))
         current = current_versions(df, ex.id_col, ex.ingested_col).withColumn(ex.person_col, who)
         years = pairs_of(prepare(current, o, DAY_FIRST), ANCHOR, o.lo, o.hi, distinct=False)
-        itself = current.select(F.col(ex.person_col).alias(PERSON), F.lit(None).cast("int").alias(YEAR))
-        parts.append(years.unionByName(itself).select(F.lit(code).alias("outcome"), f"{PERSON}.*", YEAR))
+        itself = df.groupBy(F.col(ex.id_col).alias("id")).agg(F.max(ex.ingested_col).alias("loaded"))
+        parts.append(years.select(f"{PERSON}.*", YEAR).unionByName(itself, allowMissingColumns=True)
+                     .select(F.lit(code).alias("outcome"), "*"))
     return union_all(parts)
 
 
+def latest_support(old: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of every record's latest version.  A version that both sides hold
+    is the same rows, so the old ones stay."""
+    version, record = F.struct("loaded", "held"), Window.partitionBy("outcome", "id")
+    both = old.withColumn("held", F.lit(True)).unionByName(arrived.withColumn("held", F.lit(False)))
+    return (both.where("loaded is not null").withColumn("_latest", F.max(version).over(record))
+            .where(version == F.col("_latest")).drop("held", "_latest"))
+
+
 def _flags(support: DataFrame) -> DataFrame:
     return support.where(f"{PERSON} is not null and {YEAR} is not null").groupBy(PERSON, YEAR).agg(
         *[F.max((F.col("outcome") == code).cast("int")).alias(short) for code, short in SHORT.items()])
@@ -98,10 +108,7 @@ def refresh_outcomes(spark: SparkSession, path: str, new_rows: dict[str, DataFra
     old, table = spark.read.parquet(f"{path}/support"), spark.read.parquet(f"{path}/outcomes")
     record_support(new_rows).write.mode("overwrite").parquet(f"{new_path}/arrived")
     arrived = spark.read.parquet(f"{new_path}/arrived")
-    record = Window.partitionBy("outcome", "id")
-    # distinct: a version that both hold is the same rows
-    (old.unionByName(arrived).distinct().withColumn("_latest", F.max("loaded").over(record))
-     .where("loaded = _latest").drop("_latest").write.mode("overwrite").parquet(f"{new_path}/support"))
+    latest_support(old, arrived).write.mode("overwrite").parquet(f"{new_path}/support")
     support = spark.read.parquet(f"{new_path}/support")
     had = old.join(arrived.select("outcome", "id").distinct(), ["outcome", "id"], "left_semi")
     touched = had.unionByName(arrived).select(PERSON, YEAR).dropna().distinct()

@@ -44,3 +44,28 @@ def test_a_correction_takes_its_year_away(spark, workdir):
     assert incremental.write_outcomes(spark, f"{workdir}/a", {"DV": first}).count() == 3
     got = incremental.refresh_outcomes(spark, f"{workdir}/a", {"DV": later}, f"{workdir}/b")
     assert sorted(got.select("ppn", "fy_start", "dv", F.col("hs")).collect()) == [("a", 2013, 1, 0), ("b", 2014, 1, 0)]
+
+
+REPORTS = "report_id long, ppn string, Event_Reported_date timestamp_ntz, Incident_Category string, ingested_at timestamp_ntz"
+
+
+def test_an_older_version_that_comes_again_brings_no_year_back(spark, workdir):
+    # Made-up reports: one without a person, one that comes twice, and one that is later no longer of the category.
+    category, day = OUTCOMES["DV"].category, lambda y: datetime(y, 9, 1)
+    first = spark.createDataFrame([(1, "a", day(2012), category, day(2013)), (2, None, day(2012), category, day(2013))]
+                                  + [(3, "b", day(2014), category, day(2015))] * 2, REPORTS)
+    later = spark.createDataFrame([(1, "a", day(2012), None, day(2016))], REPORTS)
+    incremental.write_outcomes(spark, f"{workdir}/0", {"DV": first})
+    for n, rows in enumerate((later, first, later.limit(0))):
+        got = incremental.refresh_outcomes(spark, f"{workdir}/{n}", {"DV": rows}, f"{workdir}/{n + 1}")
+        assert [tuple(r) for r in got.select("ppn", "fy_start", "dv").collect()] == [("b", 2014, 1)]
+    support = spark.read.parquet(f"{workdir}/3/support")
+    assert support.count() == support.distinct().count() == 5
+
+
+def test_a_refresh_orders_an_extract_once_and_shuffles_the_support_once(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    support = incremental.record_support({"DV": spark.createDataFrame([], REPORTS)})
+    assert plan(support).count("Window [") == 1
+    held = spark.createDataFrame([], support.schema)
+    assert plan(incremental.latest_support(held, held)).count("Exchange") == 1
