Parse each CSV date once where it was parsed twice (domestic_violence_indicator_csv_to_csv)

Symptom: domestic_violence_indicator_csv_to_csv spent most of its time parsing dates.
Evidence: over 0.07 GB, 679 CPU seconds a GB; 31 of 49 task seconds were in the stage that reads the dates and 12 in the one that finds their format. The check for unreadable dates repeated the whole parse, and finding the format read the value of every date that it only had to count.
Fix: report an unreadable date only where the parse gave nothing, instead of parsing again to find out, and only check dates while looking for their format.
Effect: at 1 GB of input CPU 884 -> 603 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 7.07 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4982 -> 2836 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 42.69 -> 42.69 GB, longest task 81 -> 37 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 928 -> 561 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 7.04 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -88,12 +88,16 @@ def parse_date(c: Column | str, fmt: str) -> Column:
     return F.try_to_date(_shaped(trim_text(c), fmt), fmt)
 
 
+def is_timestamp(c: Column | str, fmt: str) -> Column:
+    """Whether trimmed text is a timestamp of the format.  The parse only tells
+    that: its value would shift where the session's time zone skips an hour."""
+    return F.try_to_timestamp(_shaped(trim_text(c), fmt), F.lit(fmt)).isNotNull()
+
+
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
     """Strictly parse trimmed text as a ``timestamp_ntz``; null when it is
-    not one.  The first parse only tells whether it is: its value would shift
-    where the session's time zone skips an hour."""
-    text = _shaped(trim_text(c), fmt)
-    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
+    not one."""
+    return F.when(is_timestamp(c, fmt), F.to_timestamp_ntz(trim_text(c), F.lit(fmt)))
 
 
 def date_status(c: Column | str, parsed: Column) -> Column:
@@ -125,11 +129,12 @@ def detect_format(df: DataFrame, columns: list[str] | tuple[str, ...],
     tie (every value has a day of 12 or less), month-first wins by the
     tie-break order and a warning is logged.
     """
-    parse = parse_timestamp if timestamps else parse_date
+    # Only a count is needed, so timestamps are checked but not read.
+    fits = (lambda c, fmt: F.when(is_timestamp(c, fmt), True)) if timestamps else parse_date
     aggs = []
     for c in columns:
         for i, fmt in enumerate(candidates):
-            aggs.append(F.count(parse(c, fmt)).alias(f"{c}__{i}"))
+            aggs.append(F.count(fits(c, fmt)).alias(f"{c}__{i}"))
     row = df.agg(*aggs).first()
     choices = {}
     for c in columns:

@@ -67,9 +67,8 @@ def parse_timestamp_columns(df: DataFrame, columns: list[str],
     for c in columns:
         parsed = parse_timestamp(F.col(c), fmts[c])
         if on_bad == "raise":
-            parsed = F.when(F.col(c).isNotNull() & parsed.isNull(),
-                            F.raise_error(F.concat(F.lit(f"bad {c} value: "), F.col(c)))
-                            .cast("timestamp_ntz")).otherwise(parsed)
+            bad = F.raise_error(F.concat(F.lit(f"bad {c} value: "), F.col(c))).cast("timestamp_ntz")
+            parsed = F.coalesce(parsed, F.when(F.col(c).isNotNull(), bad))
         elif on_bad != "null":
             raise ValueError("on_bad must be 'raise' or 'null'")
         out = out.withColumn(c, parsed)

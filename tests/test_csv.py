@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from personyear.plans.csv_jobs import domestic_violence_indicator_from_csv, load_victim_reports_csv
-from personyear.sources.csv_io import MissingColumnError, read_csv_columns
+from personyear.sources.csv_io import MissingColumnError, parse_timestamp_columns, read_csv_columns
 
 DV = "Domestic Violence-No Offence"
 
@@ -64,6 +64,22 @@ def test_invalid_date_raises_or_nulls(spark, workdir):
     assert rows["B"] is None and rows["A"] is not None
 
 
+def test_a_date_is_parsed_once_to_check_and_once_to_read_it(spark):
+    dates = spark.createDataFrame([("13/02/2015",)], "d string")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(parse_timestamp_columns(dates, ["d"], "dd/MM/yyyy")).count("gettimestamp(") == 2
+
+
+def test_only_reports_of_the_category_need_a_readable_date(spark, workdir):
+    # Made-up rows for the test: a copy, missing dates and persons, and unreadable dates.
+    rows = (f"ppn,Event_Reported_date,Incident_Category\n1,13/02/2015,{DV}\n1,13/02/2015,{DV}\n2,,{DV}\nNA,14/02/2015 10:00:00,{DV}\n"
+            "3,31/02/2015,Theft\n4,soon,\n")
+    got = domestic_violence_indicator_from_csv(spark, write(workdir, rows), f"{workdir}/out")
+    assert sorted((r.ppn or "", r.DV_1415) for r in got.collect()) == [("", 1), ("1", 1)]
+    with pytest.raises(Exception, match="bad Event_Reported_date value: 31/02/2015"):
+        domestic_violence_indicator_from_csv(spark, write(workdir, f"{rows}5,31/02/2015,{DV}\n"), f"{workdir}/out")
+
+
 def test_header_only_gives_empty_indicator(spark, workdir):
     path = write(workdir, "ppn,Event_Reported_date,Incident_Category\n")
     out = domestic_violence_indicator_from_csv(spark, path, os.path.join(workdir, "out"),
